@@ -514,3 +514,54 @@ def land_and_load_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.land_and_load_details(
         lake, _read(spark, base_dir, "daily_boxoffice"), _read(spark, base_dir, "detail_responses")
     )
+
+
+# -- streams -------------------------------------------------------------------
+def _source(base_dir: str, name: str) -> dict:
+    """The delivered table as an arriving-files source: its folder, limited to its file."""
+    return {"source": base_dir.rstrip("/"), "file_glob": f"{name}.parquet"}
+
+
+def stream_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the stored daily chart responses into a fresh raw daily table."""
+    from marquee.streaming.ingest import stream_chart_responses
+
+    lake = Lake.scratch(spark, "stream_chart_ingest")
+    return lake.read(stream_chart_responses(lake, chart="daily", **_source(base_dir, "chart_responses")))
+
+
+def stream_weekly_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marquee.streaming.ingest import stream_chart_responses
+
+    lake = Lake.scratch(spark, "stream_weekly_chart_ingest")
+    return lake.read(stream_chart_responses(lake, chart="weekly", week_mode=0, **_source(base_dir, "chart_responses")))
+
+
+def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed CSV files into a fresh raw daily table."""
+    from marquee.streaming.ingest import stream_landed_files
+
+    lake = Lake.scratch(spark, "incremental_file_ingest")
+    return lake.read(stream_landed_files(lake, **_source(base_dir, "landed_csv")))
+
+
+def resume_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the landed-file stream, stop, and restart it from its checkpoint with no new files."""
+    from marquee.streaming.ingest import stream_landed_files
+
+    lake = Lake.scratch(spark, "resume_file_ingest")
+    source = _source(base_dir, "landed_csv")
+    stream_landed_files(lake, max_files_per_trigger=1, **source)
+    return lake.read(stream_landed_files(lake, max_files_per_trigger=1, **source))
+
+
+def stream_detail_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream daily chart rows and append details of first-seen codes; return the appended rows."""
+    from marquee.streaming.ingest import stream_detail_enrichment as run_stream
+
+    lake = Lake.scratch(spark, "stream_detail_enrichment")
+    table = ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
+    run_stream(lake, responses=_read(spark, base_dir, "detail_responses"), chart_schema=schemas.RAW_DAILY_TEXT_DATE,
+               **_source(base_dir, "daily_boxoffice"))
+    stored = _read(spark, base_dir, "movie_details").select("movieCd").distinct()
+    return lake.read(table).join(stored, "movieCd", "left_anti")

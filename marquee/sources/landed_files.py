@@ -69,7 +69,7 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _typed(i: int, dtype) -> F.Column:
-    v = f"nullif(fields[{i}], '')"
+    v = f"nullif(get(fields, {i}), '')"
     if isinstance(dtype, IntegerType):
         return F.expr(f"CASE WHEN {v} RLIKE '^[+-]?[0-9]+$' THEN try_cast({v} AS int) END")
     if isinstance(dtype, LongType):
@@ -99,7 +99,7 @@ def landed_records(files: DataFrame) -> DataFrame:
         typed[f"c_{f.name}"] = col
         if not isinstance(f.dataType, type(schemas.STR)):
             checks.append(
-                F.when(F.expr(f"nullif(fields[{i}], '')").isNotNull() & col.isNull(), F.lit(f"bad {f.name} value"))
+                F.when(F.expr(f"nullif(get(fields, {i}), '')").isNotNull() & col.isNull(), F.lit(f"bad {f.name} value"))
             )
     count_check = F.when(F.size("fields") != N_FIELDS, F.concat(F.lit("expected 21 fields, found "), F.size("fields")))
     reason = F.coalesce(F.col("parse_error"), count_check, *checks)
