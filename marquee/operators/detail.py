@@ -61,6 +61,25 @@ def _array_or_empty(path: str, sql_type: str) -> F.Column:
     )
 
 
+def _is_array(field: str) -> str:
+    return f"try_variant_get(__info, '$.{field}', 'array<variant>') IS NOT NULL"
+
+
+def _raw_elements(field: str) -> str:
+    # Elements as compact JSON text in the provider's key order (a variant
+    # would sort object keys).
+    return f"from_json(get_json_object(body, '$.movieInfoResult.movieInfo.{field}'), 'array<string>')"
+
+
+def _people(field: str) -> F.Column:
+    # Absent -> [], JSON null -> NULL, a list -> its elements as JSON text.
+    return F.expr(
+        f"CASE WHEN variant_get(__info, '$.{field}') IS NULL THEN array() "
+        f"WHEN is_variant_null(variant_get(__info, '$.{field}')) THEN NULL "
+        f"WHEN {_is_array(field)} THEN {_raw_elements(field)} END"
+    )
+
+
 def project_detail(accepted: DataFrame, key: str = "movie_cd", keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape accepted detail documents into the 13-field raw detail record.
 
@@ -77,14 +96,9 @@ def project_detail(accepted: DataFrame, key: str = "movie_cd", keep: tuple[str,
     cols += [
         _array_or_empty("nations", "array<struct<nationNm:string>>").alias("nations"),
         _array_or_empty("genres", "array<struct<genreNm:string>>").alias("genres"),
+        _people("directors").alias("directors"),
         F.expr(
-            "CASE WHEN variant_get(__info, '$.directors') IS NULL THEN array() "
-            "WHEN is_variant_null(variant_get(__info, '$.directors')) THEN NULL "
-            "ELSE transform(try_variant_get(__info, '$.directors', 'array<variant>'), e -> to_json(e)) END"
-        ).alias("directors"),
-        F.expr(
-            f"coalesce(transform(slice(try_variant_get(__info, '$.actors', 'array<variant>'), 1, {ACTORS_KEPT}), "
-            "e -> to_json(e)), array())"
+            f"CASE WHEN {_is_array('actors')} THEN slice({_raw_elements('actors')}, 1, {ACTORS_KEPT}) ELSE array() END"
         ).alias("actors"),
     ]
     return df.select(*keep, *cols)
