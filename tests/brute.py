@@ -327,3 +327,145 @@ def bad_records(base):
             if bad:
                 out.append((f["file_id"], f["object_key"], line_no, raw))
     return out
+
+
+def first_seen(base):
+    best = {}
+    for td, c, pos in chart_keys(base):
+        if c not in best or td < best[c][0]:
+            best[c] = (td, pos)
+    return [(c, td, pos) for c, (td, pos) in best.items()]
+
+
+def new_first_seen(base):
+    stored = {r["movieCd"] for r in rows(base, "movie_details")}
+    return [r for r in first_seen(base) if r[0] not in stored]
+
+
+def ingest_counts(base):
+    stored = {r["movieCd"] for r in rows(base, "movie_details")}
+    lookup = detail_lookup(base)
+    keys = chart_keys(base)
+    written = set()
+    out = []
+    for td in sorted({k[0] for k in keys}):
+        codes = [c for t, c, _ in keys if t == td]
+        new = [c for c in codes if c not in stored and c not in written]
+        docs = [c for c in new if c in lookup and lookup[c][0]]
+        written.update(docs)
+        out.append((td, len(codes), len(new), len(docs)))
+    return out
+
+
+def retry_failed(base):
+    stored = {r["movieCd"] for r in rows(base, "movie_details")}
+    by_key = {}
+    for r in rows(base, "detail_responses"):
+        by_key.setdefault(r["movie_cd"], []).append(r)
+    out = []
+    for k, rs in by_key.items():
+        if any(accepted_detail(r) for r in rs) or k in stored:
+            continue
+        last = max(rs, key=lambda r: (r["fetched_at"], r["response_id"]))
+        out.append((k, len(rs), last["status"], last["fetched_at"]))
+    return out
+
+
+def missing_dates(base, start=dt.date(2016, 1, 1), end=dt.date(2025, 12, 31)):
+    by_day = {}
+    for r in rows(base, "chart_responses"):
+        if r["chart"] == "daily":
+            by_day.setdefault(r["target_dt"], []).append(r)
+    out = []
+    d = start
+    while d <= end:
+        rs = by_day.get(d.strftime("%Y%m%d"), [])
+        if not any(guard(r)[0] for r in rs):
+            last = max(rs, key=lambda r: (r["fetched_at"], r["response_id"]))["status"] if rs else None
+            out.append((d, len(rs), last))
+        d += dt.timedelta(days=1)
+    return out
+
+
+def chart_source(base, chart, mode=None):
+    best = {}
+    for r in rows(base, "chart_responses"):
+        if r["chart"] != chart or (mode is not None and r["week_mode"] != mode):
+            continue
+        k = r["target_dt"]
+        if k not in best or (r["fetched_at"], r["response_id"]) > (best[k]["fetched_at"], best[k]["response_id"]):
+            best[k] = r
+    out = []
+    for r in best.values():
+        body = r["body"] if r["status"] == 200 else None
+        lead = [r["target_dt"]] + ([mode] if mode is not None else [])
+        out.append((*lead, r["status"], body, r["fetched_at"]))
+    return out
+
+
+def staged(base):
+    out = []
+    for r in chart_source(base, "daily"):
+        td, status, body = r[0], r[1], r[2]
+        n = 0
+        if status == 200:
+            _, lst = chart_list(parse(body), "daily")
+            n = len(lst) if lst else 0
+        out.append((dt.datetime.strptime(td, "%Y%m%d").date(), n, n > 0))
+    return out
+
+
+def projected(base):
+    out = []
+    for r in rows(base, "detail_responses"):
+        if accepted_detail(r):
+            out.append((r["response_id"], *project(r["movie_cd"], r["body"])))
+    return out
+
+
+def numeric(base):
+    out = []
+    for r in flatten(base, "daily"):
+        vals = dict(zip(ENTRY, r[5:]))
+        out.append((r[0], r[2], *[coerce(k, vals[k]) for k in ENTRY if k not in ("rankOldAndNew", "movieCd", "movieNm", "openDt")]))
+    return out
+
+
+def good_landed_rows(base):
+    kinds = {2, 3, 4, 14, 15, 18, 19}
+    out = []
+    for f, recs in landed(base):
+        if not recs:
+            continue
+        ok = all(err is None and len(fields) == 21 and all(csv_value_ok(i, v) for i, v in enumerate(fields))
+                 for _, _, fields, err in recs)
+        if not ok:
+            continue
+        for _, _, fields, _ in recs:
+            vals = []
+            for i, v in enumerate(fields):
+                if v == "":
+                    vals.append(None)
+                elif i in kinds or i in (9, 11, 13, 17):
+                    vals.append(int(v))
+                elif i in (10, 12, 16):
+                    vals.append(to_dec(v))
+                elif i == 20:
+                    vals.append(dt.date.fromisoformat(v))
+                else:
+                    vals.append(v)
+            out.append((f["file_id"], *vals))
+    return out
+
+
+def latest_good_files(base):
+    best = {}
+    for f, recs in landed(base):
+        if not recs:
+            continue
+        ok = all(err is None and len(fields) == 21 and all(csv_value_ok(i, v) for i, v in enumerate(fields))
+                 for _, _, fields, err in recs)
+        if ok and (f["load_dt"] not in best or (f["written_at"], f["file_id"]) > (best[f["load_dt"]]["written_at"], best[f["load_dt"]]["file_id"])):
+            best[f["load_dt"]] = f
+    ids = {f["file_id"]: dt.datetime.strptime(f["load_dt"], "%Y%m%d").date() for f in best.values()}
+    return [r[1:-1] + (ids[r[0]],) for r in good_landed_rows(base) if r[0] in ids]

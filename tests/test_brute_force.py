@@ -54,3 +54,26 @@ def test_error_sample_is_first_hundred_in_order(spark, odd):
     report = sorted(B.bad_records(odd), key=lambda r: (r[1], r[2]))[:100]
     got = [tuple(r) for r in jobs.error_sample_limit(spark, odd).select("file_id", "object_key", "line_no", "raw_line").collect()]
     assert sorted(got, key=lambda r: (r[1], r[2])) == report
+
+
+MORE = {
+    "dedupe_keys_first_seen": (jobs.dedupe_keys_first_seen, B.first_seen),
+    "new_keys_anti_join": (jobs.new_keys_anti_join, B.new_first_seen),
+    "ingest_counts": (jobs.ingest_counts, B.ingest_counts),
+    "retry_failed_details": (jobs.retry_failed_details, B.retry_failed),
+    "missing_chart_dates": (jobs.missing_chart_dates, B.missing_dates),
+    "daily_chart_source": (jobs.daily_chart_source, lambda b: B.chart_source(b, "daily")),
+    "weekly_chart_source": (jobs.weekly_chart_source, lambda b: B.chart_source(b, "weekly", 0)),
+    "staged_publish": (jobs.staged_publish, B.staged),
+    "project_detail": (jobs.project_detail, B.projected),
+    "coerce_numeric": (jobs.coerce_numeric, B.numeric),
+    "csv_load": (jobs.csv_load, B.good_landed_rows),
+    "incremental_file_ingest": (jobs.incremental_file_ingest, B.latest_good_files),
+    "resume_file_ingest": (jobs.resume_file_ingest, B.latest_good_files),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_jobs_match_brute_force_on_odd_rows(spark, odd, name):
+    job, expected = MORE[name]
+    _same(job(spark, odd), expected(odd))
