@@ -65,7 +65,8 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["raw_line"].append(raw)
                 out["fields"].append(fields)
                 out["parse_error"].append(error)
-        yield pd.DataFrame(out)
+        if out["file_id"]:
+            yield pd.DataFrame(out)
 
 
 def _typed(i: int, dtype) -> F.Column:
