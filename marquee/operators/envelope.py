@@ -36,14 +36,14 @@ def _list_path_sql() -> str:
 def classify_envelopes(responses: DataFrame) -> DataFrame:
     """Add envelope columns to chart responses (``chart``, ``status``, ``body``).
 
-    Added: ``__doc`` (parsed body, only for status 200), ``__list`` (the chart's
-    entry list), header fields ``hdr_boxofficeType``, ``hdr_showRange``,
+    Added: ``__doc`` (parsed body), ``__list`` (the chart's entry list, also
+    counted for error responses that carry one), header fields ``hdr_boxofficeType``, ``hdr_showRange``,
     ``hdr_yearWeekTime``, and ``accepted``, ``entry_count``, ``reason``.
     A response is accepted when status is 200, the body is JSON, the chart's
     list exists with at least one element and, for weekly charts, the header
     carries showRange and yearWeekTime.
     """
-    doc = responses.withColumn("__doc", F.expr("CASE WHEN status = 200 THEN try_parse_json(body) END"))
+    doc = responses.withColumn("__doc", F.expr("try_parse_json(body)"))
     parsed = doc.withColumns(
         {
             "__list": F.expr(_list_path_sql()),

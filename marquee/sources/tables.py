@@ -28,6 +28,22 @@ RAW_TABLES: dict[str, tuple[StructType, bool]] = {
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def size_partition_listing(spark: SparkSession) -> None:
+    """Size partition-folder listing to the cluster when the session keeps Spark's default.
+
+    Raw tables hold one folder per load date. Spark lists more than a few
+    dozen folders with a job of up to 10000 tasks, one per folder; on a small
+    cluster those tiny tasks cost more than the listing. Twice the default
+    parallelism (at most 10000) keeps listing parallel without the overhead.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, "10000") == "10000":
+        wanted = min(10000, 2 * spark.sparkContext.defaultParallelism)
+        spark.conf.set(LISTING_PARALLELISM, str(wanted))
+
+
 def spread_by_date(rows: DataFrame, column: str = "load_dt") -> DataFrame:
     """Range-partition rows on the date (then chart keys) before a partitioned write.
 
@@ -56,12 +72,14 @@ class Lake:
         self.root = root.rstrip("/")
         self.raw_db = raw_db
         self.mart_db = mart_db
+        size_partition_listing(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, raw_db: str | None = None, mart_db: str | None = None) -> "Lake":
-        """A lake in a fresh folder; databases default to ``<name>_raw`` and ``<name>_mart``."""
+        """A lake of its own: a fresh folder and databases ``<name>_<run>_raw`` and ``<name>_<run>_mart``."""
         root = new_run_dir(spark, name)
-        return cls(spark, root, raw_db or f"{name}_raw", mart_db or f"{name}_mart")
+        run = root.rsplit("-", 1)[-1]
+        return cls(spark, root, raw_db or f"{name}_{run}_raw", mart_db or f"{name}_{run}_mart")
 
     # -- names and paths -------------------------------------------------
     def raw(self, table: str) -> str:
