@@ -349,6 +349,21 @@ def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.ingest_counts(chart_keys, _read(spark, base_dir, "movie_details"), lookup)
 
 
+def movie_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's run on the daily chart: days, first and last day, best rank, sales."""
+    return reports.movie_run_summary(_fact_daily(spark, base_dir))
+
+
+def genre_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sales and admissions per representative genre."""
+    return reports.genre_daily_sales(_fact_daily(spark, base_dir))
+
+
+def weekly_daily_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly chart sales against summed daily chart sales of the same ISO week and movie."""
+    return reports.weekly_daily_agreement(_fact_daily(spark, base_dir), _fact_weekly(spark, base_dir))
+
+
 # -- ingestion ----------------------------------------------------------------
 def ingest_daily_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load stored daily chart responses into a fresh raw daily table and return it."""

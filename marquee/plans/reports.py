@@ -169,3 +169,72 @@ def ingest_counts(chart_keys: DataFrame, details: DataFrame | None, lookup: Data
         )
         .orderBy("target_dt")
     )
+
+
+def movie_run_summary(fact_daily: DataFrame) -> DataFrame:
+    """Each movie's theatrical run on the daily chart.
+
+    days_on_chart (distinct chart days), first_dt and last_dt, best_rank,
+    peak_sales_amt (best single day), total_sales_amt (sum of daily sales) and
+    last_sales_acc, the provider's cumulative sales on the movie's latest chart
+    day (ties on that day broken by the larger value). Rows without a movie
+    code or chart day are left out.
+    """
+    rows = fact_daily.where("movie_cd IS NOT NULL AND movie_cd <> '' AND dt IS NOT NULL")
+    return rows.groupBy("movie_cd").agg(
+        F.countDistinct("dt").alias("days_on_chart"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.min("rank").alias("best_rank"),
+        F.max("sales_amt").alias("peak_sales_amt"),
+        F.sum("sales_amt").alias("total_sales_amt"),
+        F.max(F.struct("dt", F.col("sales_acc").alias("acc")))["acc"].alias("last_sales_acc"),
+    )
+
+
+def genre_daily_sales(fact_daily: DataFrame) -> DataFrame:
+    """Per chart day and representative genre: movies charted, summed sales and admissions.
+
+    A NULL genre (no detail row, or no genre listed) is a group of its own.
+    """
+    return (
+        fact_daily.where("dt IS NOT NULL")
+        .groupBy("dt", "genre_nm")
+        .agg(
+            F.countDistinct("movie_cd").alias("movies"),
+            F.sum("sales_amt").alias("sales_amt"),
+            F.sum("audi_cnt").cast("bigint").alias("audi_cnt"),
+        )
+    )
+
+
+def weekly_daily_agreement(fact_daily: DataFrame, fact_weekly: DataFrame) -> DataFrame:
+    """Weekly chart sales of each (week, movie) against the sum of its daily chart sales that week.
+
+    Daily rows are summed per ISO week of their chart day first, so the
+    comparison is an equi-join on (year_week_time, movie_cd) rather than a
+    range join over week bounds. ``matches`` is true when both sums exist and
+    are equal.
+    """
+    from marquee.functions import iso_week_key_sql
+
+    daily = (
+        fact_daily.where("dt IS NOT NULL AND movie_cd IS NOT NULL")
+        .withColumn("year_week_time", F.expr(iso_week_key_sql("dt")))
+        .groupBy("year_week_time", "movie_cd")
+        .agg(F.count(F.lit(1)).alias("daily_rows"), F.sum("sales_amt").alias("daily_sales_amt"))
+    )
+    weekly = (
+        fact_weekly.where("year_week_time IS NOT NULL AND movie_cd IS NOT NULL")
+        .groupBy("year_week_time", "movie_cd")
+        .agg(F.sum("sales_amt").alias("weekly_sales_amt"))
+    )
+    joined = weekly.join(daily, ["year_week_time", "movie_cd"], "left")
+    return joined.select(
+        "year_week_time",
+        "movie_cd",
+        "weekly_sales_amt",
+        F.coalesce("daily_rows", F.lit(0)).cast("bigint").alias("daily_rows"),
+        "daily_sales_amt",
+        F.coalesce(F.col("weekly_sales_amt") == F.col("daily_sales_amt"), F.lit(False)).alias("matches"),
+    )

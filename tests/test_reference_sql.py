@@ -29,6 +29,9 @@ FAST = {
     "max_watermark": D.FACT_WATERMARKS,
     "request_calendar": D.REQUESTED_DATES,
     "serialize_json": D.MOVIE_JSON_ARRAYS,
+    "movie_run_summary": D.MOVIE_RUNS,
+    "genre_daily_sales": D.GENRE_DAY_TOTALS,
+    "weekly_daily_agreement": D.WEEKLY_DAILY_SALES_AGREEMENT,
 }
 WRITING = {
     "dim_movie": D.MOVIE_DIMENSION,
