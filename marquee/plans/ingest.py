@@ -22,7 +22,7 @@ from marquee.operators.keys import candidate_codes, new_keys
 from marquee.operators.latest import latest_response
 from marquee.sources.landing import read_daily_csv, write_daily_csv
 from marquee.sources.storage import remove_own_folder
-from marquee.sources.tables import Lake, spread_by_date
+from marquee.sources.tables import Lake
 
 
 class ValidationError(RuntimeError):
@@ -49,13 +49,14 @@ def quarantine_chart_responses(lake: Lake, responses: DataFrame, table: str) ->
 def stage_and_publish(lake: Lake, batch: DataFrame, table: str, name: str) -> LoadResult:
     """Write ``batch`` to a staging folder, validate it, replace its load dates in ``table``.
 
-    Validation is one aggregate over the staged files: every staged date must
-    be a real date with at least one row. The staging folder is removed after
+    Validation is one aggregate over the staged files: every staged row must
+    carry a load date. The staged copy is a plain dataset (one file per
+    task); only the publish writes one file per load date. The staging folder is removed after
     a successful publish and kept for inspection otherwise.
     """
     spark = lake.spark
     staging = lake.path("_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-    spread_by_date(batch).write.mode("errorifexists").partitionBy("load_dt").parquet(staging)
+    batch.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(batch.schema).parquet(staging)
     check = staged.agg(
         F.count(F.lit(1)).alias("rows"),

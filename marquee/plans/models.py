@@ -56,19 +56,20 @@ def _latest_order(tiebreak: list[str]) -> str:
     return ", ".join(cols)
 
 
+# The window ranks raw rows and only the winners are renamed and typed, so the
+# shuffle carries the raw columns and no date is parsed for a superseded row.
 STG_DAILY_BOXOFFICE = f"""
-SELECT show_range, dt, rnum, {", ".join(RANK_NAMES)}, movie_cd, movie_nm, open_dt,
-       {", ".join(METRIC_NAMES)}, load_dt
+SELECT `showRange` AS show_range,
+       {compact_date_sql('`showRange`')} AS dt,
+       `rnum` AS rnum,
+       {_renamed(RANKS)},
+       `movieCd` AS movie_cd,
+       `movieNm` AS movie_nm,
+       {iso_date_sql('`openDt`')} AS open_dt,
+       {_renamed(METRICS)},
+       {load_date_sql('`load_dt`')} AS load_dt
 FROM (
-    SELECT `showRange` AS show_range,
-           {compact_date_sql('`showRange`')} AS dt,
-           `rnum` AS rnum,
-           {_renamed(RANKS)},
-           `movieCd` AS movie_cd,
-           `movieNm` AS movie_nm,
-           {iso_date_sql('`openDt`')} AS open_dt,
-           {_renamed(METRICS)},
-           {load_date_sql('`load_dt`')} AS load_dt,
+    SELECT *,
            row_number() OVER (PARTITION BY `showRange`, `movieCd` ORDER BY {_latest_order(DAILY_TIEBREAK)}) AS __rn
     FROM {{source}}
 )
@@ -76,20 +77,19 @@ WHERE __rn = 1
 """
 
 STG_WEEKLY_BOXOFFICE = f"""
-SELECT show_range, year_week_time, rnum, {", ".join(RANK_NAMES)}, movie_cd, movie_nm, open_dt,
-       {", ".join(METRIC_NAMES)}, start_range, end_range, load_dt
+SELECT `showRange` AS show_range,
+       `yearWeekTime` AS year_week_time,
+       `rnum` AS rnum,
+       {_renamed(RANKS)},
+       `movieCd` AS movie_cd,
+       `movieNm` AS movie_nm,
+       {iso_date_sql('`openDt`')} AS open_dt,
+       {_renamed(METRICS)},
+       {iso_date_sql('`startRange`')} AS start_range,
+       {iso_date_sql('`endRange`')} AS end_range,
+       {load_date_sql('`load_dt`')} AS load_dt
 FROM (
-    SELECT `showRange` AS show_range,
-           `yearWeekTime` AS year_week_time,
-           `rnum` AS rnum,
-           {_renamed(RANKS)},
-           `movieCd` AS movie_cd,
-           `movieNm` AS movie_nm,
-           {iso_date_sql('`openDt`')} AS open_dt,
-           {_renamed(METRICS)},
-           {iso_date_sql('`startRange`')} AS start_range,
-           {iso_date_sql('`endRange`')} AS end_range,
-           {load_date_sql('`load_dt`')} AS load_dt,
+    SELECT *,
            row_number() OVER (PARTITION BY `yearWeekTime`, `movieCd` ORDER BY {_latest_order(WEEKLY_TIEBREAK)}) AS __rn
     FROM {{source}}
 )
