@@ -27,3 +27,24 @@ def test_key_is_filled_on_executors_and_not_stored(spark, tmp_path):
     rows = fetch(dates, f"file://{folder}/{{key}}-{{target_dt}}.json", key="secret").collect()
     assert rows[0].status == 200
     assert all("secret" not in str(v) for v in rows[0].asDict().values())
+
+
+def test_chart_api_source_partitions_dates_and_reports_failures(spark, tmp_path):
+    from marquee.sources.chart_api import register
+
+    folder = tmp_path / "charts"
+    folder.mkdir()
+    for d in ("20251001", "20251003"):
+        (folder / f"{d}.json").write_text('{"boxOfficeResult": {"dailyBoxOfficeList": []}}', encoding="utf-8")
+    register(spark)
+    df = (
+        spark.read.format("boxoffice_charts")
+        .option("start", "20251001")
+        .option("end", "20251004")
+        .option("url_template", f"file://{folder}/{{target_dt}}.json")
+        .option("dates_per_partition", "2")
+        .load()
+    )
+    assert df.rdd.getNumPartitions() == 2
+    got = {r.target_dt: (r.status, r.error is None) for r in df.collect()}
+    assert got == {"20251001": (200, True), "20251002": (None, False), "20251003": (200, True), "20251004": (None, False)}
