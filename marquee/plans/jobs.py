@@ -36,7 +36,7 @@ from marquee.plans import ingest, layers, models, reports
 from marquee.session import new_run_dir
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
-from marquee.sources.landing import read_daily_csv, read_json_lines, write_daily_csv, write_json_lines
+from marquee.sources.landing import read_daily_csv, read_json_runs, write_daily_csv, write_json_run
 from marquee.sources.tables import Lake, as_date_column
 
 # Parameters of the scheduled jobs.
@@ -518,8 +518,8 @@ def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the detail rows as JSON Lines and read the write back."""
     lake = Lake.scratch(spark, "json_sink")
     folder = lake.path("details", "json")
-    write_json_lines(_read(spark, base_dir, "movie_details"), folder)
-    return read_json_lines(spark, folder)
+    write_json_run(_read(spark, base_dir, "movie_details"), folder)
+    return read_json_runs(spark, folder)
 
 
 def land_and_load_details(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,6 +71,37 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
     rows.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(folder)
 
 
+def write_json_run(rows: DataFrame, folder: str) -> str:
+    """Write one run's records as JSON Lines under ``folder/run=<sortable id>``; return that path.
+
+    Runs never overwrite each other's files; :func:`read_json_runs` resolves
+    repeated keys so a later run's record replaces an earlier one.
+    """
+    import datetime as _dt
+    import uuid
+
+    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+    path = f"{folder.rstrip('/')}/run={run}"
+    write_json_lines(rows, path)
+    return path
+
+
+def read_json_runs(spark: SparkSession, folder: str, key: str = "movieCd",
+                   schema: StructType = schemas.RAW_DETAIL) -> DataFrame:
+    """Records of all runs under ``folder``: per ``key``, every record of the latest run holding it.
+
+    One run keeps all of its rows, duplicates included; a later run's records
+    for a key replace the earlier runs' records for that key.
+    """
+    from pyspark.sql import Window
+
+    runs = spark.read.schema(schema).option("mode", "FAILFAST").json(folder).withColumn(
+        "__run", F.regexp_extract(F.col("_metadata.file_path"), "/run=([^/]+)/", 1)
+    )
+    latest = F.max("__run").over(Window.partitionBy(key))
+    return runs.withColumn("__latest", latest).where("__run = __latest").select(*schema.fieldNames())
+
+
 def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType = schemas.RAW_DETAIL) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
 

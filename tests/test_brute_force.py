@@ -77,3 +77,26 @@ MORE = {
 def test_more_jobs_match_brute_force_on_odd_rows(spark, odd, name):
     job, expected = MORE[name]
     _same(job(spark, odd), expected(odd))
+
+
+def test_json_sink_reads_back_every_row(spark, odd):
+    _same(jobs.json_sink(spark, odd), [tuple(r.values()) for r in B.rows(odd, "movie_details")])
+
+
+def test_csv_sink_round_trip(spark, small):
+    import datetime as dt
+
+    def expected():
+        for r in B.rows(small, "daily_boxoffice"):
+            vals = [None if v == "" else v for v in list(r.values())[:-1]]
+            ld = r["load_dt"]
+            d = None
+            for fmt in ("%Y-%m-%d", "%Y%m%d"):
+                try:
+                    d = dt.datetime.strptime(ld, fmt).date() if ld and len(ld) in (8, 10) else None
+                    break
+                except ValueError:
+                    continue
+            yield (*vals, d)
+
+    _same(jobs.csv_sink(spark, small), list(expected()))

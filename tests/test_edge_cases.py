@@ -282,3 +282,24 @@ def test_clear_load_dates_drops_named_partitions_only(spark, lake):
     ingest.clear_load_dates(lake, table, dt.date(2020, 2, 1), dt.date(2020, 2, 29))
     ingest.clear_load_dates(lake, table, dt.date(2020, 2, 1), dt.date(2020, 2, 29))
     assert sorted(r.movieCd for r in lake.read(table).collect()) == ["B", "C", "D"]
+
+
+def test_json_runs_keep_nulls_and_later_runs_replace_keys(spark, tmp_path):
+    from marquee.sources.landing import read_json_runs, write_json_run
+
+    first = spark.createDataFrame([
+        ("A", "가", None, "", None, "2020", None, None, None, [], None, [], []),
+        ("A", "가2", None, "", None, "2020", None, None, None, [], None, [], []),
+        ("B", "나", None, "", None, "2021", None, None, None, [{"nationNm": None}], [], [], []),
+    ], schemas.RAW_DETAIL)
+    folder = str(tmp_path / "docs")
+    path = write_json_run(first, folder)
+    text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "docs").glob("run=*/*.json"))
+    assert '"movieNmEn":null' in text and "가" in text
+    back = read_json_runs(spark, folder)
+    assert back.count() == 3 and back.where("movieCd = 'B'").first().genres == []
+    assert back.where("movieCd = 'A'").first().genres is None
+    second = spark.createDataFrame([("A", "다", None, "", None, "2020", None, None, None, [], [], [], [])], schemas.RAW_DETAIL)
+    write_json_run(second, folder)
+    after = {r.movieCd: r.movieNm for r in read_json_runs(spark, folder).collect()}
+    assert after == {"A": "다", "B": "나"} and path
