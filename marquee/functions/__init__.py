@@ -36,6 +36,14 @@ from marquee.functions.numbers import (
     whole_int,
     whole_int_sql,
 )
+from marquee.functions.keys import (
+    compact_text,
+    compact_text_sql,
+    document_key,
+    document_key_sql,
+    landing_key,
+    landing_key_sql,
+)
 from marquee.functions.text import empty_to_null, empty_to_null_sql, ident, truncate_utf8, truncate_utf8_sql
 from marquee.functions.nested import (
     cap_array,

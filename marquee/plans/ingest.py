@@ -188,6 +188,25 @@ def fetch_new_details(candidates: DataFrame, details: DataFrame | None, response
     )
 
 
+AUDIT_COLUMNS = "run_at timestamp, keys_received bigint, keys_new bigint, docs_written bigint"
+
+
+def record_audit(lake: Lake, table: str, candidates: DataFrame, results: DataFrame) -> None:
+    """Append one audit row for a detail run: keys received, keys new, documents written."""
+    spark = lake.spark
+    received = candidates.agg(F.count(F.lit(1)).alias("keys_received"))
+    outcome = results.agg(
+        F.count(F.lit(1)).alias("keys_new"), F.count(F.when(F.col("accepted"), 1)).alias("docs_written")
+    )
+    row = received.unionByName(outcome, allowMissingColumns=True).agg(
+        F.max("keys_received").alias("keys_received"), F.max("keys_new").alias("keys_new"), F.max("docs_written").alias("docs_written")
+    )
+    qualified = lake.raw(table)
+    if not lake.exists(qualified):
+        spark.sql(f"CREATE TABLE {qualified} ({AUDIT_COLUMNS}) USING parquet LOCATION '{lake.path(lake.raw_db, table)}'")
+    lake.append(qualified, row.select(F.current_timestamp().alias("run_at"), "keys_received", "keys_new", "docs_written"))
+
+
 def ingest_new_details(
     lake: Lake,
     chart_table: DataFrame,
@@ -203,11 +222,13 @@ def ingest_new_details(
     spark = lake.spark
     qualified = lake.ensure_raw_table("movie_details", table)
     stored = lake.read(qualified)
-    fetched = fetch_new_details(detail_candidates(chart_table), stored, responses)
+    candidates = detail_candidates(chart_table)
+    fetched = fetch_new_details(candidates, stored, responses)
     log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
     fetched.write.mode("errorifexists").parquet(log)
     results = spark.read.parquet(log)
     lake.publish(lake.raw(f"{table}_rejects"), results.where("NOT accepted").select("movie_cd", "error"))
+    record_audit(lake, f"{table}_audit", candidates, results)
     rows = fit_widths(project_detail(results.where("accepted")))
     appended = lake.path("_appended", f"{table}-{uuid.uuid4().hex[:12]}")
     rows.write.mode("errorifexists").parquet(appended)

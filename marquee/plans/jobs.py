@@ -217,12 +217,16 @@ def request_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.select(
         "run_id",
         "job",
-        F.when(F.col("job").isin(*CHART_JOBS), F.date_format(_local_date(base, SEOUL), "yyyyMMdd"))
-        .when(F.col("job") == "detail_enrichment", F.date_format(F.date_sub(_local_date(base, "UTC"), 1), "yyyyMMdd"))
+        F.when(F.col("job").isin(*CHART_JOBS), _compact(_local_date(base, SEOUL)))
+        .when(F.col("job") == "detail_enrichment", _compact(F.date_sub(_local_date(base, "UTC"), 1)))
         .alias("target_dt"),
     )
 
 
+def _compact(d: F.Column) -> F.Column:
+    return F.date_format(d, "yyyyMMdd")
+
+
 def _local_date(ts: F.Column, zone: str) -> F.Column:
     # from_utc_timestamp yields the zone's wall clock encoded as a UTC instant;
     # counting whole days of it gives the local calendar date whatever the

@@ -303,3 +303,17 @@ def test_json_runs_keep_nulls_and_later_runs_replace_keys(spark, tmp_path):
     write_json_run(second, folder)
     after = {r.movieCd: r.movieNm for r in read_json_runs(spark, folder).collect()}
     assert after == {"A": "다", "B": "나"} and path
+
+
+def test_detail_run_appends_an_audit_row(spark, lake):
+    details = spark.createDataFrame([("A", "가", None, None, None, None, None, None, None, [], [], [], [])], schemas.RAW_DETAIL)
+    ingest.load_raw_details(lake, details)
+    chart = spark.createDataFrame([("A",), ("B",), ("C",), ("",), (None,)], "movieCd string")
+    ok = json.dumps({"movieInfoResult": {"movieInfo": {"movieNm": "나"}}})
+    responses = spark.createDataFrame([(1, "B", T0, 200, 5, ok), (2, "C", T0, 500, 5, None)], schemas.DETAIL_RESPONSES)
+    appended = ingest.ingest_new_details(lake, chart, responses)
+    assert [r.movieCd for r in appended.collect()] == ["B"]
+    audit = lake.read(lake.raw("movie_details_audit")).first()
+    assert (audit.keys_received, audit.keys_new, audit.docs_written) == (3, 2, 1)
+    assert ingest.ingest_new_details(lake, chart, responses).count() == 0
+    assert lake.read(lake.raw("movie_details")).count() == 2

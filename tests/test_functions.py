@@ -91,3 +91,9 @@ def test_nested_helpers(spark):
 
 def test_empty_to_null_keeps_spaces(spark):
     assert _one(spark, ["", " ", "x", None], M.empty_to_null("c")) == [None, " ", "x", None]
+
+
+def test_text_keys(spark):
+    d = spark.createDataFrame([(dt.date(2025, 10, 1), "20159001")], "d date, code string")
+    row = d.select(M.compact_text("d"), M.landing_key("processed/daily", "d", "code"), M.document_key("details", "code")).first()
+    assert tuple(row) == ("20251001", "processed/daily/load_dt=2025-10-01/20159001.csv", "details/20159001.json")
