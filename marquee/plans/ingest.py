@@ -171,6 +171,17 @@ def detail_candidates(chart_table: DataFrame) -> DataFrame:
     return candidate_codes(chart_table, "movieCd")
 
 
+def store_lookup(lake: Lake, lookup: DataFrame, name: str) -> DataFrame:
+    """Write lookup results once; publish ``<name>_accepted`` and ``<name>_rejected``; return the stored rows."""
+    spark = lake.spark
+    log = lake.path("_fetch_log", f"{name}-{uuid.uuid4().hex[:12]}")
+    lookup.write.mode("errorifexists").parquet(log)
+    stored = spark.read.schema(lookup.schema).parquet(log)
+    lake.publish(lake.raw(f"{name}_accepted"), stored.where("accepted").select("movie_cd", "body"))
+    lake.publish(lake.raw(f"{name}_rejected"), stored.where("NOT accepted").select("movie_cd", "error"))
+    return stored
+
+
 def fetch_new_details(candidates: DataFrame, details: DataFrame | None, responses: DataFrame) -> DataFrame:
     """Per new candidate code: its accepted document or a rejection (``movie_cd, accepted, body, error``).
 

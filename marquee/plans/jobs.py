@@ -281,7 +281,14 @@ def project_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return detail_ops.detail_lookup(_read(spark, base_dir, "detail_responses"))
+    """Per requested movie code, its accepted document or a rejection.
+
+    The results are stored once, then split into accepted and rejected tables,
+    so later readers never redo the lookup.
+    """
+    lake = Lake.scratch(spark, "detail_lookup")
+    stored = ingest.store_lookup(lake, detail_ops.detail_lookup(_read(spark, base_dir, "detail_responses")), "detail")
+    return stored
 
 
 def _chart_source(responses: DataFrame, chart: str, week_mode: int | None) -> DataFrame:
