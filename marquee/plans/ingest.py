@@ -282,27 +282,36 @@ def land_and_load_details(
     return new_rows
 
 
-def load_raw_daily(lake: Lake, delivered: DataFrame, table: str = "daily_boxoffice") -> str:
-    """Replace the raw daily table with delivered rows (text load dates read as dates)."""
+def _load(lake: Lake, qualified: str, rows: DataFrame, source: str | None) -> str:
+    if source is None:
+        lake.overwrite(qualified, rows)
+    else:
+        lake.load_whole(qualified, rows, source)
+    return qualified
+
+
+def load_raw_daily(lake: Lake, delivered: DataFrame, table: str = "daily_boxoffice", source: str | None = None) -> str:
+    """Replace the raw daily table with delivered rows (text load dates read as dates).
+
+    With ``source`` (an identity of the delivered files), a table already
+    loaded from exactly that source is left as it is.
+    """
     from marquee.sources.tables import as_date_column
 
     qualified = lake.ensure_raw_table("daily_boxoffice", table)
-    lake.overwrite(qualified, as_date_column(delivered))
-    return qualified
+    return _load(lake, qualified, as_date_column(delivered), source)
 
 
-def load_raw_weekly(lake: Lake, delivered: DataFrame, table: str = "weekly_boxoffice") -> str:
+def load_raw_weekly(lake: Lake, delivered: DataFrame, table: str = "weekly_boxoffice", source: str | None = None) -> str:
     from marquee.sources.tables import as_date_column
 
     qualified = lake.ensure_raw_table("weekly_boxoffice", table)
-    lake.overwrite(qualified, as_date_column(delivered))
-    return qualified
+    return _load(lake, qualified, as_date_column(delivered), source)
 
 
-def load_raw_details(lake: Lake, delivered: DataFrame, table: str = "movie_details") -> str:
+def load_raw_details(lake: Lake, delivered: DataFrame, table: str = "movie_details", source: str | None = None) -> str:
     qualified = lake.ensure_raw_table("movie_details", table)
-    lake.overwrite(qualified, delivered)
-    return qualified
+    return _load(lake, qualified, delivered, source)
 
 
 def reload_date_range(lake: Lake, table: str, responses: DataFrame, start: _dt.date, end: _dt.date) -> LoadResult:

@@ -36,6 +36,7 @@ from marquee.plans import ingest, layers, models, reports
 from marquee.session import new_run_dir
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
+from marquee.sources.storage import fingerprint
 from marquee.sources.landing import read_daily_csv, read_json_runs, write_daily_csv, write_json_run
 from marquee.sources.tables import Lake, as_date_column
 
@@ -113,37 +114,31 @@ def fact_weekly_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- publishing layers -------------------------------------------------------
+def _load_shared_raw(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
+    names = ["daily_boxoffice", "weekly_boxoffice", "movie_details"]
+    sources = {n: fingerprint(spark, f"{base_dir.rstrip('/')}/{n}.parquet") for n in names}
+    return layers.raw_table_scan(lake, *[_read(spark, base_dir, n) for n in names], sources=sources)
+
+
 def raw_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create raw_data tables if absent, load the delivered rows, report counts by name."""
-    return layers.raw_table_scan(
-        _shared_lake(spark),
-        _read(spark, base_dir, "daily_boxoffice"),
-        _read(spark, base_dir, "weekly_boxoffice"),
-        _read(spark, base_dir, "movie_details"),
-    )
+    """Create raw_data tables if absent, load the delivered rows, report counts by name.
+
+    A table that already holds exactly the delivered files is not reloaded.
+    """
+    return _load_shared_raw(spark, base_dir, _shared_lake(spark))
 
 
 def build_staging_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw tables, then create or replace the three staging views in raw_data."""
     lake = _shared_lake(spark)
-    layers.raw_table_scan(
-        lake,
-        _read(spark, base_dir, "daily_boxoffice"),
-        _read(spark, base_dir, "weekly_boxoffice"),
-        _read(spark, base_dir, "movie_details"),
-    )
+    _load_shared_raw(spark, base_dir, lake)
     return layers.build_staging_layer(lake)
 
 
 def build_mart_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw tables and staging views, then rebuild the three analytics tables."""
     lake = _shared_lake(spark)
-    layers.raw_table_scan(
-        lake,
-        _read(spark, base_dir, "daily_boxoffice"),
-        _read(spark, base_dir, "weekly_boxoffice"),
-        _read(spark, base_dir, "movie_details"),
-    )
+    _load_shared_raw(spark, base_dir, lake)
     layers.build_staging_layer(lake)
     return layers.build_mart_layer(lake)
 

@@ -26,6 +26,7 @@ RAW_TABLES: dict[str, tuple[StructType, bool]] = {
 }
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+LOADED_FROM = "marquee.loaded_from"
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -126,6 +127,7 @@ class Lake:
         out = rows.select(*target.columns)
         if "load_dt" in out.columns:
             out = spread_by_date(out)
+        self._forget_source(qualified)
         with scoped_conf(self.spark, DYNAMIC):
             out.write.insertInto(qualified, overwrite=True)
 
@@ -135,6 +137,7 @@ class Lake:
         out = rows.select(*target.columns)
         if "load_dt" in out.columns and self._partitioned(qualified):
             out = spread_by_date(out)
+        self._forget_source(qualified)
         with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             out.write.insertInto(qualified, overwrite=True)
 
@@ -143,8 +146,31 @@ class Lake:
         out = rows.select(*target.columns)
         if "load_dt" in out.columns and self._partitioned(qualified):
             out = spread_by_date(out)
+        self._forget_source(qualified)
         out.write.insertInto(qualified, overwrite=False)
 
+    def loaded_from(self, qualified: str) -> str | None:
+        """The delivered source a table was last loaded from whole, if nothing changed it since."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()
+        return {r["key"]: r["value"] for r in rows}.get(LOADED_FROM)
+
+    def load_whole(self, qualified: str, rows: DataFrame, source: str) -> bool:
+        """Replace the table with ``rows`` unless it already holds exactly ``source``.
+
+        ``source`` identifies the delivered files (path, size, modification
+        time). Any later write through this class clears the mark, so a table
+        changed since its load is always reloaded. Returns whether it loaded.
+        """
+        if self.loaded_from(qualified) == source:
+            return False
+        self.overwrite(qualified, rows)
+        escaped = source.replace("'", "")
+        self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{LOADED_FROM}' = '{escaped}')")
+        return True
+
+    def _forget_source(self, qualified: str) -> None:
+        self.spark.sql(f"ALTER TABLE {qualified} UNSET TBLPROPERTIES IF EXISTS ('{LOADED_FROM}')")
+
     def _partitioned(self, qualified: str) -> bool:
         return any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
 
@@ -152,6 +178,7 @@ class Lake:
         """Remove every row of the named load dates (``yyyy-MM-dd``); absent dates are fine."""
         specs = ", ".join(f"PARTITION (load_dt = DATE'{d}')" for d in dates)
         if specs:
+            self._forget_source(qualified)
             self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {specs}")
 
     # -- published tables ------------------------------------------------
