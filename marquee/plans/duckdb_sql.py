@@ -1,4 +1,4 @@
-"""Reference SQL in DuckDB's dialect for the jobs whose result SQL can state.
+"""Expected results in DuckDB SQL for the jobs whose result SQL can state.
 
 Each constant is an independent statement of what a job returns, written
 against the delivered tables registered as views under their own names

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL as multisets."""
+"""Helpers to compare a Spark result with a DuckDB statement of it, as multisets."""
 
 from __future__ import annotations
 
@@ -73,4 +73,4 @@ def duckdb_rows(sql: str, base_dir: str) -> Counter:
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]
-    return f"only in spark ({sum((left - right).values())}): {only_left}\nonly in reference ({sum((right - left).values())}): {only_right}"
+    return f"only in spark ({sum((left - right).values())}): {only_left}\nonly in DuckDB ({sum((right - left).values())}): {only_right}"

@@ -50,15 +50,15 @@ def _check(spark, name, sql, base):
 
 
 @pytest.mark.parametrize("name", sorted(FAST))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_duckdb_on_odd_rows(spark, odd, name):
     _check(spark, name, FAST[name], odd)
 
 
 @pytest.mark.parametrize("name", sorted(FAST))
-def test_matches_reference_sql_on_small_tables(spark, small, name):
+def test_matches_duckdb_on_small_tables(spark, small, name):
     _check(spark, name, FAST[name], small)
 
 
 @pytest.mark.parametrize("name", sorted(WRITING))
-def test_writing_jobs_match_reference_sql(spark, small, name):
+def test_writing_jobs_match_duckdb(spark, small, name):
     _check(spark, name, WRITING[name], small)
