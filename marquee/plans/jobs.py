@@ -33,12 +33,15 @@ from marquee.operators import keys as key_ops
 from marquee.operators.latest import latest_per_key as _latest_per_key
 from marquee.operators.latest import latest_response
 from marquee.plans import ingest, layers, models, reports
+from marquee.plans.incremental import append_after_watermark
 from marquee.session import new_run_dir
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
 from marquee.sources.storage import fingerprint
 from marquee.sources.landing import read_daily_csv, read_json_runs, write_daily_csv, write_json_run
 from marquee.sources.tables import Lake, as_date_column
+from marquee.streaming.ingest import stream_chart_responses, stream_landed_files
+from marquee.streaming.ingest import stream_detail_enrichment as run_detail_stream
 
 # Parameters of the scheduled jobs.
 RELOAD_MONTH = (_dt.date(2021, 3, 1), _dt.date(2021, 3, 31))
@@ -471,8 +474,6 @@ def _incremental(spark: SparkSession, name: str, fact: DataFrame, key: str, cuto
     lake = Lake.scratch(spark, name)
     target = lake.mart(name.replace("incremental_", ""))
     lake.publish(target, fact.where(F.col(key) <= F.lit(cutoff)))
-    from marquee.plans.incremental import append_after_watermark
-
     append_after_watermark(lake, target, fact, key)
     return lake.read(target)
 
@@ -545,31 +546,23 @@ def _source(base_dir: str, name: str) -> dict:
 
 def stream_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored daily chart responses into a fresh raw daily table."""
-    from marquee.streaming.ingest import stream_chart_responses
-
     lake = Lake.scratch(spark, "stream_chart_ingest")
     return lake.read(stream_chart_responses(lake, chart="daily", **_source(base_dir, "chart_responses")))
 
 
 def stream_weekly_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    from marquee.streaming.ingest import stream_chart_responses
-
     lake = Lake.scratch(spark, "stream_weekly_chart_ingest")
     return lake.read(stream_chart_responses(lake, chart="weekly", week_mode=0, **_source(base_dir, "chart_responses")))
 
 
 def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed CSV files into a fresh raw daily table."""
-    from marquee.streaming.ingest import stream_landed_files
-
     lake = Lake.scratch(spark, "incremental_file_ingest")
     return lake.read(stream_landed_files(lake, **_source(base_dir, "landed_csv")))
 
 
 def resume_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the landed-file stream, stop, and restart it from its checkpoint with no new files."""
-    from marquee.streaming.ingest import stream_landed_files
-
     lake = Lake.scratch(spark, "resume_file_ingest")
     source = _source(base_dir, "landed_csv")
     stream_landed_files(lake, max_files_per_trigger=1, **source)
@@ -578,11 +571,9 @@ def resume_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_detail_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream daily chart rows and append details of first-seen codes; return the appended rows."""
-    from marquee.streaming.ingest import stream_detail_enrichment as run_stream
-
     lake = Lake.scratch(spark, "stream_detail_enrichment")
     table = ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
-    run_stream(lake, responses=_read(spark, base_dir, "detail_responses"), chart_schema=schemas.RAW_DAILY_TEXT_DATE,
+    run_detail_stream(lake, responses=_read(spark, base_dir, "detail_responses"), chart_schema=schemas.RAW_DAILY_TEXT_DATE,
                **_source(base_dir, "daily_boxoffice"))
     stored = _read(spark, base_dir, "movie_details").select("movieCd").distinct()
     return lake.read(table).join(stored, "movieCd", "left_anti")

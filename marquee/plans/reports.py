@@ -216,8 +216,6 @@ def weekly_daily_agreement(fact_daily: DataFrame, fact_weekly: DataFrame) -> Dat
     range join over week bounds. ``matches`` is true when both sums exist and
     are equal.
     """
-    from marquee.functions import iso_week_key_sql
-
     daily = (
         fact_daily.where("dt IS NOT NULL AND movie_cd IS NOT NULL")
         .withColumn("year_week_time", F.expr(iso_week_key_sql("dt")))

@@ -7,7 +7,10 @@ nulls and non-ASCII text. Readers always take the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -77,9 +80,6 @@ def write_json_run(rows: DataFrame, folder: str) -> str:
     Runs never overwrite each other's files; :func:`read_json_runs` resolves
     repeated keys so a later run's record replaces an earlier one.
     """
-    import datetime as _dt
-    import uuid
-
     run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
     path = f"{folder.rstrip('/')}/run={run}"
     write_json_lines(rows, path)
@@ -93,8 +93,6 @@ def read_json_runs(spark: SparkSession, folder: str, key: str = "movieCd",
     One run keeps all of its rows, duplicates included; a later run's records
     for a key replace the earlier runs' records for that key.
     """
-    from pyspark.sql import Window
-
     runs = spark.read.schema(schema).option("mode", "FAILFAST").json(folder).withColumn(
         "__run", F.regexp_extract(F.col("_metadata.file_path"), "/run=([^/]+)/", 1)
     )

@@ -1,4 +1,4 @@
-"""Column rules on small literal rows, including malformed text."""
+"""Column rules on small literal rows made up for the tests, malformed text included."""
 
 from __future__ import annotations
 
