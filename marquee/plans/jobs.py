@@ -89,7 +89,7 @@ def dim_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the movie dimension and replace ``analytics.dim_movie`` with it."""
     lake = _shared_lake(spark)
     lake.publish_mart("dim_movie", _dim(spark, base_dir))
-    return spark.table(lake.mart("dim_movie"))
+    return lake.published(lake.mart("dim_movie"))
 
 
 def _fact_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,14 +106,14 @@ def fact_daily_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the daily fact and replace ``analytics.fact_daily_movie_stats`` with it."""
     lake = _shared_lake(spark)
     lake.publish_mart("fact_daily_movie_stats", _fact_daily(spark, base_dir))
-    return spark.table(lake.mart("fact_daily_movie_stats"))
+    return lake.published(lake.mart("fact_daily_movie_stats"))
 
 
 def fact_weekly_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the weekly fact and replace ``analytics.fact_weekly_movie_stats`` with it."""
     lake = _shared_lake(spark)
     lake.publish_mart("fact_weekly_movie_stats", _fact_weekly(spark, base_dir))
-    return spark.table(lake.mart("fact_weekly_movie_stats"))
+    return lake.published(lake.mart("fact_weekly_movie_stats"))
 
 
 # -- publishing layers -------------------------------------------------------
@@ -467,7 +467,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     ingest.ingest_new_details(lake, lake.read(lake.raw("daily_boxoffice")), _read(spark, base_dir, "detail_responses"))
     layers.build_staging_layer(lake)
     layers.build_mart_layer(lake)
-    return lake.read(lake.mart("fact_daily_movie_stats"))
+    return lake.published(lake.mart("fact_daily_movie_stats"))
 
 
 def _incremental(spark: SparkSession, name: str, fact: DataFrame, key: str, cutoff) -> DataFrame:

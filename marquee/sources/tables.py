@@ -74,6 +74,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.raw_db = raw_db
         self.mart_db = mart_db
+        self._versions: dict[str, tuple[str, object]] = {}
         size_partition_listing(spark)
 
     @classmethod
@@ -194,6 +195,7 @@ class Lake:
         version = self.path(db, table, f"v-{uuid.uuid4().hex[:12]}")
         rows.write.mode("errorifexists").parquet(version)
         written = self.spark.read.schema(rows.schema).parquet(version)
+        self._versions[qualified] = (version, rows.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if self.exists(qualified) and self.spark.table(qualified).schema == rows.schema:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
@@ -209,6 +211,15 @@ class Lake:
     def publish_mart(self, table: str, rows: DataFrame) -> int:
         return self.publish(self.mart(table), rows)
 
+    def published(self, qualified: str) -> DataFrame:
+        """The exact version this lake last published to ``qualified``.
+
+        Unlike reading the table by name, a later re-publish by another run
+        does not change what this DataFrame returns.
+        """
+        version, schema = self._versions[qualified]
+        return self.spark.read.schema(schema).parquet(version)
+
 
 def load_dates_of(rows: DataFrame) -> DataFrame:
     """The distinct load dates of a batch."""
