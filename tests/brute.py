@@ -469,3 +469,23 @@ def latest_good_files(base):
             best[f["load_dt"]] = f
     ids = {f["file_id"]: dt.datetime.strptime(f["load_dt"], "%Y%m%d").date() for f in best.values()}
     return [r[1:-1] + (ids[r[0]],) for r in good_landed_rows(base) if r[0] in ids]
+
+
+def load_date(text):
+    if text is None:
+        return None
+    return _date(text, "%Y-%m-%d", r"\d{4}-\d{2}-\d{2}") or _date(text, "%Y%m%d", r"\d{8}")
+
+
+def delivered_daily(base):
+    return [tuple(list(r.values())[:-1]) + (load_date(r["load_dt"]),) for r in rows(base, "daily_boxoffice")]
+
+
+def replaced(base, lo=None, hi=None):
+    batch = [r for r in ingest_chart(base, "daily") if (lo is None or lo <= r[-1] <= hi)]
+    dates = {r[-1] for r in batch}
+    kept = [r for r in delivered_daily(base) if r[-1] not in dates]
+    out = kept + batch
+    if lo is not None:
+        out = [r for r in out if r[-1] is not None and lo <= r[-1] <= hi]
+    return out

@@ -100,3 +100,35 @@ def test_csv_sink_round_trip(spark, small):
             yield (*vals, d)
 
     _same(jobs.csv_sink(spark, small), list(expected()))
+
+
+def test_replace_load_date_matches_brute_force(spark, small):
+    _same(jobs.replace_load_date(spark, small), B.replaced(small))
+
+
+def test_reload_date_range_matches_brute_force(spark, small):
+    import datetime as dt
+
+    _same(jobs.reload_date_range(spark, small), B.replaced(small, dt.date(2021, 3, 1), dt.date(2021, 3, 31)))
+
+
+def test_nightly_refresh_equals_its_parts(spark, small):
+    from marquee import schemas
+    from marquee.plans import models
+
+    raw_daily = spark.createDataFrame(B.replaced(small), schemas.RAW_DAILY)
+    details = spark.createDataFrame(
+        [tuple(r.values()) for r in B.rows(small, "movie_details")], schemas.RAW_DETAIL
+    )
+    stored = {r["movieCd"] for r in B.rows(small, "movie_details")}
+    lookup = B.detail_lookup(small)
+    cands = {r[6] for r in B.replaced(small) if r[6]}
+    new_rows = []
+    for c in sorted(cands - stored):
+        if c in lookup and lookup[c][0]:
+            p = B.project(c, lookup[c][1])
+            new_rows.append(tuple(B.cut(v, w) for v, w in zip(p[:9], B.WIDTHS)) + p[9:])
+    if new_rows:
+        details = details.unionByName(spark.createDataFrame(new_rows, schemas.RAW_DETAIL))
+    expected = models.fact_daily_movie_stats(models.stg_daily_boxoffice(raw_daily), models.dim_movie(models.stg_movie_info(details)))
+    _same(jobs.nightly_refresh(spark, small), [tuple(r) for r in expected.collect()])
