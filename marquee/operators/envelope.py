@@ -77,14 +77,29 @@ def envelope_guard(responses: DataFrame) -> DataFrame:
     return classify_envelopes(responses).select("response_id", "chart", "accepted", "entry_count", "reason")
 
 
+def parse_envelopes(responses: DataFrame) -> DataFrame:
+    """Responses with their envelope parsed once into plain columns.
+
+    Keeps every response column except ``body`` and adds ``accepted``,
+    ``entry_count``, ``reason``, the three header fields and ``entries``
+    (array of structs holding the 18 entry fields as text). Storing this
+    instead of the bodies lets the quarantine and the load share one parse.
+    """
+    keep = [c for c in responses.columns if c not in ("body",)]
+    classified = classify_envelopes(responses)
+    entries = F.expr(f"transform(__list, e -> try_variant_get(e, '$', '{_ENTRY_STRUCT}'))")
+    return classified.select(
+        *keep, "accepted", "entry_count", "reason", "hdr_boxofficeType", "hdr_showRange", "hdr_yearWeekTime",
+        entries.alias("entries"),
+    )
+
+
 def _explode_entries(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per list element with ``entry_pos`` (1-based) and the 18 fields as sent."""
-    rows = parsed.select(*keep, F.posexplode("__list").alias("__pos", "__e"))
+    rows = parsed.select(*keep, F.posexplode("entries").alias("__pos", "__entry"))
     return rows.select(
-        *keep,
-        (F.col("__pos") + 1).cast("int").alias("entry_pos"),
-        F.expr(f"try_variant_get(__e, '$', '{_ENTRY_STRUCT}')").alias("__entry"),
-    ).select(*keep, "entry_pos", *[F.col("__entry")[n].alias(n) for n in ENTRY_NAMES])
+        *keep, (F.col("__pos") + 1).cast("int").alias("entry_pos"), *[F.col("__entry")[n].alias(n) for n in ENTRY_NAMES]
+    )
 
 
 def flatten_daily_envelope(responses: DataFrame) -> DataFrame:
@@ -92,8 +107,8 @@ def flatten_daily_envelope(responses: DataFrame) -> DataFrame:
 
     Header boxofficeType and showRange default to '' when absent.
     """
-    parsed = classify_envelopes(responses.where("chart = 'daily' AND status = 200"))
-    parsed = parsed.where("__list IS NOT NULL").withColumns(
+    parsed = parse_envelopes(responses.where("chart = 'daily' AND status = 200"))
+    parsed = parsed.where("entries IS NOT NULL").withColumns(
         {
             "boxofficeType": F.coalesce("hdr_boxofficeType", F.lit("")),
             "showRange": F.coalesce("hdr_showRange", F.lit("")),
@@ -106,8 +121,8 @@ def flatten_daily_envelope(responses: DataFrame) -> DataFrame:
 
 def flatten_weekly_envelope(responses: DataFrame) -> DataFrame:
     """Every weekly status-200 JSON body with a list, any week mode; header copied without defaults."""
-    parsed = classify_envelopes(responses.where("chart = 'weekly' AND status = 200"))
-    parsed = parsed.where("__list IS NOT NULL").withColumns(
+    parsed = parse_envelopes(responses.where("chart = 'weekly' AND status = 200"))
+    parsed = parsed.where("entries IS NOT NULL").withColumns(
         {
             "boxofficeType": F.col("hdr_boxofficeType"),
             "showRange": F.col("hdr_showRange"),
@@ -159,9 +174,13 @@ def chart_rows(responses: DataFrame, chart: str, keys: list[str] | None = None)
     each of its entries becomes one row typed as in the raw table, with
     ``load_dt`` the requested date. Empty text becomes NULL everywhere.
     """
+    return chart_rows_from_envelopes(parse_envelopes(responses.where(F.col("chart") == chart)), chart, keys)
+
+
+def chart_rows_from_envelopes(envelopes: DataFrame, chart: str, keys: list[str] | None = None) -> DataFrame:
+    """:func:`chart_rows` over envelopes already parsed by :func:`parse_envelopes`."""
     keys = keys or ["target_dt"]
-    classified = classify_envelopes(responses.where(F.col("chart") == chart))
-    winners = latest_valid_responses(classified, keys)
+    winners = latest_valid_responses(envelopes.where(F.col("chart") == chart), keys)
     hdr = {
         "boxofficeType": F.expr("nullif(hdr_boxofficeType, '')"),
         "showRange": F.expr("nullif(hdr_showRange, '')"),

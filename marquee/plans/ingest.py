@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.detail import detail_lookup, fit_widths, project_detail
-from marquee.operators.envelope import chart_rows, classify_envelopes
+from marquee.operators.envelope import chart_rows, chart_rows_from_envelopes, parse_envelopes
 from marquee.operators.keys import candidate_codes, new_keys
 from marquee.operators.latest import latest_response
 from marquee.sources.landing import read_daily_csv, write_daily_csv
@@ -37,9 +37,9 @@ class LoadResult:
     staged_rows: int
 
 
-def quarantine_chart_responses(lake: Lake, responses: DataFrame, table: str) -> str:
-    """Publish rejected chart responses with their reason to ``<raw_db>.<table>``."""
-    rejected = classify_envelopes(responses).where("NOT accepted").select(
+def quarantine_chart_responses(lake: Lake, envelopes: DataFrame, table: str) -> str:
+    """Publish rejected chart responses (parsed envelopes) with their reason to ``<raw_db>.<table>``."""
+    rejected = envelopes.where("NOT accepted").select(
         "response_id", "chart", "week_mode", "target_dt", "fetched_at", "status", "reason"
     )
     qualified = lake.raw(table)
@@ -47,6 +47,18 @@ def quarantine_chart_responses(lake: Lake, responses: DataFrame, table: str) ->
     return qualified
 
 
+def store_envelopes(lake: Lake, responses: DataFrame, name: str) -> DataFrame:
+    """Parse every response body once and store the envelopes; return the stored copy.
+
+    The quarantine and the load both read this copy, so bodies are parsed a
+    single time and a retried task never reparses or refetches.
+    """
+    path = lake.path("_envelopes", f"{name}-{uuid.uuid4().hex[:12]}")
+    parsed = parse_envelopes(responses)
+    parsed.write.mode("errorifexists").parquet(path)
+    return lake.spark.read.schema(parsed.schema).parquet(path)
+
+
 def stage_and_publish(lake: Lake, batch: DataFrame, table: str, name: str) -> LoadResult:
     """Write ``batch`` to a staging folder, validate it, replace its load dates in ``table``.
 
@@ -80,9 +92,9 @@ def ingest_daily_chart(lake: Lake, responses: DataFrame, table: str = "daily_box
     Rejected responses are published with their reason.
     """
     qualified = lake.ensure_raw_table("daily_boxoffice", table)
-    daily = responses.where("chart = 'daily'")
-    quarantine_chart_responses(lake, daily, f"{table}_rejects")
-    return stage_and_publish(lake, chart_rows(daily, "daily"), qualified, table)
+    envelopes = store_envelopes(lake, responses.where("chart = 'daily'"), table)
+    quarantine_chart_responses(lake, envelopes, f"{table}_rejects")
+    return stage_and_publish(lake, chart_rows_from_envelopes(envelopes, "daily"), qualified, table)
 
 
 def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, table: str | None = None) -> LoadResult:
@@ -96,8 +108,9 @@ def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, ta
     table = table or ("weekly_boxoffice" if week_mode == 0 else f"weekly_boxoffice_mode{week_mode}")
     qualified = lake.ensure_raw_table("weekly_boxoffice", table)
     weekly = responses.where((F.col("chart") == "weekly") & (F.col("week_mode") == week_mode))
-    quarantine_chart_responses(lake, weekly, f"{table}_rejects")
-    return stage_and_publish(lake, chart_rows(weekly, "weekly"), qualified, table)
+    envelopes = store_envelopes(lake, weekly, table)
+    quarantine_chart_responses(lake, envelopes, f"{table}_rejects")
+    return stage_and_publish(lake, chart_rows_from_envelopes(envelopes, "weekly"), qualified, table)
 
 
 def ingest_daily_via_csv(lake: Lake, responses: DataFrame, landing: str, table: str = "daily_boxoffice") -> LoadResult:
@@ -108,9 +121,9 @@ def ingest_daily_via_csv(lake: Lake, responses: DataFrame, landing: str, table:
     (failing on any bad record), and published like the direct load.
     """
     qualified = lake.ensure_raw_table("daily_boxoffice", table)
-    daily = responses.where("chart = 'daily'")
-    quarantine_chart_responses(lake, daily, f"{table}_rejects")
-    batch = chart_rows(daily, "daily")
+    envelopes = store_envelopes(lake, responses.where("chart = 'daily'"), table)
+    quarantine_chart_responses(lake, envelopes, f"{table}_rejects")
+    batch = chart_rows_from_envelopes(envelopes, "daily")
     write_daily_csv(batch, landing)
     dates = [r["load_dt"] for r in batch.select("load_dt").distinct().collect()]
     if not dates:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from marquee import schemas
 from marquee.operators.detail import detail_lookup, fit_widths, project_detail
-from marquee.operators.envelope import chart_rows, classify_envelopes
+from marquee.operators.envelope import chart_rows_from_envelopes, parse_envelopes
 from marquee.operators.keys import candidate_codes, new_keys
 from marquee.plans.ingest import stage_and_publish
 from marquee.sources import landed_files
@@ -94,7 +94,7 @@ def stream_chart_responses(lake: Lake, source: str, chart: str = "daily", week_m
         rows = batch.where(F.col("chart") == chart)
         if chart == "weekly":
             rows = rows.where(F.col("week_mode") == week_mode)
-        classified = classify_envelopes(rows).cache()
+        classified = parse_envelopes(rows).cache()
         _quarantine(lake, f"{table}_rejects", classified.where("NOT accepted").select(
             "response_id", "target_dt", "fetched_at", "status", "reason"), batch_id)
         candidates = classified.where("accepted").select(
@@ -104,8 +104,8 @@ def stream_chart_responses(lake: Lake, source: str, chart: str = "daily", week_m
         )
         winners = newer_deliveries(lake, log_table, candidates).cache()
         if winners.limit(1).count():
-            chosen = rows.join(winners.select(F.col("source_id").alias("response_id")), "response_id", "left_semi")
-            stage_and_publish(lake, chart_rows(chosen, chart), qualified, f"{table}-batch{batch_id}")
+            chosen = classified.join(winners.select(F.col("source_id").alias("response_id")), "response_id", "left_semi")
+            stage_and_publish(lake, chart_rows_from_envelopes(chosen, chart), qualified, f"{table}-batch{batch_id}")
             record_deliveries(lake, log_table, winners)
         winners.unpersist()
         classified.unpersist()
