@@ -35,3 +35,17 @@ def test_scan_reads_only_needed_columns(spark, small):
     detail_scan = [line for line in plan.splitlines() if "movie_details" in line and "FileScan" in line][0]
     assert "ReadSchema: struct<movieCd:string>" in detail_scan
     assert "IsNotNull(movieCd)" in detail_scan
+
+
+def test_dimension_and_facts_stay_on_the_jvm(spark, small):
+    from marquee.plans import models
+    from marquee.sources.delivered import read_delivered
+
+    dim = models.dim_movie(models.stg_movie_info(read_delivered(spark, small, "movie_details")))
+    daily = models.fact_daily_movie_stats(models.stg_daily_boxoffice(read_delivered(spark, small, "daily_boxoffice")), dim)
+    weekly = models.fact_weekly_movie_stats(models.stg_weekly_boxoffice(read_delivered(spark, small, "weekly_boxoffice")), dim)
+    for df in (dim, daily, weekly):
+        plan = _plan(df)
+        for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert banned not in plan
+    assert "LeftOuter" in _plan(daily)
