@@ -60,7 +60,7 @@ def known_keys(candidates: DataFrame, details: DataFrame | None) -> DataFrame:
     """Candidates (``movie_cd``) that already have a stored detail row; exact comparison."""
     stored = stored_codes(details)
     if stored is None:
-        return candidates.limit(0)
+        return candidates.where(F.lit(False))
     return candidates.join(stored, "movie_cd", "left_semi")
 
 

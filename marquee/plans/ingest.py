@@ -152,7 +152,7 @@ def _stage_validate_promote(lake: Lake, batch: DataFrame, dates: DataFrame, publ
     qualified = lake.raw(f"{name}_summary")
     lake.publish(qualified, summary)
     summary = lake.read(qualified)
-    if summary.where("published").limit(1).count():
+    if not summary.where("published").isEmpty():
         write_daily_csv(read_daily_csv(spark, staging), published)
     remove_own_folder(spark, staging)
     return summary

@@ -103,7 +103,7 @@ def stream_chart_responses(lake: Lake, source: str, chart: str = "daily", week_m
             F.col("fetched_at").alias("delivered_at"),
         )
         winners = newer_deliveries(lake, log_table, candidates).cache()
-        if winners.limit(1).count():
+        if not winners.isEmpty():
             chosen = classified.join(winners.select(F.col("source_id").alias("response_id")), "response_id", "left_semi")
             stage_and_publish(lake, chart_rows_from_envelopes(chosen, chart), qualified, f"{table}-batch{batch_id}")
             record_deliveries(lake, log_table, winners)
@@ -140,7 +140,7 @@ def stream_landed_files(lake: Lake, source: str, max_files_per_trigger: int | No
             F.col("written_at").alias("delivered_at"),
         )
         winners = newer_deliveries(lake, log_table, candidates).cache()
-        if winners.limit(1).count():
+        if not winners.isEmpty():
             rows = landed_files.good_file_rows(records, status).join(
                 winners.select(F.col("source_id").alias("file_id")), "file_id", "left_semi"
             )
