@@ -23,6 +23,7 @@ from marquee.operators.latest import latest_response
 from marquee.sources.landing import read_daily_csv, write_daily_csv
 from marquee.sources.storage import remove_own_folder
 from marquee.sources.documents import load_manifest, write_documents
+from marquee.sources.http import fetch_to_table
 from marquee.sources.tables import Lake, as_date_column
 
 
@@ -97,6 +98,41 @@ def ingest_daily_chart(lake: Lake, responses: DataFrame, table: str = "daily_box
     return stage_and_publish(lake, chart_rows_from_envelopes(envelopes, "daily"), qualified, table)
 
 
+def responses_from_fetch(fetched: DataFrame, chart: str, week_mode: int | None = None) -> DataFrame:
+    """Stored live fetches as chart responses (``response_id`` from the date and fetch time)."""
+    return fetched.select(
+        F.xxhash64("target_dt", "fetched_at", F.lit(chart)).alias("response_id"),
+        F.lit(chart).alias("chart"),
+        F.lit(week_mode).cast("int").alias("week_mode"),
+        "target_dt",
+        "fetched_at",
+        "status",
+        "body",
+    )
+
+
+def fetch_and_ingest_daily(lake: Lake, dates: DataFrame, url_template: str, concurrency: int = 4,
+                           key: str | None = None, table: str = "daily_boxoffice") -> LoadResult:
+    """The live daily chain: request each date's chart on executors, store the responses once, load them.
+
+    ``dates`` has a ``target_dt`` column (yyyyMMdd). Responses are kept in
+    ``<raw_db>.<table>_responses`` (appended), so a re-run or a later stream
+    sees every delivery; the load then follows :func:`ingest_daily_chart`.
+    """
+    log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
+    fetched = fetch_to_table(dates.select("target_dt").distinct(), url_template, log, concurrency, key=key)
+    responses = responses_from_fetch(fetched, "daily")
+    stored = lake.raw(f"{table}_responses")
+    if not lake.exists(stored):
+        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.raw_db}")
+        lake.spark.sql(
+            f"CREATE TABLE {stored} ({schemas.ddl(schemas.CHART_RESPONSES)}) USING parquet "
+            f"LOCATION '{lake.path(lake.raw_db, f'{table}_responses')}'"
+        )
+    lake.append(stored, responses)
+    return ingest_daily_chart(lake, responses, table)
+
+
 def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, table: str | None = None) -> LoadResult:
     """Load stored weekly chart responses of one week mode into its own raw table.
 

@@ -48,3 +48,22 @@ def test_chart_api_source_partitions_dates_and_reports_failures(spark, tmp_path)
     assert df.rdd.getNumPartitions() == 2
     got = {r.target_dt: (r.status, r.error is None) for r in df.collect()}
     assert got == {"20251001": (200, True), "20251002": (None, False), "20251003": (200, True), "20251004": (None, False)}
+
+
+def test_live_daily_chain_loads_fetched_charts(spark, tmp_path, lake):
+    import datetime as dt
+    import json
+
+    from marquee.plans import ingest
+
+    folder = tmp_path / "daily"
+    folder.mkdir()
+    entry = {"rnum": "1", "rank": "1", "movieCd": "A", "movieNm": "가", "salesAmt": "1,000", "openDt": "2025-09-01"}
+    body = {"boxOfficeResult": {"boxofficeType": "일별", "showRange": "20251001~20251001", "dailyBoxOfficeList": [entry]}}
+    (folder / "20251001.json").write_text(json.dumps(body, ensure_ascii=False), encoding="utf-8")
+    dates = spark.createDataFrame([("20251001",), ("20251002",)], "target_dt string")
+    result = ingest.fetch_and_ingest_daily(lake, dates, f"file://{folder}/{{target_dt}}.json")
+    rows = lake.read(result.table).collect()
+    assert [(r.movieCd, r.salesAmt, r.load_dt) for r in rows] == [("A", None, dt.date(2025, 10, 1))]
+    assert lake.read(lake.raw("daily_boxoffice_responses")).count() == 2
+    assert lake.read(lake.raw("daily_boxoffice_rejects")).count() == 1
