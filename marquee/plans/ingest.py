@@ -298,6 +298,29 @@ def ingest_new_details(
     return new_rows
 
 
+def fetch_and_ingest_details(lake: Lake, chart_table: DataFrame, url_template: str, concurrency: int = 4,
+                             key: str | None = None, table: str = "movie_details") -> DataFrame:
+    """The live detail chain: request documents only for charted codes not yet stored, then append them.
+
+    Requests run on executors (``concurrency`` at a time, each with a
+    timeout); the responses are stored once before accepted and rejected
+    keys are split. Returns the appended rows.
+    """
+    qualified = lake.ensure_raw_table("movie_details", table)
+    fresh = new_keys(detail_candidates(chart_table), lake.read(qualified))
+    log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
+    fetched = fetch_to_table(fresh.select("movie_cd"), url_template, log, concurrency, key=key)
+    responses = fetched.select(
+        F.xxhash64("movie_cd", "fetched_at").alias("response_id"),
+        "movie_cd",
+        "fetched_at",
+        "status",
+        "elapsed_ms",
+        "body",
+    )
+    return ingest_new_details(lake, chart_table, responses, table)
+
+
 def land_and_load_details(
     lake: Lake,
     chart_table: DataFrame,

@@ -67,3 +67,24 @@ def test_live_daily_chain_loads_fetched_charts(spark, tmp_path, lake):
     assert [(r.movieCd, r.salesAmt, r.load_dt) for r in rows] == [("A", None, dt.date(2025, 10, 1))]
     assert lake.read(lake.raw("daily_boxoffice_responses")).count() == 2
     assert lake.read(lake.raw("daily_boxoffice_rejects")).count() == 1
+
+
+def test_live_detail_chain_fetches_only_new_codes(spark, tmp_path, lake):
+    import json
+
+    from marquee import schemas
+    from marquee.plans import ingest
+
+    folder = tmp_path / "movie"
+    folder.mkdir()
+    for code in ("A", "B"):
+        doc = {"movieInfoResult": {"movieInfo": {"movieCd": code, "movieNm": f"title {code}", "genres": [{"genreNm": "드라마"}]}}}
+        (folder / f"{code}.json").write_text(json.dumps(doc, ensure_ascii=False), encoding="utf-8")
+    stored = spark.createDataFrame([("A", "old", None, None, None, None, None, None, None, [], [], [], [])], schemas.RAW_DETAIL)
+    ingest.load_raw_details(lake, stored)
+    chart = spark.createDataFrame([("A",), ("B",), ("C",)], "movieCd string")
+    appended = ingest.fetch_and_ingest_details(lake, chart, f"file://{folder}/{{movie_cd}}.json")
+    assert [(r.movieCd, r.movieNm) for r in appended.collect()] == [("B", "title B")]
+    names = {r.movieCd: r.movieNm for r in lake.read(lake.raw("movie_details")).collect()}
+    assert names == {"A": "old", "B": "title B"}
+    assert [r.movie_cd for r in lake.read(lake.raw("movie_details_rejects")).collect()] == ["C"]
