@@ -27,18 +27,21 @@ _ENTRY_STRUCT = "struct<" + ", ".join(f"`{n}`: string" for n in ENTRY_NAMES) + "
 
 
 def _list_path_sql() -> str:
-    return (
-        "CASE chart WHEN 'daily' THEN try_variant_get(__doc, '$.boxOfficeResult.dailyBoxOfficeList', 'array<variant>') "
-        "WHEN 'weekly' THEN try_variant_get(__doc, '$.boxOfficeResult.weeklyBoxOfficeList', 'array<variant>') END"
+    # The entry list sits under a chart-specific key; any other chart has none.
+    arms = " ".join(
+        f"WHEN '{chart}' THEN try_variant_get(__doc, '$.boxOfficeResult.{field}', 'array<variant>')"
+        for chart, field in LIST_FIELD.items()
     )
+    return f"CASE chart {arms} END"
 
 
 def classify_envelopes(responses: DataFrame) -> DataFrame:
     """Add envelope columns to chart responses (``chart``, ``status``, ``body``).
 
     Added: ``__doc`` (parsed body), ``__list`` (the chart's entry list, also
-    counted for error responses that carry one), header fields ``hdr_boxofficeType``, ``hdr_showRange``,
-    ``hdr_yearWeekTime``, and ``accepted``, ``entry_count``, ``reason``.
+    counted for error responses that carry one), header fields
+    ``hdr_boxofficeType``, ``hdr_showRange``, ``hdr_yearWeekTime``, and
+    ``accepted``, ``entry_count``, ``reason``.
     A response is accepted when status is 200, the body is JSON, the chart's
     list exists with at least one element and, for weekly charts, the header
     carries showRange and yearWeekTime.
