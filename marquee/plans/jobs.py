@@ -493,7 +493,7 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the raw daily rows as CSV per load date and read every folder back."""
     lake = Lake.scratch(spark, "csv_sink")
     folder = lake.path("landing", "daily")
-    write_daily_csv(as_date_column(_read(spark, base_dir, "daily_boxoffice")), folder)
+    write_daily_csv(as_date_column(_read(spark, base_dir, "daily_boxoffice")), folder, split_large_dates=True)
     return read_daily_csv(spark, folder)
 
 

@@ -32,19 +32,22 @@ _CSV = {
 }
 
 
-def write_daily_csv(rows: DataFrame, folder: str, max_records_per_file: int = 0) -> None:
-    """Land raw daily rows as one CSV file per load date under ``folder/landing_dt=<date>``.
+def write_daily_csv(rows: DataFrame, folder: str, max_records_per_file: int = 0, split_large_dates: bool = False) -> None:
+    """Land raw daily rows as CSV under ``folder/landing_dt=<date>``, one file per load date.
 
     Every file starts with a byte-order mark and a header line and keeps all
     21 columns, ``load_dt`` included. Dates in ``rows`` replace their earlier
     files; other dates keep theirs. Rows with a NULL load date share one folder.
+    With ``split_large_dates`` a date holding many rows may be written by
+    several tasks (several files in its folder) instead of one.
     """
     cols = schemas.column_names(schemas.RAW_DAILY)
     out = rows.select(*cols).withColumn(LANDING_DATE, F.col("load_dt"))
-    out = out.withColumnRenamed(cols[0], BOM + cols[0])
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [LANDING_DATE, "showRange", "movieCd"] if split_large_dates else [LANDING_DATE]
+    out = out.repartitionByRange(n, *keys).withColumnRenamed(cols[0], BOM + cols[0])
     writer = (
-        out.repartitionByRange(n, LANDING_DATE)
+        out
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV)
