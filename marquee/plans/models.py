@@ -10,6 +10,7 @@ persistent view over a raw table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions import (
     compact_date_sql,
@@ -153,6 +154,18 @@ def stg_daily_boxoffice(raw_daily: DataFrame) -> DataFrame:
     return raw_daily.sparkSession.sql(STG_DAILY_BOXOFFICE, source=raw_daily)
 
 
+def stg_daily_boxoffice_between(raw_daily: DataFrame, start, end) -> DataFrame:
+    """Staged daily rows whose chart day lies in [start, end], filtering before deduplication.
+
+    The day comes from showRange, a key of the latest-row window, so keeping or
+    dropping raw rows by it keeps or drops whole key groups and never changes
+    which delivery wins; the scan and the shuffle then touch only those days.
+    """
+    lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
+    raw = raw_daily.where(F.substring("showRange", 1, 8).between(lo, hi))
+    return stg_daily_boxoffice(raw).where(F.col("dt").between(F.lit(start), F.lit(end)))
+
+
 def stg_weekly_boxoffice(raw_weekly: DataFrame) -> DataFrame:
     """Latest delivery of each (yearWeekTime, movieCd), renamed and typed with week bounds."""
     return raw_weekly.sparkSession.sql(STG_WEEKLY_BOXOFFICE, source=raw_weekly)

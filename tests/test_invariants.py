@@ -41,3 +41,13 @@ def test_loading_twice_equals_loading_once(spark, small, lake):
     ingest.ingest_daily_chart(lake, responses)
     assert _rows(lake.read(first.table)) == once
     assert schemas.column_names(schemas.RAW_DAILY) == lake.read(first.table).columns
+
+
+def test_day_range_filter_before_deduplication_changes_nothing(spark, odd):
+    import datetime as dt
+
+    raw = read_delivered(spark, odd, "daily_boxoffice")
+    start, end = dt.date(2020, 1, 1), dt.date(2020, 6, 30)
+    early = models.stg_daily_boxoffice_between(raw, start, end)
+    late = models.stg_daily_boxoffice(raw).where(F.col("dt").between(F.lit(start), F.lit(end)))
+    assert _rows(early) == _rows(late) and sum(_rows(early).values()) > 0
