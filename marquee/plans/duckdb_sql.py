@@ -254,3 +254,31 @@ SELECT w.year_week_time, w.movie_cd, w.weekly_sales_amt, coalesce(d.daily_rows,
        coalesce(w.weekly_sales_amt = d.daily_sales_amt, false) AS matches
 FROM w LEFT JOIN d ON w.year_week_time = d.year_week_time AND w.movie_cd = d.movie_cd
 """
+
+_TEXT = {"boxofficeType", "showRange", "rankOldAndNew", "movieCd", "movieNm", "openDt"}
+
+DAILY_ROWS_AS_LANDED = f"""
+SELECT {", ".join((f'nullif("{c}", \'\')' if c in _TEXT else f'"{c}"') + f' AS "{c}"' for c in _DAILY_COLS[:-1])},
+       {_load_date('load_dt')} AS load_dt
+FROM daily_boxoffice
+"""
+
+DETAIL_ROWS = "SELECT * FROM movie_details"
+
+RAW_TABLE_COUNTS = """
+SELECT 'daily_boxoffice' AS table_name, count(*) AS row_count, 21 AS column_count FROM daily_boxoffice
+UNION ALL SELECT 'weekly_boxoffice', count(*), 24 FROM weekly_boxoffice
+UNION ALL SELECT 'movie_details', count(*), 13 FROM movie_details
+"""
+
+STAGING_VIEW_COUNTS = f"""
+SELECT 'stg_daily_boxoffice' AS view_name, count(*) AS row_count FROM ({STAGED_DAILY_CHART})
+UNION ALL SELECT 'stg_weekly_boxoffice', count(*) FROM ({STAGED_WEEKLY_CHART})
+UNION ALL SELECT 'stg_movie_info', count(*) FROM ({STAGED_MOVIE_INFO})
+"""
+
+MART_TABLE_COUNTS = f"""
+SELECT 'dim_movie' AS table_name, count(*) AS row_count FROM ({MOVIE_DIMENSION})
+UNION ALL SELECT 'fact_daily_movie_stats', count(*) FROM ({DAILY_MOVIE_FACT})
+UNION ALL SELECT 'fact_weekly_movie_stats', count(*) FROM ({WEEKLY_MOVIE_FACT})
+"""

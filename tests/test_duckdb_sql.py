@@ -40,6 +40,11 @@ WRITING = {
     "incremental_fact_daily": D.DAILY_FACT_AFTER_INCREMENT,
     "incremental_fact_weekly": D.WEEKLY_FACT_AFTER_INCREMENT,
     "clear_load_dates": D.DAILY_ROWS_AFTER_CLEARING,
+    "csv_sink": D.DAILY_ROWS_AS_LANDED,
+    "json_sink": D.DETAIL_ROWS,
+    "raw_table_scan": D.RAW_TABLE_COUNTS,
+    "build_staging_layer": D.STAGING_VIEW_COUNTS,
+    "build_mart_layer": D.MART_TABLE_COUNTS,
 }
 
 
