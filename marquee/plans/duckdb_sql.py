@@ -282,3 +282,21 @@ SELECT 'dim_movie' AS table_name, count(*) AS row_count FROM ({MOVIE_DIMENSION})
 UNION ALL SELECT 'fact_daily_movie_stats', count(*) FROM ({DAILY_MOVIE_FACT})
 UNION ALL SELECT 'fact_weekly_movie_stats', count(*) FROM ({WEEKLY_MOVIE_FACT})
 """
+
+# DuckDB refuses response bodies cut in the middle of a UTF-8 character, so
+# this statement only serves tables without such bodies.
+_DAILY_LIST = "json_extract(body, '$.boxOfficeResult.dailyBoxOfficeList')"
+
+DAYS_WITHOUT_USABLE_CHART = f"""
+WITH per_day AS (
+  SELECT target_dt, count(*) AS attempts,
+         arg_max_null(status, (fetched_at, response_id)) AS last_status,
+         bool_or(status = 200 AND json_valid(body) AND json_type({_DAILY_LIST}) = 'ARRAY'
+                 AND json_array_length({_DAILY_LIST}) > 0) AS usable
+  FROM chart_responses WHERE chart = 'daily' GROUP BY target_dt),
+calendar AS (
+  SELECT CAST(range AS DATE) AS missing_dt FROM range(DATE '2016-01-01', DATE '2026-01-01', INTERVAL 1 DAY))
+SELECT c.missing_dt, coalesce(p.attempts, 0) AS attempts, p.last_status
+FROM calendar c LEFT JOIN per_day p ON strftime(c.missing_dt, '%Y%m%d') = p.target_dt
+WHERE p.usable IS NULL OR NOT p.usable
+"""

@@ -32,6 +32,7 @@ FAST = {
     "movie_run_summary": D.MOVIE_RUNS,
     "genre_daily_sales": D.GENRE_DAY_TOTALS,
     "weekly_daily_agreement": D.WEEKLY_DAILY_SALES_AGREEMENT,
+    "missing_chart_dates": D.DAYS_WITHOUT_USABLE_CHART,
 }
 WRITING = {
     "dim_movie": D.MOVIE_DIMENSION,
