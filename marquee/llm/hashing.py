@@ -41,7 +41,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 class SpanHasher:
     """Hashes of byte spans of one text."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes | np.ndarray):
         codes = np.frombuffer(data, np.uint8)
         self.size = len(codes)
         self._sums = np.zeros(self.size + 1, np.uint64)
@@ -52,11 +52,14 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * _powers_of(_INVERSE, self.size + 1)[starts])
 
     def windows(self, width: int) -> np.ndarray:
-        """Hashes of all windows of `width` bytes, by start; none if the text is shorter."""
-        if self.size < width:
-            return np.zeros(0, np.uint64)
-        n = self.size - width + 1
-        return mix((self._sums[width:] - self._sums[:n]) * _powers_of(_INVERSE, n))
+        """Hashes of all windows of `width` bytes, by start; none if the text is shorter.
+
+        Only their high bits are well spread; they differ from the hashes of spans().
+        """
+        n = max(0, self.size - width + 1)
+        hashes = self._sums[self.size + 1 - n :] - self._sums[:n]
+        hashes *= _powers_of(_INVERSE, n)
+        return hashes
 
 
 def word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,8 @@ keeps groups of several suffixes:
    first reduced to their distinct surroundings; then every suffix becomes a row
    of its own, and the smallest start of each passage is an aggregate.
 
+Whole copies of a text are found first, by its hash, and take no part in the sort.
+
 A byte is removed if it lies in a passage that also starts earlier: in a
 document with a smaller id, or earlier in the same one. This is judged on the
 texts as they came, not on what is left.
@@ -38,7 +40,7 @@ from marquee.llm.hashing import SpanHasher
 from marquee.llm.spans import merged
 
 #: Shortest passage, and bytes of its anchor.
-PASSAGE_BYTES, ANCHOR_BYTES = 100, 32
+PASSAGE_BYTES, ANCHOR_BYTES = 100, 24
 #: Occurrences of an anchor that one task may order; more are ordered by rows.
 TASK_OCCURRENCES = 20_000
 #: Bytes that a task orders at a time.
@@ -83,69 +85,81 @@ def _anchor_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(owner, n_places, len(distinct)).astype(np.int64)
 
 
-def _runs_of(text: bytes | None, wanted: list[int]) -> tuple[np.ndarray, ...]:
-    """Anchor, start and bytes of each run whose anchor is wanted."""
-    anchors, starts, counts, _ = anchored_runs(text or b"")
+def _runs_of(text: bytes | None, text_hash: int, wanted: list[int]) -> tuple[np.ndarray, ...]:
+    """Anchor, text_hash, start, whether it is periodic, and bytes of each run whose anchor is wanted."""
+    anchors, starts, counts, n_places = anchored_runs(text or b"")
     chosen = np.isin(anchors, np.array(wanted, np.int64))
     anchors, starts, ends = anchors[chosen], starts[chosen], (starts + counts)[chosen] + PASSAGE_BYTES - 1
+    periodic = n_places[chosen] > 1
     passages = np.empty(len(starts), object)
     passages[:] = [text[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return anchors, starts, passages
+    return anchors, np.full(len(starts), text_hash, np.int64), starts, periodic, passages
+
+
+def _runs_within(runs: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the runs, and the offset of each run and of their end."""
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[runs.offset : runs.offset + len(runs) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def repeated_passages(runs: list[bytes], documents: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Passages in the runs that also start earlier: run, and range of starts within it.
+def repeated_in(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Ranges of bytes to remove among whole groups of runs with equal anchors.
 
-    Runs are given with their document's id and their start in it.
+    Rows (anchor, id, text_hash, start, periodic, run) are sorted by anchor, id and start.
     """
-    counts = np.array([len(r) - PASSAGE_BYTES + 1 for r in runs])
-    offsets = np.concatenate(([0], np.cumsum([len(r) for r in runs])[:-1]))
-    run = np.repeat(np.arange(len(runs)), counts)
-    inside = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    passages = SpanHasher(b"".join(runs)).windows(PASSAGE_BYTES)[offsets[run] + inside]
-    order = np.lexsort((starts[run] + inside, documents[run], passages))
-    run, inside, passages = run[order], inside[order], passages[order]
-    document, start = documents[run], starts[run] + inside
-    opens = np.concatenate(([True], passages[1:] != passages[:-1]))
-    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    later = (document != document[first]) | (start != start[first])
-    run, inside = run[later], inside[later]
-    order = np.lexsort((inside, run))
-    run, inside = run[order], inside[order]
-    breaks = np.flatnonzero((run[1:] != run[:-1]) | (inside[1:] != inside[:-1] + 1)) + 1
-    bounds = np.concatenate(([0], breaks, [len(run)])) if len(run) else np.zeros(1, int)
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        yield int(run[a]), int(inside[a]), int(inside[b - 1]) + 1
+    anchor, ids, hashes, starts, periodic = (rows.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+    data, offsets = _runs_within(rows.column(5))
+    hasher = SpanHasher(data)
+    opens = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+    members = np.diff(np.append(opens, len(anchor)))
+    group = np.repeat(opens, members)
+    whole = hasher.spans(offsets[:-1], offsets[1:])
+    counts = np.diff(offsets) - PASSAGE_BYTES + 1
+
+    # Where all runs of a group are equal and hold each passage once, all but the first go as a whole.
+    later = (ids != ids[group]) | (starts != starts[group])
+    simple = np.repeat(np.logical_and.reduceat((whole == whole[group]) & ~periodic, opens), members)
+    gone = np.flatnonzero(simple & later)
+    found = [(gone, np.zeros(len(gone), np.int64), counts[gone])]
+
+    # In all other groups, each passage is ordered.
+    mixed = np.flatnonzero(~simple)
+    run = np.repeat(mixed, counts[mixed])
+    inside = np.arange(len(run)) - np.repeat(np.cumsum(counts[mixed]) - counts[mixed], counts[mixed])
+    passages = hasher.windows(PASSAGE_BYTES)[offsets[run] + inside]
+    start, document = starts[run] + inside, ids[run]
+    order = np.lexsort((start, document, passages))
+    opens = np.concatenate((np.ones(min(1, len(order)), bool), np.diff(passages[order]) != 0))
+    first = order[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    repeated = np.zeros(len(run), bool)
+    repeated[order] = (document[order] != document[first]) | (start[order] != start[first])
+    run, inside = run[repeated], inside[repeated]
+    follows = np.zeros(len(run) + 1, bool)
+    follows[1:-1] = (run[1:] == run[:-1]) & (inside[1:] == inside[:-1] + 1)
+    begin, end = np.flatnonzero(~follows[:-1]), np.flatnonzero(~follows[1:])
+    found.append((run[begin], inside[begin], inside[end] + 1))
+
+    run, begin, end = (np.concatenate(c) for c in zip(*found, strict=True))
+    columns = ids[run], hashes[run], starts[run] + begin, starts[run] + end + PASSAGE_BYTES - 1
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "text_hash", "start", "end"])
 
 
 _REMOVED = "id bigint, text_hash bigint, start bigint, end bigint"
 
 
 def _order_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of bytes to remove, from runs (anchor, id, text_hash, start, run) that arrive sorted by anchor."""
-
-    def removed(rows: list[tuple]) -> pa.RecordBatch:
-        _, ids, hashes, starts, runs = zip(*rows, strict=True)
-        found = [
-            (ids[r], hashes[r], starts[r] + a, starts[r] + b + PASSAGE_BYTES - 1)
-            for r, a, b in repeated_passages(runs, np.array(ids), np.array(starts))
-        ]
-        columns = list(zip(*found, strict=True)) or [[]] * 4
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], names=["id", "text_hash", "start", "end"]
-        )
-
-    rows: list[tuple] = []
-    held = 0
+    """repeated_in() over some groups at a time; the rows arrive sorted."""
+    held: pa.RecordBatch | None = None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if held >= SLICE_BYTES and row[0] != rows[-1][0]:
-                yield removed(rows)
-                rows, held = [], 0
-            rows.append(row)
-            held += len(row[4])
-    if rows:
-        yield removed(rows)
+        held = pa.concat_batches([held, batch]) if held else batch
+        anchor = held.column(0).to_numpy()
+        changes = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+        if held.nbytes >= SLICE_BYTES and len(changes):
+            yield repeated_in(held.slice(0, changes[-1]))
+            held = held.slice(changes[-1])
+    if held:
+        yield repeated_in(held)
 
 
 def _passage_hashes(run: bytes) -> np.ndarray:
@@ -172,41 +186,41 @@ def _order_by_rows(runs: DataFrame) -> DataFrame:
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """Ranges of bytes that repeat earlier passages: id, removed (structs of text_hash, start and end)."""
-    digits = documents.select(
-        "id", F.explode(rows_function(_anchor_counts, pa.struct([("anchor", pa.int64()), ("n", pa.int64())]))("text")).alias("d")
-    ).select("id", "d.anchor", "d.n")
-    repeated = digits.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    """Ranges of bytes that repeat earlier passages: id, removed (structs of text_hash, start and end).
+
+    `documents` are the texts without later copies, see _prepared().
+    """
+    anchor = pa.struct([("anchor", pa.int64()), ("n", pa.int64())])
+    digits = documents.select("id", F.explode(rows_function(_anchor_counts, anchor)("text")).alias("d"))
+    repeated = digits.groupBy("d.anchor").agg(F.sum("d.n").alias("n")).where("n > 1")
     wanted = (
-        digits.select("id", "anchor")
+        digits.select("id", "d.anchor")
         .join(repeated, "anchor")
         .groupBy("id")
         .agg(
-            F.collect_set("anchor").alias("anchors"),
-            F.collect_set(F.when(F.col("n") > TASK_OCCURRENCES, F.col("anchor"))).alias("frequent"),
+            F.collect_set(F.when(F.col("n") <= TASK_OCCURRENCES, F.col("anchor"))).alias("few"),
+            F.collect_set(F.when(F.col("n") > TASK_OCCURRENCES, F.col("anchor"))).alias("many"),
         )
     )
-    run = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("run", pa.binary())])
-    runs = (
-        documents.join(wanted, "id")
-        .select("id", "text_hash", "frequent", F.explode(rows_function(_runs_of, run)("text", "anchors")).alias("r"))
-        .select("r.anchor", "id", "text_hash", "r.start", "r.run", F.array_contains("frequent", F.col("r.anchor")).alias("many"))
-    )
-    in_tasks = (
-        runs.where("not many")
-        .drop("many")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_order_in_task, _REMOVED)
-    )
-    ranges = in_tasks.unionAll(_order_by_rows(runs.where("many").drop("many", "anchor")))
+    numbers = [(n, pa.int64()) for n in ("anchor", "text_hash", "start")]
+    run = pa.struct([*numbers, ("periodic", pa.bool_()), ("run", pa.binary())])
+
+    def runs(anchors: str) -> DataFrame:
+        found = F.explode(rows_function(_runs_of, run)("text", "text_hash", anchors)).alias("r")
+        chosen = documents.join(wanted, "id").where(F.size(anchors) > 0).select("id", found)
+        return chosen.select("r.anchor", "id", "r.text_hash", "r.start", "r.periodic", "r.run")
+
+    by_anchor = runs("few").repartition("anchor").sortWithinPartitions("anchor", "id", "start")
+    ranges = by_anchor.mapInArrow(_order_in_task, _REMOVED).unionAll(_order_by_rows(runs("many").drop("anchor", "periodic")))
     return ranges.groupBy("id").agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("removed"))
 
 
-def _kept(text: bytes | None, text_hash: int, removed: list[dict] | None) -> tuple[bytes, int, int]:
+def _kept(text: bytes | None, text_hash: int, is_copy: bool, removed: list[dict] | None) -> tuple[bytes, int, int]:
     """What stays of a text, and the number of bytes and of ranges that go."""
     text = text or b""
     spans = merged([(r["start"], r["end"]) for r in removed or () if r["text_hash"] == text_hash])
+    if is_copy:
+        spans = [(0, len(text))] if len(text) >= PASSAGE_BYTES else []
     kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])
@@ -219,14 +233,29 @@ _REPORT = pa.struct(
 )
 
 
-def _report(text: bytes | None, text_hash: int, removed: list[dict] | None) -> tuple:
-    kept, n_removed, n_spans = _kept(text, text_hash, removed)
+def _report(text: bytes | None, *marks) -> tuple:
+    kept, n_removed, n_spans = _kept(text, *marks)
     return len(text or b""), n_removed, n_spans, hashlib.sha256(kept).hexdigest()
 
 
 def _prepared(documents: DataFrame) -> DataFrame:
+    """Columns id (never null), text_hash, text (bytes) and is_copy (a smaller id has the same text).
+
+    All later joins are on id as well, so the texts are shuffled once.
+    """
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id")
-    return documents.select(key, F.xxhash64(F.col("text").cast("string")).alias("text_hash"), utf8().alias("text"))
+    texts = documents.select(key, F.xxhash64(F.col("text").cast("string")).alias("text_hash"), utf8().alias("text"))
+    hashes = texts.select("id", "text_hash")
+    firsts = hashes.groupBy("text_hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = hashes.join(firsts, "text_hash").where("id > first").groupBy("id").agg(F.collect_set("text_hash").alias("copied"))
+    is_copy = F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False))
+    return texts.join(copies, "id", "left").select("id", "text_hash", "text", is_copy.alias("is_copy"))
+
+
+def _marked(documents: DataFrame) -> DataFrame:
+    prepared = _prepared(documents)
+    joined = prepared.join(repeated_ranges(prepared.where("not is_copy")), "id", "left")
+    return joined.withColumn("doc_id", F.nullif("id", F.lit(NO_ID)))
 
 
 def passage_report(documents: DataFrame) -> DataFrame:
@@ -235,15 +264,11 @@ def passage_report(documents: DataFrame) -> DataFrame:
     Columns: doc_id, n_bytes, n_removed, n_spans (maximal removed ranges),
     kept_sha256 (of the bytes that stay).
     """
-    prepared = _prepared(documents)
-    joined = prepared.join(repeated_ranges(prepared), "id", "left")
-    report = row_function(_report, _REPORT)("text", "text_hash", "removed")
-    return joined.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), report.alias("r")).select("doc_id", "r.*")
+    report = row_function(_report, _REPORT)("text", "text_hash", "is_copy", "removed")
+    return _marked(documents).select("doc_id", report.alias("r")).select("doc_id", "r.*")
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """For each document doc_id and text without repeated passages, as bytes: a cut may split a character."""
-    prepared = _prepared(documents)
-    joined = prepared.join(repeated_ranges(prepared), "id", "left")
-    kept = row_function(lambda *row: _kept(*row)[0], pa.binary())("text", "text_hash", "removed")
-    return joined.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), kept.alias("text"))
+    kept = row_function(lambda *row: _kept(*row)[0], pa.binary())("text", "text_hash", "is_copy", "removed")
+    return _marked(documents).select("doc_id", kept.alias("text"))
