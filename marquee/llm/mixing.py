@@ -30,7 +30,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 #: Words of the mix per word of the input, and the most that one source may be repeated.
 EPOCHS, MOST_REPEATS = 1.5, 2.0
 #: Ranges into which each source is split to number its words, and slots that one row is expanded to.
-RANGES, SLOT_GROUP = 1024, 65536
+RANGES, SLOT_GROUP = 1024, 4096
 #: Rounds of the pseudorandom permutation.
 ROUNDS = 20
 
@@ -108,7 +108,11 @@ def _numbered(documents: DataFrame) -> DataFrame:
 
 
 def drawn_slots(targets: DataFrame) -> DataFrame:
-    """The mix as slots: shard, position, source_key and block."""
+    """The mix as slots: shard, position, source_key and block.
+
+    The slots come from a few rows, so Spark takes them for a small table; joins
+    with them must name a strategy that doesn't broadcast them.
+    """
     so_far = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, -1)
     counts = (
         targets.where("source_size > 0")
@@ -120,7 +124,9 @@ def drawn_slots(targets: DataFrame) -> DataFrame:
         .where("slots > 0")
     )
     firsts = F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.lit(SLOT_GROUP).cast("bigint"))
-    groups = counts.withColumn("first", F.explode(firsts)).repartition("source_key", "first")
+    groups = counts.withColumn("first", F.explode(firsts))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups.repartition(tasks, "source_key", "first")
     last = F.least(F.col("first") + SLOT_GROUP, F.col("slots")) - 1
     turn = F.floor(F.col("slot") / F.col("blocks"))
     return (
@@ -171,7 +177,7 @@ def mix_report(documents: DataFrame) -> DataFrame:
     uses = drawn_slots(targets).groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("uses"))
     pieces = _numbered(sizes).withColumn("piece", F.explode_outer(_pieces())).withColumn("block", F.col("piece.block"))
     taken = (
-        pieces.join(uses, ["source_key", "block"], "left")
+        pieces.join(uses.hint("merge"), ["source_key", "block"], "left")
         .groupBy("source_key", "range", "number", "doc_id", "size")
         .agg(F.coalesce(F.sum(F.col("piece.words") * F.col("uses")), F.lit(0)).alias("taken"))
     )
@@ -211,6 +217,7 @@ def mixed_blocks(documents: DataFrame) -> DataFrame:
     )
     return (
         drawn_slots(targets)
+        .hint("merge")
         .join(blocks, ["source_key", "block"])
         .select(
             "shard",
