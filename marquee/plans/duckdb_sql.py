@@ -212,7 +212,7 @@ WHERE {_load_date('load_dt')} IS NULL OR {_load_date('load_dt')} NOT BETWEEN DAT
 
 DAILY_FACT_AFTER_INCREMENT = f"SELECT * FROM ({DAILY_MOVIE_FACT}) WHERE dt IS NOT NULL"
 
-WEEKLY_FACT_AFTER_INCREMENT = f"SELECT * FROM ({WEEKLY_MOVIE_FACT}) WHERE year_week_time IS NOT NULL"
+WEEKLY_FACT_AFTER_INCREMENT = f"SELECT * FROM ({STAGED_WEEKLY_CHART}) WHERE year_week_time IS NOT NULL"
 
 REQUESTED_DATES = """
 SELECT run_id, job,
@@ -233,7 +233,7 @@ MOVIE_RUNS = f"""
 SELECT movie_cd, count(DISTINCT dt) AS days_on_chart, min(dt) AS first_dt, max(dt) AS last_dt, min(rank) AS best_rank,
        max(sales_amt) AS peak_sales_amt, CAST(sum(sales_amt) AS BIGINT) AS total_sales_amt,
        arg_max_null(sales_acc, (dt, sales_acc IS NOT NULL, sales_acc)) AS last_sales_acc
-FROM ({DAILY_MOVIE_FACT})
+FROM ({STAGED_DAILY_CHART})
 WHERE movie_cd IS NOT NULL AND movie_cd <> '' AND dt IS NOT NULL
 GROUP BY movie_cd
 """
@@ -241,15 +241,17 @@ GROUP BY movie_cd
 GENRE_DAY_TOTALS = f"""
 SELECT dt, genre_nm, count(DISTINCT movie_cd) AS movies, CAST(sum(sales_amt) AS BIGINT) AS sales_amt,
        CAST(sum(audi_cnt) AS BIGINT) AS audi_cnt
-FROM ({DAILY_MOVIE_FACT}) WHERE dt IS NOT NULL GROUP BY dt, genre_nm
+FROM ({STAGED_DAILY_CHART})
+LEFT JOIN (SELECT movie_cd, min(genre_nm) AS genre_nm FROM ({MOVIE_DIMENSION}) GROUP BY movie_cd) USING (movie_cd)
+WHERE dt IS NOT NULL GROUP BY dt, genre_nm
 """
 
 WEEKLY_DAILY_SALES_AGREEMENT = f"""
 WITH d AS (SELECT strftime(dt, '%G%V') AS year_week_time, movie_cd, count(*) AS daily_rows,
                   CAST(sum(sales_amt) AS BIGINT) AS daily_sales_amt
-           FROM ({DAILY_MOVIE_FACT}) WHERE dt IS NOT NULL AND movie_cd IS NOT NULL GROUP BY 1, 2),
+           FROM ({STAGED_DAILY_CHART}) WHERE dt IS NOT NULL AND movie_cd IS NOT NULL GROUP BY 1, 2),
      w AS (SELECT year_week_time, movie_cd, CAST(sum(sales_amt) AS BIGINT) AS weekly_sales_amt
-           FROM ({WEEKLY_MOVIE_FACT}) WHERE year_week_time IS NOT NULL AND movie_cd IS NOT NULL GROUP BY 1, 2)
+           FROM ({STAGED_WEEKLY_CHART}) WHERE year_week_time IS NOT NULL AND movie_cd IS NOT NULL GROUP BY 1, 2)
 SELECT w.year_week_time, w.movie_cd, w.weekly_sales_amt, coalesce(d.daily_rows, 0) AS daily_rows, d.daily_sales_amt,
        coalesce(w.weekly_sales_amt = d.daily_sales_amt, false) AS matches
 FROM w LEFT JOIN d ON w.year_week_time = d.year_week_time AND w.movie_cd = d.movie_cd

@@ -44,10 +44,17 @@ def quarantine_chart_responses(lake: Lake, envelopes: DataFrame, table: str) ->
         "response_id", "chart", "week_mode", "target_dt", "fetched_at", "status", "reason"
     )
     qualified = lake.raw(table)
-    lake.publish(qualified, rejected)
+    publish_with_earlier(lake, qualified, rejected)
     return qualified
 
 
+def publish_with_earlier(lake: Lake, qualified: str, rejected: DataFrame) -> None:
+    """Publish rejects together with those of earlier runs; the same reject is listed once."""
+    if lake.exists(qualified):
+        rejected = lake.read(qualified).unionByName(rejected)
+    lake.publish(qualified, rejected.distinct())
+
+
 def store_envelopes(lake: Lake, responses: DataFrame, name: str) -> DataFrame:
     """Parse every response body once and store the envelopes; return the stored copy.
 
@@ -236,10 +243,11 @@ def fetch_new_details(candidates: DataFrame, details: DataFrame | None, response
     """Per new candidate code: its accepted document or a rejection (``movie_cd, accepted, body, error``).
 
     New means absent from the stored detail rows. A key with no stored
-    response at all is rejected as never fetched.
+    response at all is rejected as never fetched. Only the responses of new
+    codes are parsed.
     """
     new = new_keys(candidates, details)
-    lookup = detail_lookup(responses)
+    lookup = detail_lookup(responses.join(new.select("movie_cd"), "movie_cd", "left_semi"))
     joined = new.join(lookup, "movie_cd", "left")
     return joined.select(
         "movie_cd",
@@ -288,7 +296,7 @@ def ingest_new_details(
     log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
     fetched.write.mode("errorifexists").parquet(log)
     results = spark.read.parquet(log)
-    lake.publish(lake.raw(f"{table}_rejects"), results.where("NOT accepted").select("movie_cd", "error"))
+    publish_with_earlier(lake, lake.raw(f"{table}_rejects"), results.where("NOT accepted").select("movie_cd", "error"))
     record_audit(lake, f"{table}_audit", candidates, results)
     rows = fit_widths(project_detail(results.where("accepted")))
     appended = lake.path("_appended", f"{table}-{uuid.uuid4().hex[:12]}")
@@ -339,7 +347,7 @@ def land_and_load_details(
     log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
     fetched.write.mode("errorifexists").parquet(log)
     results = spark.read.parquet(log)
-    lake.publish(lake.raw(f"{table}_rejects"), results.where("NOT accepted").select("movie_cd", "error"))
+    publish_with_earlier(lake, lake.raw(f"{table}_rejects"), results.where("NOT accepted").select("movie_cd", "error"))
     run = uuid.uuid4().hex[:12]
     manifest = lake.path("_manifests", f"{table}-{run}")
     write_documents(project_detail(results.where("accepted")), lake.path("documents", f"run-{run}"), manifest)
@@ -353,32 +361,24 @@ def land_and_load_details(
     return new_rows
 
 
-def _load(lake: Lake, qualified: str, rows: DataFrame, source: str | None) -> str:
-    if source is None:
-        lake.overwrite(qualified, rows)
-    else:
-        lake.load_whole(qualified, rows, source)
-    return qualified
-
-
-def load_raw_daily(lake: Lake, delivered: DataFrame, table: str = "daily_boxoffice", source: str | None = None) -> str:
+def load_raw_daily(lake: Lake, delivered: DataFrame, table: str = "daily_boxoffice") -> str:
     """Replace the raw daily table with delivered rows (text load dates read as dates).
-
-    With ``source`` (an identity of the delivered files), a table already
-    loaded from exactly that source is left as it is.
     """
     qualified = lake.ensure_raw_table("daily_boxoffice", table)
-    return _load(lake, qualified, as_date_column(delivered), source)
+    lake.overwrite(qualified, as_date_column(delivered))
+    return qualified
 
 
-def load_raw_weekly(lake: Lake, delivered: DataFrame, table: str = "weekly_boxoffice", source: str | None = None) -> str:
+def load_raw_weekly(lake: Lake, delivered: DataFrame, table: str = "weekly_boxoffice") -> str:
     qualified = lake.ensure_raw_table("weekly_boxoffice", table)
-    return _load(lake, qualified, as_date_column(delivered), source)
+    lake.overwrite(qualified, as_date_column(delivered))
+    return qualified
 
 
-def load_raw_details(lake: Lake, delivered: DataFrame, table: str = "movie_details", source: str | None = None) -> str:
+def load_raw_details(lake: Lake, delivered: DataFrame, table: str = "movie_details") -> str:
     qualified = lake.ensure_raw_table("movie_details", table)
-    return _load(lake, qualified, delivered, source)
+    lake.overwrite(qualified, delivered)
+    return qualified
 
 
 def reload_date_range(lake: Lake, table: str, responses: DataFrame, start: _dt.date, end: _dt.date) -> LoadResult:

@@ -37,7 +37,7 @@ from marquee.plans.incremental import append_after_watermark
 from marquee.session import new_run_dir
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
-from marquee.sources.storage import fingerprint
+from marquee.sources.storage import is_folder
 from marquee.sources.landing import read_daily_csv, read_json_runs, write_daily_csv, write_json_run
 from marquee.sources.tables import Lake, as_date_column
 from marquee.streaming.ingest import stream_chart_responses, stream_landed_files
@@ -119,15 +119,11 @@ def fact_weekly_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- publishing layers -------------------------------------------------------
 def _load_shared_raw(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
     names = ["daily_boxoffice", "weekly_boxoffice", "movie_details"]
-    sources = {n: fingerprint(spark, f"{base_dir.rstrip('/')}/{n}.parquet") for n in names}
-    return layers.raw_table_scan(lake, *[_read(spark, base_dir, n) for n in names], sources=sources)
+    return layers.raw_table_scan(lake, *[_read(spark, base_dir, n) for n in names])
 
 
 def raw_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create raw_data tables if absent, load the delivered rows, report counts by name.
-
-    A table that already holds exactly the delivered files is not reloaded.
-    """
+    """Create raw_data tables if absent, load the delivered rows, report counts by name."""
     return _load_shared_raw(spark, base_dir, _shared_lake(spark))
 
 
@@ -360,17 +356,17 @@ def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def movie_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each movie's run on the daily chart: days, first and last day, best rank, sales."""
-    return reports.movie_run_summary(_fact_daily(spark, base_dir))
+    return reports.movie_run_summary(stg_daily_boxoffice(spark, base_dir))
 
 
 def genre_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily sales and admissions per representative genre."""
-    return reports.genre_daily_sales(_fact_daily(spark, base_dir))
+    return reports.genre_daily_sales(stg_daily_boxoffice(spark, base_dir), _dim(spark, base_dir))
 
 
 def weekly_daily_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly chart sales against summed daily chart sales of the same ISO week and movie."""
-    return reports.weekly_daily_agreement(_fact_daily(spark, base_dir), _fact_weekly(spark, base_dir))
+    return reports.weekly_daily_agreement(stg_daily_boxoffice(spark, base_dir), stg_weekly_boxoffice(spark, base_dir))
 
 
 # -- ingestion ----------------------------------------------------------------
@@ -539,32 +535,39 @@ def land_and_load_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- streams -------------------------------------------------------------------
-def _source(base_dir: str, name: str) -> dict:
-    """The delivered table as an arriving-files source: its folder, limited to its file."""
+def _source(spark: SparkSession, base_dir: str, name: str) -> dict:
+    """The delivered table as an arriving-files source.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    single file can only be streamed from the folder that it lies in.
+    """
+    table = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return {"source": table}
     return {"source": base_dir.rstrip("/"), "file_glob": f"{name}.parquet"}
 
 
 def stream_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored daily chart responses into a fresh raw daily table."""
     lake = Lake.scratch(spark, "stream_chart_ingest")
-    return lake.read(stream_chart_responses(lake, chart="daily", **_source(base_dir, "chart_responses")))
+    return lake.read(stream_chart_responses(lake, chart="daily", **_source(spark, base_dir, "chart_responses")))
 
 
 def stream_weekly_chart_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "stream_weekly_chart_ingest")
-    return lake.read(stream_chart_responses(lake, chart="weekly", week_mode=0, **_source(base_dir, "chart_responses")))
+    return lake.read(stream_chart_responses(lake, chart="weekly", week_mode=0, **_source(spark, base_dir, "chart_responses")))
 
 
 def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed CSV files into a fresh raw daily table."""
     lake = Lake.scratch(spark, "incremental_file_ingest")
-    return lake.read(stream_landed_files(lake, **_source(base_dir, "landed_csv")))
+    return lake.read(stream_landed_files(lake, **_source(spark, base_dir, "landed_csv")))
 
 
 def resume_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the landed-file stream, stop, and restart it from its checkpoint with no new files."""
     lake = Lake.scratch(spark, "resume_file_ingest")
-    source = _source(base_dir, "landed_csv")
+    source = _source(spark, base_dir, "landed_csv")
     stream_landed_files(lake, max_files_per_trigger=1, **source)
     return lake.read(stream_landed_files(lake, max_files_per_trigger=1, **source))
 
@@ -574,6 +577,6 @@ def stream_detail_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "stream_detail_enrichment")
     table = ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
     run_detail_stream(lake, responses=_read(spark, base_dir, "detail_responses"), chart_schema=schemas.RAW_DAILY_TEXT_DATE,
-               **_source(base_dir, "daily_boxoffice"))
+               **_source(spark, base_dir, "daily_boxoffice"))
     stored = _read(spark, base_dir, "movie_details").select("movieCd").distinct()
     return lake.read(table).join(stored, "movieCd", "left_anti")

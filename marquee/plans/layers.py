@@ -27,19 +27,9 @@ RAW_SCAN_SCHEMA = T.StructType(
 )
 
 
-def raw_table_scan(lake: Lake, daily: DataFrame, weekly: DataFrame, details: DataFrame,
-                   sources: dict[str, str] | None = None) -> DataFrame:
-    """Create the typed raw tables if absent, load the delivered rows, report what is readable by name.
-
-    ``sources`` optionally identifies the delivered files per table; a table
-    that already holds exactly those files is not loaded again.
-    """
-    sources = sources or {}
-    loaded = [
-        load_raw_daily(lake, daily, source=sources.get("daily_boxoffice")),
-        load_raw_weekly(lake, weekly, source=sources.get("weekly_boxoffice")),
-        load_raw_details(lake, details, source=sources.get("movie_details")),
-    ]
+def raw_table_scan(lake: Lake, daily: DataFrame, weekly: DataFrame, details: DataFrame) -> DataFrame:
+    """Create the typed raw tables if absent, load the delivered rows, report what is readable by name."""
+    loaded = [load_raw_daily(lake, daily), load_raw_weekly(lake, weekly), load_raw_details(lake, details)]
     rows = []
     for qualified in loaded:
         table = lake.read(qualified)

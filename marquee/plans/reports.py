@@ -171,7 +171,7 @@ def ingest_counts(chart_keys: DataFrame, details: DataFrame | None, lookup: Data
     )
 
 
-def movie_run_summary(fact_daily: DataFrame) -> DataFrame:
+def movie_run_summary(staged_daily: DataFrame) -> DataFrame:
     """Each movie's theatrical run on the daily chart.
 
     days_on_chart (distinct chart days), first_dt and last_dt, best_rank,
@@ -180,7 +180,7 @@ def movie_run_summary(fact_daily: DataFrame) -> DataFrame:
     day (ties on that day broken by the larger value). Rows without a movie
     code or chart day are left out.
     """
-    rows = fact_daily.where("movie_cd IS NOT NULL AND movie_cd <> '' AND dt IS NOT NULL")
+    rows = staged_daily.where("movie_cd IS NOT NULL AND movie_cd <> '' AND dt IS NOT NULL")
     return rows.groupBy("movie_cd").agg(
         F.countDistinct("dt").alias("days_on_chart"),
         F.min("dt").alias("first_dt"),
@@ -192,13 +192,17 @@ def movie_run_summary(fact_daily: DataFrame) -> DataFrame:
     )
 
 
-def genre_daily_sales(fact_daily: DataFrame) -> DataFrame:
+def genre_daily_sales(staged_daily: DataFrame, dim: DataFrame) -> DataFrame:
     """Per chart day and representative genre: movies charted, summed sales and admissions.
 
-    A NULL genre (no detail row, or no genre listed) is a group of its own.
+    A movie whose detail rows name several genres counts under the first of
+    them by name, so that each chart row counts once. A NULL genre (no detail
+    row, or no genre listed) is a group of its own.
     """
+    genres = dim.groupBy("movie_cd").agg(F.min("genre_nm").alias("genre_nm"))
     return (
-        fact_daily.where("dt IS NOT NULL")
+        staged_daily.where("dt IS NOT NULL")
+        .join(genres, "movie_cd", "left")
         .groupBy("dt", "genre_nm")
         .agg(
             F.countDistinct("movie_cd").alias("movies"),
@@ -208,7 +212,7 @@ def genre_daily_sales(fact_daily: DataFrame) -> DataFrame:
     )
 
 
-def weekly_daily_agreement(fact_daily: DataFrame, fact_weekly: DataFrame) -> DataFrame:
+def weekly_daily_agreement(staged_daily: DataFrame, staged_weekly: DataFrame) -> DataFrame:
     """Weekly chart sales of each (week, movie) against the sum of its daily chart sales that week.
 
     Daily rows are summed per ISO week of their chart day first, so the
@@ -217,13 +221,13 @@ def weekly_daily_agreement(fact_daily: DataFrame, fact_weekly: DataFrame) -> Dat
     are equal.
     """
     daily = (
-        fact_daily.where("dt IS NOT NULL AND movie_cd IS NOT NULL")
+        staged_daily.where("dt IS NOT NULL AND movie_cd IS NOT NULL")
         .withColumn("year_week_time", F.expr(iso_week_key_sql("dt")))
         .groupBy("year_week_time", "movie_cd")
         .agg(F.count(F.lit(1)).alias("daily_rows"), F.sum("sales_amt").alias("daily_sales_amt"))
     )
     weekly = (
-        fact_weekly.where("year_week_time IS NOT NULL AND movie_cd IS NOT NULL")
+        staged_weekly.where("year_week_time IS NOT NULL AND movie_cd IS NOT NULL")
         .groupBy("year_week_time", "movie_cd")
         .agg(F.sum("sales_amt").alias("weekly_sales_amt"))
     )

@@ -14,8 +14,10 @@ retried task or a second action then never repeats the requests.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
@@ -42,9 +44,15 @@ def _request(url: str, timeout_s: float) -> tuple[int | None, str | None, str |
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
         return exc.code, body, f"http status {exc.code}"
-    except (urllib.error.URLError, TimeoutError, OSError, ValueError) as exc:
-        reason = getattr(exc, "reason", exc)
-        return None, None, f"request failed: {type(exc).__name__}: {reason}"
+    except (http.client.HTTPException, OSError, ValueError) as exc:
+        # Only the kinds of the errors are named: their messages can hold the URL, and with it the key.
+        kinds = [type(e).__name__ for e in (exc, getattr(exc, "reason", None)) if isinstance(e, Exception)]
+        return None, None, f"request failed: {': '.join(kinds)}"
+
+
+def _filled(template: str, values: dict) -> str:
+    """The template's URL with all values quoted."""
+    return template.format(**{name: urllib.parse.quote(str(value), safe="") for name, value in values.items()})
 
 
 def _fetcher(template: str, key: str, timeout_s: float, columns: list[str]):
@@ -54,7 +62,7 @@ def _fetcher(template: str, key: str, timeout_s: float, columns: list[str]):
             for row in pdf[columns].itertuples(index=False):
                 fields = dict(zip(columns, row))
                 start = time.perf_counter()
-                status, body, error = _request(template.format(key=key, **fields), timeout_s)
+                status, body, error = _request(_filled(template, {"key": key, **fields}), timeout_s)
                 elapsed = int((time.perf_counter() - start) * 1000)
                 out.append((*row, status, body, error, elapsed, pd.Timestamp.now(tz="UTC")))
             if out:

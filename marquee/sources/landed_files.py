@@ -9,6 +9,7 @@ afterwards in Spark with the same strict rules as the raw-table loader.
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,9 +32,11 @@ def split_csv_records(content: str) -> Iterator[tuple[int, str, list[str] | None
     Quoted fields may hold doubled quotes and line breaks; ``line_no`` is the
     physical line where the record starts (the header is line 1). A quote left
     open swallows the rest of the file and is reported as one bad record.
+    Only carriage returns and line feeds end a line, and fields have any length.
     """
     text = content[1:] if content.startswith("\ufeff") else content
-    lines = text.splitlines(keepends=True)
+    lines = list(io.StringIO(text, newline=""))
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(iter(lines), strict=True)
     start = 0
     while True:

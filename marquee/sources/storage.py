@@ -21,20 +21,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Path, total size and latest modification time of the files under ``path``."""
-    fs, hpath = _fs_path(spark, path)
-    files = fs.listFiles(hpath, True)
-    size, mtime = 0, 0
-    while files.hasNext():
-        status = files.next()
-        size += status.getLen()
-        mtime = max(mtime, status.getModificationTime())
-    return f"{path}|{size}|{mtime}"

@@ -27,7 +27,6 @@ RAW_TABLES: dict[str, tuple[StructType, bool]] = {
 }
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-LOADED_FROM = "marquee.loaded_from"
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -129,17 +128,21 @@ class Lake:
         out = rows.select(*target.columns)
         if "load_dt" in out.columns:
             out = spread_by_date(out)
-        self._forget_source(qualified)
         with scoped_conf(self.spark, DYNAMIC):
             out.write.insertInto(qualified, overwrite=True)
 
     def overwrite(self, qualified: str, rows: DataFrame) -> None:
-        """Replace the whole content of a table."""
+        """Replace the whole content of a table.
+
+        The rows are staged first: what fails while they are computed leaves
+        the table as it is.
+        """
         target = self.spark.table(qualified)
-        out = rows.select(*target.columns)
+        staged = self.path("_staged", uuid.uuid4().hex[:12])
+        rows.select(*target.columns).write.parquet(staged)
+        out = self.spark.read.schema(target.schema).parquet(staged)
         if "load_dt" in out.columns and self._partitioned(qualified):
             out = spread_by_date(out)
-        self._forget_source(qualified)
         with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             out.write.insertInto(qualified, overwrite=True)
 
@@ -148,40 +151,25 @@ class Lake:
         out = rows.select(*target.columns)
         if "load_dt" in out.columns and self._partitioned(qualified):
             out = spread_by_date(out)
-        self._forget_source(qualified)
         out.write.insertInto(qualified, overwrite=False)
 
-    def loaded_from(self, qualified: str) -> str | None:
-        """The delivered source a table was last loaded from whole, if nothing changed it since."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()
-        return {r["key"]: r["value"] for r in rows}.get(LOADED_FROM)
-
-    def load_whole(self, qualified: str, rows: DataFrame, source: str) -> bool:
-        """Replace the table with ``rows`` unless it already holds exactly ``source``.
-
-        ``source`` identifies the delivered files (path, size, modification
-        time). Any later write through this class clears the mark, so a table
-        changed since its load is always reloaded. Returns whether it loaded.
-        """
-        if self.loaded_from(qualified) == source:
-            return False
-        self.overwrite(qualified, rows)
-        escaped = source.replace("'", "")
-        self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{LOADED_FROM}' = '{escaped}')")
-        return True
-
-    def _forget_source(self, qualified: str) -> None:
-        self.spark.sql(f"ALTER TABLE {qualified} UNSET TBLPROPERTIES IF EXISTS ('{LOADED_FROM}')")
-
     def _partitioned(self, qualified: str) -> bool:
         return any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
 
     def drop_load_dates(self, qualified: str, dates: Iterable[str]) -> None:
-        """Remove every row of the named load dates (``yyyy-MM-dd``); absent dates are fine."""
-        specs = ", ".join(f"PARTITION (load_dt = DATE'{d}')" for d in dates)
-        if specs:
-            self._forget_source(qualified)
-            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {specs}")
+        """Remove every row of the named load dates (``yyyy-MM-dd``); absent dates are fine.
+
+        Each partition is overwritten with no rows before it is dropped: the
+        table is external, so dropping alone would keep the files, and a later
+        append to the date would bring their rows back.
+        """
+        present = {row[0].removeprefix("load_dt=") for row in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+        fields = [f for f in self.spark.table(qualified).schema if f.name != "load_dt"]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        for day in sorted(present & set(dates)):
+            part = f"PARTITION (load_dt = DATE'{day}')"
+            self.spark.sql(f"INSERT OVERWRITE TABLE {qualified} {part} SELECT {nothing} WHERE false")
+            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {part}")
 
     # -- published tables ------------------------------------------------
     def publish(self, qualified: str, rows: DataFrame) -> int:
@@ -221,15 +209,6 @@ class Lake:
         return self.spark.read.schema(schema).parquet(version)
 
 
-def load_dates_of(rows: DataFrame) -> DataFrame:
-    """The distinct load dates of a batch."""
-    return rows.select("load_dt").distinct()
-
-
-def date_literals(dates: Iterable) -> list[str]:
-    return [d.isoformat() if hasattr(d, "isoformat") else str(d) for d in dates]
-
-
 def as_date_column(df: DataFrame, column: str = "load_dt") -> DataFrame:
     """Read a text load date (yyyy-MM-dd or yyyyMMdd) as a date."""
     return df.withColumn(column, F.expr(load_date_sql(f"`{column}`")))
