@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import truncate_utf8_sql
+from marquee.operators.documents import with_document
 from marquee.operators.latest import latest_per_key
 from marquee.schemas import DETAIL_SCALARS, DETAIL_WIDTHS, column_names, RAW_DETAIL
 
@@ -19,7 +20,7 @@ def classify_details(responses: DataFrame) -> DataFrame:
     non-empty object. Timeouts, other statuses, HTML pages and empty objects
     are rejected with a reason.
     """
-    parsed = responses.withColumn("__doc", F.expr("CASE WHEN status = 200 THEN try_parse_json(body) END"))
+    parsed = with_document(responses, "__doc", "CASE WHEN status = 200 THEN body END")
     parsed = parsed.withColumn("__info", F.expr("variant_get(__doc, '$.movieInfoResult.movieInfo')")).withColumn(
         "__keys", F.expr("size(try_variant_get(__info, '$', 'map<string,variant>'))")
     )
@@ -89,7 +90,7 @@ def project_detail(accepted: DataFrame, key: str = "movie_cd", keep: tuple[str,
     when JSON null; actors keep their first ten elements when a list, else [].
     People are kept as compact JSON object text.
     """
-    df = accepted.withColumn("__info", F.expr("variant_get(try_parse_json(body), '$.movieInfoResult.movieInfo')"))
+    df = with_document(accepted, "__doc").withColumn("__info", F.expr("variant_get(__doc, '$.movieInfoResult.movieInfo')"))
     cols = [F.col(key).alias("movieCd")]
     for name in DETAIL_SCALARS[1:]:
         cols.append(F.expr(f"try_variant_get(__info, '$.{name}', 'string')").alias(name))

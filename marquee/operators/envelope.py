@@ -1,7 +1,6 @@
 """Chart envelopes: validation, flattening and typing.
 
-A stored response body is parsed once with ``try_parse_json`` into a variant,
-which both proves that the whole body is JSON and gives typed access to the
+A stored response body is parsed once into a variant, which both proves that the whole body is JSON and gives typed access to the
 header and the entry list. All of it is column expressions over the response
 rows, so the work is narrow and spreads with the input partitions.
 """
@@ -19,6 +18,7 @@ from marquee.functions import (
     range_end_sql,
     range_start_sql,
 )
+from marquee.operators.documents import with_document
 from marquee.operators.latest import latest_response
 from marquee.schemas import ENTRY_NAMES, LONG, DEC, STR, entry_fields
 
@@ -46,8 +46,7 @@ def classify_envelopes(responses: DataFrame) -> DataFrame:
     list exists with at least one element and, for weekly charts, the header
     carries showRange and yearWeekTime.
     """
-    doc = responses.withColumn("__doc", F.expr("try_parse_json(body)"))
-    parsed = doc.withColumns(
+    parsed = with_document(responses, "__doc").withColumns(
         {
             "__list": F.expr(_list_path_sql()),
             "hdr_boxofficeType": F.expr("try_variant_get(__doc, '$.boxOfficeResult.boxofficeType', 'string')"),

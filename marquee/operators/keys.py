@@ -50,6 +50,16 @@ def candidate_codes(chart_rows: DataFrame, column: str = "movieCd") -> DataFrame
     )
 
 
+def charted_codes(daily: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Each non-empty movie code of either chart table once: movie_cd, on_daily, on_weekly."""
+    listed = daily.select("movieCd", F.lit(True).alias("daily")).unionAll(weekly.select("movieCd", F.lit(False)))
+    return (
+        listed.where("movieCd <> ''")
+        .groupBy(F.col("movieCd").alias("movie_cd"))
+        .agg(F.bool_or("daily").alias("on_daily"), F.bool_or(~F.col("daily")).alias("on_weekly"))
+    )
+
+
 def stored_codes(details: DataFrame | None, column: str = "movieCd") -> DataFrame | None:
     if details is None:
         return None

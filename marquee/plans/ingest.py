@@ -20,7 +20,7 @@ from marquee.operators.detail import detail_lookup, fit_widths, project_detail
 from marquee.operators.envelope import chart_rows, chart_rows_from_envelopes, parse_envelopes
 from marquee.operators.keys import candidate_codes, new_keys
 from marquee.operators.latest import latest_response
-from marquee.sources.landing import read_daily_csv, write_daily_csv
+from marquee.sources.landing import read_chart_csv, write_chart_csv
 from marquee.sources.storage import remove_own_folder
 from marquee.sources.documents import load_manifest, write_documents
 from marquee.sources.http import fetch_to_table
@@ -33,10 +33,16 @@ class ValidationError(RuntimeError):
 
 @dataclass
 class LoadResult:
+    """What a load put into a table: the load dates that it replaced, in order, and their rows."""
+
     table: str
-    staged_dates: int
+    dates: list[_dt.date]
     staged_rows: int
 
+    @property
+    def staged_dates(self) -> int:
+        return len(self.dates)
+
 
 def quarantine_chart_responses(lake: Lake, envelopes: DataFrame, table: str) -> str:
     """Publish rejected chart responses (parsed envelopes) with their reason to ``<raw_db>.<table>``."""
@@ -81,7 +87,7 @@ def stage_and_publish(lake: Lake, batch: DataFrame, table: str, name: str) -> Lo
     staged = spark.read.schema(batch.schema).parquet(staging)
     check = staged.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("load_dt").alias("dates"),
+        F.collect_set("load_dt").alias("dates"),
         F.count(F.when(F.col("load_dt").isNull(), 1)).alias("undated"),
     ).first()
     if check["undated"]:
@@ -89,7 +95,7 @@ def stage_and_publish(lake: Lake, batch: DataFrame, table: str, name: str) -> Lo
     if check["rows"]:
         lake.replace_load_dates(table, staged)
     remove_own_folder(spark, staging)
-    return LoadResult(table, check["dates"], check["rows"])
+    return LoadResult(table, sorted(check["dates"]), check["rows"])
 
 
 def ingest_daily_chart(lake: Lake, responses: DataFrame, table: str = "daily_boxoffice") -> LoadResult:
@@ -118,17 +124,22 @@ def responses_from_fetch(fetched: DataFrame, chart: str, week_mode: int | None =
     )
 
 
-def fetch_and_ingest_daily(lake: Lake, dates: DataFrame, url_template: str, concurrency: int = 4,
-                           key: str | None = None, table: str = "daily_boxoffice") -> LoadResult:
-    """The live daily chain: request each date's chart on executors, store the responses once, load them.
+def fetch_and_ingest_chart(lake: Lake, requests: DataFrame, url_template: str, chart: str = "daily",
+                           week_mode: int | None = None, concurrency: int = 4, key: str | None = None,
+                           table: str | None = None) -> LoadResult:
+    """The live chart chain: request each date's chart on executors, store the responses once, load them.
 
-    ``dates`` has a ``target_dt`` column (yyyyMMdd). Responses are kept in
-    ``<raw_db>.<table>_responses`` (appended), so a re-run or a later stream
-    sees every delivery; the load then follows :func:`ingest_daily_chart`.
+    ``requests`` has a ``target_dt`` column (yyyyMMdd) and whatever else the
+    URL template names; a date is requested once. Weekly charts need their
+    ``week_mode``. Responses are kept in ``<raw_db>.<table>_responses``
+    (appended), so a re-run or a later stream sees every delivery; the load
+    then follows :func:`ingest_daily_chart` or :func:`ingest_weekly_chart`.
+    A failed request leaves its load date as it was.
     """
+    table = table or (weekly_table(week_mode) if chart == "weekly" else "daily_boxoffice")
     log = lake.path("_fetch_log", f"{table}-{uuid.uuid4().hex[:12]}")
-    fetched = fetch_to_table(dates.select("target_dt").distinct(), url_template, log, concurrency, key=key)
-    responses = responses_from_fetch(fetched, "daily")
+    fetched = fetch_to_table(requests.dropDuplicates(["target_dt"]), url_template, log, concurrency, key=key)
+    responses = responses_from_fetch(fetched, chart, week_mode)
     stored = lake.raw(f"{table}_responses")
     if not lake.exists(stored):
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.raw_db}")
@@ -137,9 +148,16 @@ def fetch_and_ingest_daily(lake: Lake, dates: DataFrame, url_template: str, conc
             f"LOCATION '{lake.path(lake.raw_db, f'{table}_responses')}'"
         )
     lake.append(stored, responses)
+    if chart == "weekly":
+        return ingest_weekly_chart(lake, responses, week_mode, table)
     return ingest_daily_chart(lake, responses, table)
 
 
+def weekly_table(week_mode: int) -> str:
+    """The raw table of a week mode: 0 (Monday-Sunday), 1 (Friday-Sunday) or 2 (Monday-Thursday)."""
+    return "weekly_boxoffice" if week_mode == 0 else f"weekly_boxoffice_mode{week_mode}"
+
+
 def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, table: str | None = None) -> LoadResult:
     """Load stored weekly chart responses of one week mode into its own raw table.
 
@@ -148,7 +166,7 @@ def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, ta
     never replace or hide another's. Envelopes lacking showRange or
     yearWeekTime are rejected.
     """
-    table = table or ("weekly_boxoffice" if week_mode == 0 else f"weekly_boxoffice_mode{week_mode}")
+    table = table or weekly_table(week_mode)
     qualified = lake.ensure_raw_table("weekly_boxoffice", table)
     weekly = responses.where((F.col("chart") == "weekly") & (F.col("week_mode") == week_mode))
     envelopes = store_envelopes(lake, weekly, table)
@@ -156,23 +174,34 @@ def ingest_weekly_chart(lake: Lake, responses: DataFrame, week_mode: int = 0, ta
     return stage_and_publish(lake, chart_rows_from_envelopes(envelopes, "weekly"), qualified, table)
 
 
-def ingest_daily_via_csv(lake: Lake, responses: DataFrame, landing: str, table: str = "daily_boxoffice") -> LoadResult:
-    """Daily ingest through landed CSV files.
+def ingest_via_csv(lake: Lake, responses: DataFrame, landing: str, chart: str = "daily", week_mode: int = 0) -> LoadResult:
+    """Chart ingest through landed CSV files.
 
-    The batch is landed as one headed CSV file per load date (replacing that
-    date's earlier file), read back by position with the declared schema
-    (failing on any bad record), and published like the direct load.
+    The batch is staged as one headed CSV file per load date and read back by
+    position with the declared types, failing on any record that doesn't fit.
+    Only then do the files go to ``landing``, each replacing its date's earlier
+    one, and are loaded from there like a direct load.
     """
-    qualified = lake.ensure_raw_table("daily_boxoffice", table)
-    envelopes = store_envelopes(lake, responses.where("chart = 'daily'"), table)
+    spark = lake.spark
+    table = weekly_table(week_mode) if chart == "weekly" else "daily_boxoffice"
+    schema = schemas.RAW_WEEKLY if chart == "weekly" else schemas.RAW_DAILY
+    qualified = lake.ensure_raw_table(f"{chart}_boxoffice", table)
+    wanted = responses.where(F.col("chart") == chart)
+    if chart == "weekly":
+        wanted = wanted.where(F.col("week_mode") == week_mode)
+    envelopes = store_envelopes(lake, wanted, table)
     quarantine_chart_responses(lake, envelopes, f"{table}_rejects")
-    batch = chart_rows_from_envelopes(envelopes, "daily")
-    write_daily_csv(batch, landing)
-    dates = [r["load_dt"] for r in batch.select("load_dt").distinct().collect()]
+    staging = lake.path("_staging", f"{table}-{uuid.uuid4().hex[:12]}")
+    write_chart_csv(chart_rows_from_envelopes(envelopes, chart), staging, schema)
+    staged = read_chart_csv(spark, staging, schema)
+    dates = [r["load_dt"] for r in staged.select("load_dt").distinct().collect()]
+    if dates:
+        write_chart_csv(staged, landing, schema)
+    remove_own_folder(spark, staging)
     if not dates:
-        return LoadResult(qualified, 0, 0)
+        return LoadResult(qualified, [], 0)
     paths = [f"{landing}/landing_dt={d.isoformat()}" for d in dates]
-    return stage_and_publish(lake, read_daily_csv(lake.spark, paths), qualified, table)
+    return stage_and_publish(lake, read_chart_csv(spark, paths, schema), qualified, table)
 
 
 def _stage_validate_promote(lake: Lake, batch: DataFrame, dates: DataFrame, published: str, name: str) -> DataFrame:
@@ -184,8 +213,8 @@ def _stage_validate_promote(lake: Lake, batch: DataFrame, dates: DataFrame, publ
     """
     spark = lake.spark
     staging = lake.path("_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-    write_daily_csv(batch, staging)
-    staged = read_daily_csv(spark, staging)
+    write_chart_csv(batch, staging, split_large_dates=True)
+    staged = read_chart_csv(spark, staging)
     counts = staged.groupBy("load_dt").agg(F.count(F.lit(1)).alias("rows_staged"))
     summary = (
         dates.join(counts, "load_dt", "left")
@@ -196,8 +225,8 @@ def _stage_validate_promote(lake: Lake, batch: DataFrame, dates: DataFrame, publ
     lake.publish(qualified, summary)
     summary = lake.read(qualified)
     if not summary.where("published").isEmpty():
-        write_daily_csv(read_daily_csv(spark, staging), published)
-    remove_own_folder(spark, staging)
+        write_chart_csv(staged, published, split_large_dates=True)
+        remove_own_folder(spark, staging)
     return summary
 
 
@@ -362,8 +391,7 @@ def land_and_load_details(
 
 
 def load_raw_daily(lake: Lake, delivered: DataFrame, table: str = "daily_boxoffice") -> str:
-    """Replace the raw daily table with delivered rows (text load dates read as dates).
-    """
+    """Replace the raw daily table with delivered rows (text load dates read as dates)."""
     qualified = lake.ensure_raw_table("daily_boxoffice", table)
     lake.overwrite(qualified, as_date_column(delivered))
     return qualified
@@ -394,3 +422,27 @@ def clear_load_dates(lake: Lake, table: str, start: _dt.date, end: _dt.date) ->
     """Drop every load-date partition in [start, end]; dates without rows are fine."""
     days = (end - start).days + 1
     lake.drop_load_dates(table, [(start + _dt.timedelta(days=i)).isoformat() for i in range(days)])
+
+
+def refresh_stored_details(lake: Lake, responses: DataFrame, table: str = "movie_details") -> DataFrame:
+    """Bring stored details up to date from the newest accepted responses; return the whole table.
+
+    All rows of a code with an accepted response become one row made from the
+    latest; other rows stay as they are and codes not stored are not added.
+    The new version is swapped in only when it is complete.
+    """
+    qualified = lake.ensure_raw_table("movie_details", table)
+    stored = lake.read(qualified)
+    known = stored.select(F.col("movieCd").alias("movie_cd"))
+    lookup = detail_lookup(responses.join(known, "movie_cd", "left_semi")).where("accepted")
+    fresh = store_rows(lake, fit_widths(project_detail(lookup)), f"{table}-refreshed")
+    kept = stored.join(fresh.select("movieCd"), "movieCd", "left_anti")
+    lake.publish(qualified, kept.select(*stored.columns).unionByName(fresh))
+    return lake.published(qualified)
+
+
+def store_rows(lake: Lake, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows once in the lake and read them back, so that later steps don't compute them anew."""
+    path = lake.path("_stored", f"{name}-{uuid.uuid4().hex[:12]}")
+    rows.write.mode("errorifexists").parquet(path)
+    return lake.spark.read.schema(rows.schema).parquet(path)

@@ -3,13 +3,14 @@
 ``base_dir`` is the folder holding the delivered Parquet tables
 (``daily_boxoffice.parquet``, ``chart_responses.parquet``, ...). Jobs that
 write tables either use the shared databases ``raw_data`` and ``analytics``
-(the publishing layers) or a lake of their own in a fresh folder under the
+in the warehouse (the publishing layers) or a lake of their own in a fresh folder under the
 session's checkpoint folder, so jobs never disturb one another.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,12 @@ from marquee.operators import envelope as env
 from marquee.operators import keys as key_ops
 from marquee.operators.latest import latest_per_key as _latest_per_key
 from marquee.operators.latest import latest_response
-from marquee.plans import ingest, layers, models, reports
+from marquee.plans import ingest, layers, models, refresh, reports
 from marquee.plans.incremental import append_after_watermark
-from marquee.session import new_run_dir
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
 from marquee.sources.storage import is_folder
-from marquee.sources.landing import read_daily_csv, read_json_runs, write_daily_csv, write_json_run
+from marquee.sources.landing import read_chart_csv, read_json_runs, write_chart_csv, write_json_run
 from marquee.sources.tables import Lake, as_date_column
 from marquee.streaming.ingest import stream_chart_responses, stream_landed_files
 from marquee.streaming.ingest import stream_detail_enrichment as run_detail_stream
@@ -49,6 +49,7 @@ CLEAR_DATES = (_dt.date(2020, 2, 1), _dt.date(2020, 2, 29))
 CHART_CALENDAR = (_dt.date(2016, 1, 1), _dt.date(2025, 12, 31))
 DAILY_FACT_CUTOFF = _dt.date(2021, 12, 31)
 WEEKLY_FACT_CUTOFF = "202152"
+LATEST_RUNS = 3
 SEOUL = "Asia/Seoul"
 CHART_JOBS = ("daily_chart_extract", "daily_chart_load", "weekly_chart_extract_load")
 
@@ -57,10 +58,6 @@ def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_delivered(spark, base_dir, name)
 
 
-def _shared_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_run_dir(spark, "lake"))
-
-
 # -- staging models and marts ---------------------------------------------
 def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most recently loaded raw daily row per (showRange, movieCd), unchanged."""
@@ -87,7 +84,7 @@ def _dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the movie dimension and replace ``analytics.dim_movie`` with it."""
-    lake = _shared_lake(spark)
+    lake = Lake.shared(spark)
     lake.publish_mart("dim_movie", _dim(spark, base_dir))
     return lake.published(lake.mart("dim_movie"))
 
@@ -104,14 +101,14 @@ def _fact_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_daily_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the daily fact and replace ``analytics.fact_daily_movie_stats`` with it."""
-    lake = _shared_lake(spark)
+    lake = Lake.shared(spark)
     lake.publish_mart("fact_daily_movie_stats", _fact_daily(spark, base_dir))
     return lake.published(lake.mart("fact_daily_movie_stats"))
 
 
 def fact_weekly_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the weekly fact and replace ``analytics.fact_weekly_movie_stats`` with it."""
-    lake = _shared_lake(spark)
+    lake = Lake.shared(spark)
     lake.publish_mart("fact_weekly_movie_stats", _fact_weekly(spark, base_dir))
     return lake.published(lake.mart("fact_weekly_movie_stats"))
 
@@ -124,19 +121,19 @@ def _load_shared_raw(spark: SparkSession, base_dir: str, lake: Lake) -> DataFram
 
 def raw_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create raw_data tables if absent, load the delivered rows, report counts by name."""
-    return _load_shared_raw(spark, base_dir, _shared_lake(spark))
+    return _load_shared_raw(spark, base_dir, Lake.shared(spark))
 
 
 def build_staging_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw tables, then create or replace the three staging views in raw_data."""
-    lake = _shared_lake(spark)
+    lake = Lake.shared(spark)
     _load_shared_raw(spark, base_dir, lake)
     return layers.build_staging_layer(lake)
 
 
 def build_mart_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw tables and staging views, then rebuild the three analytics tables."""
-    lake = _shared_lake(spark)
+    lake = Lake.shared(spark)
     _load_shared_raw(spark, base_dir, lake)
     layers.build_staging_layer(lake)
     return layers.build_mart_layer(lake)
@@ -206,17 +203,24 @@ def parse_compact_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """The yyyyMMdd date each scheduler run requests."""
-    runs = _read(spark, base_dir, "run_log")
+    return _dated_runs(spark, base_dir).select("run_id", "job", "target_dt")
+
+
+def _dated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.coalesce("interval_end_ts", "logical_ts")
-    return runs.select(
-        "run_id",
-        "job",
+    return _read(spark, base_dir, "run_log").withColumn(
+        "target_dt",
         F.when(F.col("job").isin(*CHART_JOBS), _compact(_local_date(base, SEOUL)))
-        .when(F.col("job") == "detail_enrichment", _compact(F.date_sub(_local_date(base, "UTC"), 1)))
-        .alias("target_dt"),
+        .when(F.col("job") == "detail_enrichment", _compact(F.date_sub(_local_date(base, "UTC"), 1))),
     )
 
 
+def reconcile_runs_to_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduler runs of the chart jobs beside the responses and rows they should have left."""
+    tables = [_read(spark, base_dir, t) for t in ("chart_responses", "daily_boxoffice", "weekly_boxoffice")]
+    return reports.reconcile_runs_to_loads(_dated_runs(spark, base_dir), *tables)
+
+
 def _compact(d: F.Column) -> F.Column:
     return F.date_format(d, "yyyyMMdd")
 
@@ -264,6 +268,11 @@ def new_keys_anti_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_ops.new_keys(first_seen, _read(spark, base_dir, "movie_details"))
 
 
+def weekly_detail_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every movie code on a daily or weekly chart, and on which."""
+    return key_ops.charted_codes(_read(spark, base_dir, "daily_boxoffice"), _read(spark, base_dir, "weekly_boxoffice"))
+
+
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read(spark, base_dir, "movie_details").distinct()
 
@@ -369,6 +378,16 @@ def weekly_daily_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weekly_daily_agreement(stg_daily_boxoffice(spark, base_dir), stg_weekly_boxoffice(spark, base_dir))
 
 
+def people_box_office(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily-chart sales and admissions per director and actor."""
+    return reports.people_box_office(stg_daily_boxoffice(spark, base_dir), _read(spark, base_dir, "movie_details"))
+
+
+def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per chart and entry field, how often the provider sends it, blank or unreadable."""
+    return reports.payload_field_profile(_read(spark, base_dir, "chart_responses"))
+
+
 # -- ingestion ----------------------------------------------------------------
 def ingest_daily_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load stored daily chart responses into a fresh raw daily table and return it."""
@@ -408,16 +427,29 @@ def ingest_weekly_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_daily_via_csv_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "ingest_daily_via_csv_landing")
-    result = ingest.ingest_daily_via_csv(lake, _read(spark, base_dir, "chart_responses"), lake.path("landing", "daily"))
+    result = ingest.ingest_via_csv(lake, _read(spark, base_dir, "chart_responses"), lake.path("landing", "daily"))
+    return lake.read(result.table)
+
+
+def ingest_weekly_via_csv_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark, "ingest_weekly_via_csv_landing")
+    result = ingest.ingest_via_csv(lake, _read(spark, base_dir, "chart_responses"), lake.path("landing", "weekly"), "weekly")
     return lake.read(result.table)
 
 
+def refresh_stored_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored details after each code with an accepted response took its latest one."""
+    lake = Lake.scratch(spark, "refresh_stored_details")
+    ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
+    return ingest.refresh_stored_details(lake, _read(spark, base_dir, "detail_responses"))
+
+
 def extract_daily_to_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the daily extract job, then read back every published CSV record."""
     lake = Lake.scratch(spark, "extract_daily_to_files")
     published = lake.path("processed", "daily")
     ingest.extract_daily_to_files(lake, _read(spark, base_dir, "chart_responses"), published)
-    return read_daily_csv(spark, published)
+    return read_chart_csv(spark, published)
 
 
 def staged_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,17 +485,26 @@ def clear_load_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read(table)
 
 
-def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily chain: ingest charts, append new details, refresh staging, rebuild marts."""
-    lake = Lake.scratch(spark, "nightly_refresh")
-    ingest.load_raw_daily(lake, _read(spark, base_dir, "daily_boxoffice"))
-    ingest.load_raw_weekly(lake, _read(spark, base_dir, "weekly_boxoffice"))
+def _daily_chain_lake(spark: SparkSession, base_dir: str, name: str) -> Lake:
+    lake, _ = _raw_daily_lake(spark, base_dir, name)
     ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
-    ingest.ingest_daily_chart(lake, _read(spark, base_dir, "chart_responses"))
-    ingest.ingest_new_details(lake, lake.read(lake.raw("daily_boxoffice")), _read(spark, base_dir, "detail_responses"))
-    layers.build_staging_layer(lake)
-    layers.build_mart_layer(lake)
-    return lake.published(lake.mart("fact_daily_movie_stats"))
+    return lake
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily chain: ingest charts, append new details, refresh staging, rebuild the daily fact."""
+    lake = _daily_chain_lake(spark, base_dir, "nightly_refresh")
+    return refresh.refresh_daily(lake, _read(spark, base_dir, "chart_responses"), _read(spark, base_dir, "detail_responses"))
+
+
+def refresh_run_dates(spark: SparkSession, base_dir: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+    """The daily chain for some request dates (yyyyMMdd), by default the latest LATEST_RUNS ones."""
+    responses = _read(spark, base_dir, "chart_responses")
+    if run_dates is None:
+        latest = responses.where("chart = 'daily'").select("target_dt").distinct().orderBy(F.desc("target_dt"))
+        run_dates = [r["target_dt"] for r in latest.limit(LATEST_RUNS).collect()]
+    lake = _daily_chain_lake(spark, base_dir, "refresh_run_dates")
+    return refresh.refresh_daily(lake, responses, _read(spark, base_dir, "detail_responses"), run_dates)
 
 
 def _incremental(spark: SparkSession, name: str, fact: DataFrame, key: str, cutoff) -> DataFrame:
@@ -489,8 +530,8 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the raw daily rows as CSV per load date and read every folder back."""
     lake = Lake.scratch(spark, "csv_sink")
     folder = lake.path("landing", "daily")
-    write_daily_csv(as_date_column(_read(spark, base_dir, "daily_boxoffice")), folder, split_large_dates=True)
-    return read_daily_csv(spark, folder)
+    write_chart_csv(as_date_column(_read(spark, base_dir, "daily_boxoffice")), folder, split_large_dates=True)
+    return read_chart_csv(spark, folder)
 
 
 def _landed(spark: SparkSession, base_dir: str):

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
-from marquee import schemas
 from marquee.plans import models
 from marquee.plans.ingest import load_raw_daily, load_raw_details, load_raw_weekly
 from marquee.sources.tables import Lake
@@ -37,16 +36,30 @@ def raw_table_scan(lake: Lake, daily: DataFrame, weekly: DataFrame, details: Dat
     return lake.spark.createDataFrame(rows, RAW_SCAN_SCHEMA)
 
 
+def refresh_staging_view(lake: Lake, view: str) -> DataFrame:
+    """Create or replace one staging view over its raw table; return its rows."""
+    source = lake.ensure_raw_table(models.STAGING_MODELS[view][1])
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.raw(view)} AS {models.staging_view_sql(view, source)}")
+    return lake.spark.table(lake.raw(view))
+
+
 def build_staging_layer(lake: Lake) -> DataFrame:
     """Create or replace the three staging views over the raw tables; report their row counts."""
-    spark = lake.spark
-    lake.ensure_raw_tables()
-    rows = []
-    for view, (_, source) in models.STAGING_MODELS.items():
-        qualified = lake.raw(view)
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {models.staging_view_sql(view, lake.raw(source))}")
-        rows.append(Row(view_name=view, row_count=spark.table(qualified).count()))
-    return spark.createDataFrame(rows, LAYER_SCHEMA)
+    rows = [Row(view_name=v, row_count=refresh_staging_view(lake, v).count()) for v in models.STAGING_MODELS]
+    return lake.spark.createDataFrame(rows, LAYER_SCHEMA)
+
+
+def rebuild_fact(lake: Lake, chart: str) -> DataFrame:
+    """Refresh the staging views of one chart ('daily' or 'weekly'), then the dimension and that chart's fact.
+
+    Returns the published fact.
+    """
+    lake.publish_mart("dim_movie", models.dim_movie(refresh_staging_view(lake, "stg_movie_info")))
+    build = {"daily": models.fact_daily_movie_stats, "weekly": models.fact_weekly_movie_stats}[chart]
+    staged = refresh_staging_view(lake, f"stg_{chart}_boxoffice")
+    fact = f"fact_{chart}_movie_stats"
+    lake.publish_mart(fact, build(staged, lake.published(lake.mart("dim_movie"))))
+    return lake.published(lake.mart(fact))
 
 
 def build_mart_layer(lake: Lake) -> DataFrame:
@@ -69,11 +82,3 @@ def build_mart_layer(lake: Lake) -> DataFrame:
     weekly = models.fact_weekly_movie_stats(spark.table(lake.raw("stg_weekly_boxoffice")), dim)
     counts.append(Row(table_name="fact_weekly_movie_stats", row_count=lake.publish_mart("fact_weekly_movie_stats", weekly)))
     return spark.createDataFrame(counts, MART_SCHEMA)
-
-
-def raw_column_counts() -> dict[str, int]:
-    return {
-        "daily_boxoffice": len(schemas.RAW_DAILY.fields),
-        "weekly_boxoffice": len(schemas.RAW_WEEKLY.fields),
-        "movie_details": len(schemas.RAW_DETAIL.fields),
-    }

@@ -12,10 +12,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import iso_date_sql, iso_week_key_sql, load_date_sql
+from marquee.functions import (
+    coerce_date_sql,
+    decimal_text_sql,
+    integer_text_sql,
+    iso_date_sql,
+    iso_week_key_sql,
+    load_date_sql,
+    trim_ws_sql,
+)
 from marquee.operators.detail import classify_details
-from marquee.operators.envelope import classify_envelopes
+from marquee.operators.documents import with_document
+from marquee.operators.envelope import LIST_FIELD, classify_envelopes
 from marquee.operators.keys import stored_codes
+from marquee.schemas import DEC, ENTRY_NAMES, STR, entry_fields
 
 
 def detail_coverage_gap(staged_daily: DataFrame, details: DataFrame) -> DataFrame:
@@ -240,3 +250,126 @@ def weekly_daily_agreement(staged_daily: DataFrame, staged_weekly: DataFrame) ->
         "daily_sales_amt",
         F.coalesce(F.col("weekly_sales_amt") == F.col("daily_sales_amt"), F.lit(False)).alias("matches"),
     )
+
+
+def people_box_office(staged_daily: DataFrame, details: DataFrame) -> DataFrame:
+    """Daily-chart sales and admissions per director and actor.
+
+    A movie's people are named by any of its detail rows; elements that aren't
+    JSON objects with a text ``peopleNm`` are skipped. Chart rows are summed per
+    movie before they meet the people, so each counts once per role and person.
+    """
+    lists = F.create_map(F.lit("director"), "directors", F.lit("actor"), "actors")
+    listed = details.where("movieCd <> ''").select(F.col("movieCd").alias("movie_cd"), F.explode(lists).alias("role", "elements"))
+    elements = listed.select("movie_cd", "role", F.explode("elements").alias("element"))
+    named = with_document(elements, "__doc", "element").withColumn(
+        "__name", F.expr("variant_get(__doc, '$.peopleNm')")
+    )
+    people = (
+        named.where("schema_of_variant(__name) = 'STRING'")
+        .select("movie_cd", "role", F.expr("variant_get(__name, '$', 'string')").alias("people_nm"))
+        .where("people_nm <> ''")
+        .distinct()
+    )
+    movies = (
+        staged_daily.where("movie_cd <> ''")
+        .groupBy("movie_cd")
+        .agg(F.sum("sales_amt").alias("sales_amt"), F.sum("audi_cnt").alias("audi_cnt"))
+    )
+    return (
+        people.join(movies, "movie_cd")
+        .groupBy("role", "people_nm")
+        .agg(F.count(F.lit(1)).alias("movies"), F.sum("sales_amt").alias("sales_amt"), F.sum("audi_cnt").alias("audi_cnt"))
+    )
+
+
+def _unreadable(value: str) -> F.Column:
+    """Whether the load reads the text of a chart's field as NULL; false for fields that stay text."""
+    rules = {"openDt": coerce_date_sql(value)}
+    arms = []
+    for chart in LIST_FIELD:
+        for name, kind in entry_fields(chart):
+            if kind == DEC:
+                rules[name] = decimal_text_sql(value)
+            elif kind != STR:
+                rules[name] = integer_text_sql(value, kind.simpleString())
+            if name in rules:
+                arms.append(f"WHEN chart = '{chart}' AND field = '{name}' THEN ({rules[name]}) IS NULL")
+    return F.expr(f"CASE {' '.join(arms)} ELSE false END")
+
+
+def payload_field_profile(responses: DataFrame) -> DataFrame:
+    """Per chart and entry field, how often it is sent, blank or unreadable.
+
+    The known fields are always listed, other names where they occur. Names and
+    values are counted per distinct pair first, as most values repeat.
+    """
+    charts = classify_envelopes(responses.where("status = 200")).where("__list IS NOT NULL")
+    entries = charts.select("chart", "target_dt", F.explode("__list").alias("entry"))
+    totals = charts.groupBy("chart").agg(F.sum("entry_count").alias("entries"))
+    fields = entries.select(
+        "chart", "target_dt", F.explode(F.expr("try_variant_get(entry, '$', 'map<string,variant>')")).alias("field", "sent")
+    ).select("chart", "field", F.expr("try_variant_get(sent, '$', 'string')").alias("value"), "target_dt")
+    blank = F.expr(f"value IS NULL OR {trim_ws_sql('value')} = ''")
+    values = fields.groupBy("chart", "field", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("target_dt").alias("first_dt"), F.max("target_dt").alias("last_dt")
+    )
+    counted = (
+        values.withColumn("blank", blank)
+        .withColumn("unreadable", ~F.col("blank") & _unreadable("value"))
+        .groupBy("chart", "field")
+        .agg(
+            F.sum("n").alias("sent"),
+            F.sum(F.when(F.col("blank"), F.col("n"))).alias("blank"),
+            F.sum(F.when(F.col("unreadable"), F.col("n"))).alias("unreadable"),
+            F.min("first_dt").alias("first_dt"),
+            F.max("last_dt").alias("last_dt"),
+        )
+    )
+    known = responses.sparkSession.createDataFrame(
+        [(chart, name, True) for chart in LIST_FIELD for name in ENTRY_NAMES], "chart string, field string, known boolean"
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        known.join(counted, ["chart", "field"], "full")
+        .join(totals, "chart", "left")
+        .select(
+            "chart",
+            "field",
+            F.coalesce("known", F.lit(False)).alias("known"),
+            *(F.coalesce(c, zero).alias(c) for c in ("entries", "sent", "blank", "unreadable")),
+            "first_dt",
+            "last_dt",
+        )
+    )
+
+
+def reconcile_runs_to_loads(runs: DataFrame, responses: DataFrame, daily: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per chart job and date, the scheduler's runs beside the data that they should have left.
+
+    ``runs`` has job, state and target_dt. The extract job leaves accepted chart
+    responses, the load jobs leave raw rows. Both sides are counted in one
+    aggregate, so a date with only runs or only data is listed, too.
+    """
+
+    def results(rows: DataFrame, job: str, day: str) -> DataFrame:
+        return rows.select(
+            F.lit(job).alias("job"), F.expr(load_date_sql(day)).alias("run_dt"), F.lit(0).alias("run"),
+            F.lit(0).alias("success"), F.lit(1).alias("result"),
+        )
+
+    jobs = {
+        "daily_chart_extract": (classify_envelopes(responses.where("chart = 'daily'")).where("accepted"), "target_dt"),
+        "daily_chart_load": (daily, "load_dt"),
+        "weekly_chart_extract_load": (weekly, "load_dt"),
+    }
+    events = runs.where(F.col("job").isin(*jobs)).select(
+        "job", F.expr(load_date_sql("target_dt")).alias("run_dt"), F.lit(1).alias("run"),
+        F.when(F.col("state") == "success", 1).otherwise(0).alias("success"), F.lit(0).alias("result"),
+    )
+    for job, (rows, day) in jobs.items():
+        events = events.unionAll(results(rows, job, day))
+    counted = events.where("run_dt IS NOT NULL").groupBy("job", "run_dt").agg(
+        F.sum("run").alias("runs"), F.sum("success").alias("succeeded"), F.sum("result").alias("results")
+    )
+    return counted.withColumn("agrees", (F.col("succeeded") > 0) == (F.col("results") > 0))

@@ -56,10 +56,6 @@ def manifest_entries(spark: SparkSession, manifest: str) -> list[tuple[str, bool
     return [(r["url"], bool(r["mandatory"])) for r in rows]
 
 
-def _key_path(key: str) -> str:
-    return "`" + key + "`"
-
-
 def load_json_ignorecase(lines: DataFrame, schema: StructType = schemas.RAW_DETAIL, column: str = "value") -> JsonLoad:
     """Parse JSON records (one per row of ``column``) matching top-level keys to ``schema`` in any case.
 

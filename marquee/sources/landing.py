@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from marquee import schemas
-from marquee.session import scoped_conf
 
 BOM = "\ufeff"
 LANDING_DATE = "landing_dt"
@@ -32,16 +31,17 @@ _CSV = {
 }
 
 
-def write_daily_csv(rows: DataFrame, folder: str, max_records_per_file: int = 0, split_large_dates: bool = False) -> None:
-    """Land raw daily rows as CSV under ``folder/landing_dt=<date>``, one file per load date.
+def write_chart_csv(rows: DataFrame, folder: str, schema: StructType = schemas.RAW_DAILY, max_records_per_file: int = 0,
+                    split_large_dates: bool = False) -> None:
+    """Land raw chart rows as CSV under ``folder/landing_dt=<date>``, one file per load date.
 
     Every file starts with a byte-order mark and a header line and keeps all
-    21 columns, ``load_dt`` included. Dates in ``rows`` replace their earlier
+    columns of ``schema``, ``load_dt`` included. Dates in ``rows`` replace their earlier
     files; other dates keep theirs. Rows with a NULL load date share one folder.
     With ``split_large_dates`` a date holding many rows may be written by
     several tasks (several files in its folder) instead of one.
     """
-    cols = schemas.column_names(schemas.RAW_DAILY)
+    cols = schemas.column_names(schema)
     out = rows.select(*cols).withColumn(LANDING_DATE, F.col("load_dt"))
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [LANDING_DATE, "showRange", "movieCd"] if split_large_dates else [LANDING_DATE]
@@ -57,19 +57,19 @@ def write_daily_csv(rows: DataFrame, folder: str, max_records_per_file: int = 0,
     writer.csv(folder)
 
 
-def read_daily_csv(spark: SparkSession, paths: str | list[str], mode: str = "FAILFAST") -> DataFrame:
-    """Read landed daily CSV by position with the declared schema; a bad record fails the read."""
+def read_chart_csv(spark: SparkSession, paths: str | list[str], schema: StructType = schemas.RAW_DAILY) -> DataFrame:
+    """Read landed chart CSV by position with the declared schema; a bad record fails the read."""
     reader = (
-        spark.read.schema(schemas.RAW_DAILY)
+        spark.read.schema(schema)
         .options(**_CSV)
         .option("multiLine", "true")
-        .option("mode", mode)
+        .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", "true")
     )
     df = reader.csv(paths)
-    texts = [f.name for f in schemas.RAW_DAILY.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: F.expr(f"nullif(`{c}`, '')") for c in texts}).select(*schemas.column_names(schemas.RAW_DAILY))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.expr(f"nullif(`{c}`, '')") for c in texts}).select(*schemas.column_names(schema))
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
@@ -99,15 +99,6 @@ def read_json_runs(spark: SparkSession, folder: str, key: str = "movieCd",
     runs = spark.read.schema(schema).option("mode", "FAILFAST").json(folder).withColumn(
         "__run", F.regexp_extract(F.col("_metadata.file_path"), "/run=([^/]+)/", 1)
     )
-    latest = F.max("__run").over(Window.partitionBy(key))
-    return runs.withColumn("__latest", latest).where("__run = __latest").select(*schema.fieldNames())
-
-
-def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType = schemas.RAW_DETAIL) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
-
-
-def written_files(spark: SparkSession, folder: str, fmt: str = "text") -> DataFrame:
-    """The data files actually present under ``folder``, as ``url`` (one row per file)."""
-    with scoped_conf(spark, {"spark.sql.files.ignoreMissingFiles": "false"}):
-        return spark.read.format(fmt).load(folder).select(F.col("_metadata.file_path").alias("url")).distinct()
+    latest = runs.groupBy(F.col(key).alias("__key")).agg(F.max("__run").alias("__latest"))
+    is_latest = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__run") == F.col("__latest"))
+    return runs.join(latest, is_latest, "left_semi").select(*schema.fieldNames())

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from marquee import schemas
 from marquee.functions import load_date_sql
 from marquee.session import new_run_dir, scoped_conf
+from marquee.sources.storage import remove_own_folder
 
 RAW_TABLES: dict[str, tuple[StructType, bool]] = {
     "daily_boxoffice": (schemas.RAW_DAILY, True),
@@ -76,6 +77,11 @@ class Lake:
         self._versions: dict[str, tuple[str, object]] = {}
         size_partition_listing(spark)
 
+    @classmethod
+    def shared(cls, spark: SparkSession) -> "Lake":
+        """The lasting lake: databases ``raw_data`` and ``analytics``, stored in the session's warehouse folder."""
+        return cls(spark, spark.conf.get("spark.sql.warehouse.dir"))
+
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, raw_db: str | None = None, mart_db: str | None = None) -> "Lake":
         """A lake of its own: a fresh folder and databases ``<name>_<run>_raw`` and ``<name>_<run>_mart``."""
@@ -145,6 +151,7 @@ class Lake:
             out = spread_by_date(out)
         with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             out.write.insertInto(qualified, overwrite=True)
+        remove_own_folder(self.spark, staged)
 
     def append(self, qualified: str, rows: DataFrame) -> None:
         target = self.spark.table(qualified)
@@ -185,7 +192,7 @@ class Lake:
         written = self.spark.read.schema(rows.schema).parquet(version)
         self._versions[qualified] = (version, rows.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.exists(qualified) and self.spark.table(qualified).schema == rows.schema:
+        if self.exists(qualified) and schemas.ddl(self.spark.table(qualified).schema) == schemas.ddl(rows.schema):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
             self.spark.catalog.refreshTable(qualified)
         else:

@@ -489,3 +489,92 @@ def replaced(base, lo=None, hi=None):
     if lo is not None:
         out = [r for r in out if r[-1] is not None and lo <= r[-1] <= hi]
     return out
+
+
+def with_new_details(base, candidates):
+    """All stored detail rows, and those of candidates that have none yet."""
+    stored = {r["movieCd"] for r in rows(base, "movie_details")}
+    lookup = detail_lookup(base)
+    found = [shaped(c, lookup[c][1]) for c in sorted(candidates - stored) if c in lookup and lookup[c][0]]
+    return [tuple(r.values()) for r in rows(base, "movie_details")] + found
+
+
+def shaped(movie_cd, body):
+    p = project(movie_cd, body)
+    return tuple(cut(v, w) for v, w in zip(p[:9], WIDTHS)) + p[9:]
+
+
+def refreshed_details(base):
+    lookup = {k: v[1] for k, v in detail_lookup(base).items() if v[0]}
+    stored = rows(base, "movie_details")
+    return [tuple(r.values()) for r in stored if r["movieCd"] not in lookup] + [
+        shaped(c, lookup[c]) for c in {r["movieCd"] for r in stored} & set(lookup)
+    ]
+
+
+def people(base, charted):
+    """`charted` holds (movie_cd, sales_amt, audi_cnt) of the staged chart rows."""
+    of_movie = {}
+    for r in rows(base, "movie_details"):
+        for role, column in (("director", "directors"), ("actor", "actors")):
+            for element in r[column] or []:
+                person = parse(element)
+                name = person.get("peopleNm") if isinstance(person, dict) else None
+                if isinstance(name, str) and name:
+                    of_movie.setdefault(r["movieCd"], set()).add((role, name))
+    found = {}
+    for code, sales, admissions in charted:
+        for person in of_movie.get(code, ()) if code else ():
+            movies, all_sales, all_admissions = found.setdefault(person, (set(), [], []))
+            movies.add(code)
+            all_sales.append(sales)
+            all_admissions.append(admissions)
+    total = lambda values: sum(v for v in values if v is not None) if any(v is not None for v in values) else None
+    return [(*person, len(m), total(s), total(a)) for person, (m, s, a) in found.items()]
+
+
+def field_profile(base):
+    sent, entries = {}, {"daily": 0, "weekly": 0}
+    for r in rows(base, "chart_responses"):
+        _, lst = chart_list(parse(r["body"]), r["chart"]) if r["status"] == 200 else (None, None)
+        for e in lst or []:
+            entries[r["chart"]] += 1
+            for k, v in e.items():
+                sent.setdefault((r["chart"], k), []).append((_text(v), r["target_dt"]))
+    out = []
+    for chart, k in set(sent) | {(c, k) for c in entries for k in ENTRY}:
+        values = sent.get((chart, k), [])
+        filled = [v for v, _ in values if v is not None and v.strip(WS)]
+        read = coerce_date if k == "openDt" else lambda v: coerce(k, v, chart)
+        days = [d for _, d in values]
+        out.append((chart, k, k in ENTRY, entries[chart], len(values), len(values) - len(filled),
+                    sum(read(v) is None for v in filled), min(days, default=None), max(days, default=None)))
+    return out
+
+
+def runs_and_loads(base):
+    found = {}
+
+    def add(job, day, place):
+        if day is not None:
+            found.setdefault((job, day), [0, 0, 0])[place] += 1
+
+    for r in rows(base, "run_log"):
+        if r["job"] in ("daily_chart_extract", "daily_chart_load", "weekly_chart_extract_load"):
+            ends = r["interval_end_ts"] or r["logical_ts"]
+            seoul = (ends.astimezone(dt.timezone.utc) if ends.tzinfo else ends) + dt.timedelta(hours=9)
+            add(r["job"], seoul.date(), 0)
+            if r["state"] == "success":
+                add(r["job"], seoul.date(), 1)
+    for r in rows(base, "chart_responses"):
+        if r["chart"] == "daily" and guard(r)[0]:
+            add("daily_chart_extract", load_date(r["target_dt"]), 2)
+    for job, table in (("daily_chart_load", "daily_boxoffice"), ("weekly_chart_extract_load", "weekly_boxoffice")):
+        for r in rows(base, table):
+            add(job, load_date(r["load_dt"]), 2)
+    return [(*key, *n, (n[1] > 0) == (n[2] > 0)) for key, n in found.items()]
+
+
+def charted_codes(base):
+    daily, weekly = ({r["movieCd"] for r in rows(base, f"{c}_boxoffice") if r["movieCd"]} for c in ("daily", "weekly"))
+    return [(c, c in daily, c in weekly) for c in daily | weekly]

@@ -8,7 +8,8 @@ import pytest
 
 import brute as B
 from compare import diff, normalize
-from marquee.plans import jobs
+from marquee import schemas
+from marquee.plans import jobs, models
 
 
 def _same(df, expected):
@@ -34,6 +35,12 @@ CASES = {
     "load_error_report": (lambda s, b: jobs.load_error_report(s, b).select("file_id", "object_key", "line_no", "raw_line"),
                           B.bad_records),
     "ingest_daily_via_csv_landing": (jobs.ingest_daily_via_csv_landing, lambda b: B.ingest_chart(b, "daily")),
+    "ingest_weekly_via_csv_landing": (jobs.ingest_weekly_via_csv_landing,
+                                      lambda b: [r[1:] for r in B.ingest_chart(b, "weekly", {0})]),
+    "refresh_stored_details": (jobs.refresh_stored_details, B.refreshed_details),
+    "payload_field_profile": (jobs.payload_field_profile, B.field_profile),
+    "reconcile_runs_to_loads": (jobs.reconcile_runs_to_loads, B.runs_and_loads),
+    "weekly_detail_candidates": (jobs.weekly_detail_candidates, B.charted_codes),
     "extract_daily_to_files": (jobs.extract_daily_to_files, lambda b: B.ingest_chart(b, "daily")),
     "stream_chart_ingest": (jobs.stream_chart_ingest, lambda b: B.ingest_chart(b, "daily")),
     "stream_weekly_chart_ingest": (jobs.stream_weekly_chart_ingest, lambda b: [r[1:] for r in B.ingest_chart(b, "weekly", {0})]),
@@ -112,23 +119,27 @@ def test_reload_date_range_matches_brute_force(spark, small):
     _same(jobs.reload_date_range(spark, small), B.replaced(small, dt.date(2021, 3, 1), dt.date(2021, 3, 31)))
 
 
+def test_people_box_office_matches_brute_force(spark, odd):
+    staged = jobs.stg_daily_boxoffice(spark, odd).select("movie_cd", "sales_amt", "audi_cnt").collect()
+    _same(jobs.people_box_office(spark, odd), B.people(odd, staged))
+
+
+def _daily_fact(spark, raw_daily, details):
+    daily = spark.createDataFrame(raw_daily, schemas.RAW_DAILY)
+    dim = models.dim_movie(models.stg_movie_info(spark.createDataFrame(details, schemas.RAW_DETAIL)))
+    return [tuple(r) for r in models.fact_daily_movie_stats(models.stg_daily_boxoffice(daily), dim).collect()]
+
+
 def test_nightly_refresh_equals_its_parts(spark, small):
-    from marquee import schemas
-    from marquee.plans import models
-
-    raw_daily = spark.createDataFrame(B.replaced(small), schemas.RAW_DAILY)
-    details = spark.createDataFrame(
-        [tuple(r.values()) for r in B.rows(small, "movie_details")], schemas.RAW_DETAIL
-    )
-    stored = {r["movieCd"] for r in B.rows(small, "movie_details")}
-    lookup = B.detail_lookup(small)
-    cands = {r[6] for r in B.replaced(small) if r[6]}
-    new_rows = []
-    for c in sorted(cands - stored):
-        if c in lookup and lookup[c][0]:
-            p = B.project(c, lookup[c][1])
-            new_rows.append(tuple(B.cut(v, w) for v, w in zip(p[:9], B.WIDTHS)) + p[9:])
-    if new_rows:
-        details = details.unionByName(spark.createDataFrame(new_rows, schemas.RAW_DETAIL))
-    expected = models.fact_daily_movie_stats(models.stg_daily_boxoffice(raw_daily), models.dim_movie(models.stg_movie_info(details)))
-    _same(jobs.nightly_refresh(spark, small), [tuple(r) for r in expected.collect()])
+    raw = B.replaced(small)
+    details = B.with_new_details(small, {r[6] for r in raw if r[6]})
+    _same(jobs.nightly_refresh(spark, small), _daily_fact(spark, raw, details))
+
+
+def test_refresh_of_one_run_date_leaves_all_others(spark, small):
+    batch = B.ingest_chart(small, "daily")
+    day = max(r[-1] for r in batch)
+    loaded = [r for r in batch if r[-1] == day]
+    raw = [r for r in B.delivered_daily(small) if r[-1] != day] + loaded
+    details = B.with_new_details(small, {r[6] for r in loaded if r[6]})
+    _same(jobs.refresh_run_dates(spark, small, [day.strftime("%Y%m%d")]), _daily_fact(spark, raw, details))

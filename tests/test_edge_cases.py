@@ -14,9 +14,11 @@ from marquee.operators import envelope as E
 from marquee.operators import keys as K
 from marquee.plans import ingest, models
 from marquee.plans.incremental import rows_after_watermark
+from marquee.session import shared_dir
 from marquee.sources import landed_files
 from marquee.sources.documents import ManifestError, load_json_ignorecase, load_manifest, write_documents
-from marquee.sources.landing import read_daily_csv, write_daily_csv
+from marquee.sources.landing import read_chart_csv, write_chart_csv
+from marquee.sources.tables import Lake
 
 T0 = dt.datetime(2025, 10, 1, 12, 0, 0)
 
@@ -185,10 +187,10 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     row = ["일별", "20251001~20251001", 1, 1, 0, "OLD", "A", title, "", 1, None, 2, None, 3, 4, 5, None, 6, 7, 8, dt.date(2025, 10, 1)]
     df = spark.createDataFrame([row], schemas.RAW_DAILY)
     folder = str(tmp_path / "landing")
-    write_daily_csv(df, folder)
+    write_chart_csv(df, folder)
     files = list((tmp_path / "landing").glob("landing_dt=*/*.csv"))
     assert len(files) == 1 and files[0].read_bytes().startswith("﻿".encode())
-    back = read_daily_csv(spark, folder).first()
+    back = read_chart_csv(spark, folder).first()
     assert back.movieNm == title and back.openDt is None and back.salesAmt == 1
 
 
@@ -317,3 +319,23 @@ def test_detail_run_appends_an_audit_row(spark, lake):
     assert (audit.keys_received, audit.keys_new, audit.docs_written) == (3, 2, 1)
     assert ingest.ingest_new_details(lake, chart, responses).count() == 0
     assert lake.read(lake.raw("movie_details")).count() == 2
+
+
+def test_only_whole_json_documents_are_accepted(spark):
+    good = daily_body([entry("A")])
+    bodies = [good, good + " trailing", good + "," + good, f" {good}\n", good.replace('{"boxOfficeResult"', '{"x": 1, "x": 2, "boxOfficeResult"', 1)]
+    rows = [(i, "daily", None, "20251001", dt.datetime(2025, 10, 2), 200, body) for i, body in enumerate(bodies)]
+    got = {r.response_id: r.accepted for r in E.envelope_guard(responses(spark, rows)).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: True, 4: True}
+
+
+def test_detail_documents_may_repeat_names_but_not_trail(spark):
+    info = '{"movieInfoResult": {"movieInfo": {"movieNm": "old", "movieNm": "new"}}}'
+    rows = [(1, "A", dt.datetime(2025, 1, 1), 200, 5, info), (2, "B", dt.datetime(2025, 1, 1), 200, 5, info + "x")]
+    found = D.detail_lookup(spark.createDataFrame(rows, schemas.DETAIL_RESPONSES))
+    assert {r.movie_cd: r.accepted for r in found.collect()} == {"A": True, "B": False}
+    assert [r.movieNm for r in D.project_detail(found.where("accepted")).collect()] == ["new"]
+
+
+def test_shared_tables_do_not_lie_in_the_checkpoint_folder(spark):
+    assert not Lake.shared(spark).path("x").startswith(shared_dir(spark))

@@ -62,7 +62,7 @@ def test_live_daily_chain_loads_fetched_charts(spark, tmp_path, lake):
     body = {"boxOfficeResult": {"boxofficeType": "일별", "showRange": "20251001~20251001", "dailyBoxOfficeList": [entry]}}
     (folder / "20251001.json").write_text(json.dumps(body, ensure_ascii=False), encoding="utf-8")
     dates = spark.createDataFrame([("20251001",), ("20251002",)], "target_dt string")
-    result = ingest.fetch_and_ingest_daily(lake, dates, f"file://{folder}/{{target_dt}}.json")
+    result = ingest.fetch_and_ingest_chart(lake, dates, f"file://{folder}/{{target_dt}}.json")
     rows = lake.read(result.table).collect()
     assert [(r.movieCd, r.salesAmt, r.load_dt) for r in rows] == [("A", None, dt.date(2025, 10, 1))]
     assert lake.read(lake.raw("daily_boxoffice_responses")).count() == 2
