@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import row_function, utf8
+from marquee.llm.columns import row_function, stored, utf8
 from marquee.llm.spans import merged
 
 #: Words per pattern.
 PATTERN_WORDS = 10
 #: Words per block of the shift table.
 BLOCK_WORDS = 3
-#: Benchmark text, in bytes, that one search looks for; a larger benchmark takes several searches.
+#: Benchmark text, in bytes, that one pass over the documents looks for; a larger benchmark takes several passes.
 SEARCH_BYTES = 8_000_000
 
 _FOLDED = bytes(
@@ -120,23 +120,43 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[str, bytes |
         yield block
 
 
-def benchmark_hits(benchmark: DataFrame, search_bytes: int = SEARCH_BYTES) -> Column:
-    """A column for documents, over their `text`: what of the benchmark occurs in it.
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, search_bytes: int = SEARCH_BYTES) -> DataFrame:
+    """What of the benchmark occurs in each document.
 
-    A struct of n_words, spans (disjoint word ranges, end exclusive) and items
-    (ids of the items found). The benchmark is read in blocks of `search_bytes`;
-    each block is one search over all documents, in the same stage.
+    Columns: document (all columns of the document as a struct) and found, a
+    struct of n_words, spans (disjoint word ranges, end exclusive) and items
+    (ids of the items found).
+
+    The benchmark is searched for in blocks of `search_bytes`, so that neither
+    the driver nor a task ever holds more than that. Every block but the last
+    is a pass of its own, which stores the few documents it hits; the last pass
+    adds them up.
     """
-    found = F.lit(None).cast("struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>")
-    searched = False
-    for block in _blocks(benchmark, search_bytes):
-        found, searched = _search(searches_for(block), utf8(), found), True
-    return found if searched else _search([], utf8(), found)
+    text = F.col("text").cast("string")
+    rows = documents.select(
+        F.struct("*").alias("document"),
+        utf8().alias("utf8"),
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    before = F.lit(None).cast("struct<spans:array<struct<start:bigint,end:bigint>>,items:array<string>>")
+    blocks = _blocks(benchmark, search_bytes)
+    block, hits = next(blocks, []), None
+    for following in blocks:
+        found = rows.select("id", "text_hash", _search(searches_for(block), F.col("utf8"), before).alias("found"))
+        hit = stored(found.where("size(found.spans) > 0").select("id", "text_hash", "found.spans", "found.items"), "hits")
+        hits = hit if hits is None else hits.unionAll(hit)
+        block = following
+    if hits is not None:
+        both = F.struct(*(F.flatten(F.collect_set(c)).alias(c) for c in ("spans", "items")))
+        rows = rows.join(hits.groupBy("id", "text_hash").agg(both.alias("before")), ["id", "text_hash"], "left")
+        before = F.col("before")
+    return rows.select("document", _search(searches_for(block), F.col("utf8"), before).alias("found"))
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage occurs, with all their columns."""
-    return documents.where(F.size(benchmark_hits(benchmark)["spans"]) == 0)
+    return benchmark_hits(documents, benchmark).where("size(found.spans) = 0").select("document.*")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -145,10 +165,10 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
     Columns: doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted item ids,
     comma-joined), contaminated, spans (word ranges).
     """
-    found = documents.select("doc_id", benchmark_hits(benchmark).alias("found"))
+    found = benchmark_hits(documents.select("doc_id", "text"), benchmark)
     n_hit = F.aggregate("found.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
-        "doc_id",
+        "document.doc_id",
         "found.n_words",
         n_hit.alias("n_hit"),
         F.size("found.items").cast("bigint").alias("n_items"),

@@ -30,10 +30,9 @@ def test_matches_a_search_for_every_window(spark):
     items += [(20, None), (21, ""), (3, items[3][1]), (22, "É 漢字 2")]
     texts = [", ".join(picked.choices(few, k=picked.randrange(60))).upper() for _ in range(40)] + ODD_TEXTS + ["é É 漢字 2"]
     benchmark = spark.createDataFrame(items, ITEM)
-    for block in (60, 8_000_000):
-        frame = documents(spark, texts)
-        found = frame.select("doc_id", decontamination.benchmark_hits(benchmark, block).alias("f")).collect()
-        for row in found:
+    for block in (200, 8_000_000):
+        found = decontamination.benchmark_hits(documents(spark, texts), benchmark, block)
+        for row in found.selectExpr("document.doc_id", "found as f").collect():
             n_words, n_hit, names = brute(texts[row.doc_id], items)
             assert row.f.n_words == n_words
             assert sum(s.end - s.start for s in row.f.spans) == n_hit
