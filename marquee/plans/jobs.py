@@ -321,7 +321,9 @@ def weekly_chart_source(spark: SparkSession, base_dir: str, week_mode: int = 0)
 
 
 def max_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.max_watermark(_fact_daily(spark, base_dir), _fact_weekly(spark, base_dir))
+    """Latest periods of both facts, found without building them: no join and no choice of delivery changes a day."""
+    days = _read(spark, base_dir, "daily_boxoffice").select(F.expr(compact_date_sql("`showRange`")).alias("dt"))
+    return reports.max_watermark(days, stg_weekly_boxoffice(spark, base_dir))
 
 
 # -- reports ------------------------------------------------------------------

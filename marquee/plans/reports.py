@@ -140,7 +140,7 @@ def missing_chart_dates(responses: DataFrame, start: _dt.date, end: _dt.date) ->
 
 
 def max_watermark(fact_daily: DataFrame, fact_weekly: DataFrame) -> DataFrame:
-    """Latest non-NULL dt of the daily fact and greatest year_week_time of the weekly fact.
+    """Latest non-NULL dt of daily rows and greatest year_week_time of weekly rows (facts, or what they are made of).
 
     One aggregate over the union of both columns: no join is needed to put two
     scalars side by side.
