@@ -30,7 +30,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 #: Words of the mix per word of the input, and the most that one source may be repeated.
 EPOCHS, MOST_REPEATS = 1.5, 2.0
 #: Ranges into which each source is split to number its words, and slots that one row is expanded to.
-RANGES, SLOT_GROUP = 1024, 4096
+RANGES, SLOT_GROUP = 65_536, 4096
 #: Rounds of the pseudorandom permutation.
 ROUNDS = 20
 
