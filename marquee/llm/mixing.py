@@ -116,9 +116,8 @@ def drawn_slots(targets: DataFrame) -> DataFrame:
     so_far = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, -1)
     counts = (
         targets.where("source_size > 0")
-        .withColumn("slots", F.round(F.col("target") / BLOCK_WORDS).cast("bigint"))
         .withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
-        .withColumn("slots", F.least("slots", (MOST_REPEATS * F.col("blocks")).cast("bigint")))
+        .withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("bigint"))
         .withColumn("start", F.coalesce(F.sum("slots").over(so_far), F.lit(0)))
         .withColumn("total", F.sum("slots").over(Window.partitionBy(F.lit(0))))
         .where("slots > 0")
