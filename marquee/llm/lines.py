@@ -1,16 +1,17 @@
 """Removes runs of lines that repeat across documents.
 
-A text is cut into chunks of lines at boundaries that its content chooses: a
-rolling hash over the last lines ends a chunk where it is a multiple of a small
-number, unless it also is one line before. A run of lines that occurs in several texts is therefore cut alike in
-all of them, wherever it stands. Chunks of several lines whose hash occurs more
-than once are compared byte by byte, and all but the first occurrence (smallest
-doc_id, then first in the text) are removed.
-
-Single lines and chunks of blank lines are never removed. Null texts stay null,
-and a text whose lines all go becomes empty. Rows that repeat an id and a text
-are copies of one document and lose the same lines. Documents without an id
-come before all others.
+A rolling hash over the hashes of neighbouring lines is taken at every line. A
+chunk goes on as long as the rolling hash is one that the corpus has several
+times, and ends where it is not. Its boundaries thus follow from what the lines
+say, wherever they stand in a text. Before anything is removed, the lines behind
+equal hashes are compared byte by byte; the first occurrence (smallest doc_id,
+then first in the text) stays.
+
+Chunks have two lines at least: a single repeated line stays. Blank lines don't
+count as lines, and only go together with the lines around them. Where a run of
+lines follows on itself, it stays once. Null texts stay null, and a text whose
+lines all go becomes empty. Rows that repeat an id and a text are copies of one
+document and lose the same lines. Documents without an id come before all others.
 """
 
 from __future__ import annotations
@@ -21,36 +22,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import row_function, rows_function, stored, utf8
-from marquee.llm.hashing import SpanHasher
+from marquee.llm.hashing import SpanHasher, mix
+from marquee.llm.spans import merged
 
-#: Lines that the rolling hash sees, and the number of which it must be a multiple to end a chunk.
-#: Chunks have two lines at least and four on average.
-ROLLED_LINES, CUT_MULTIPLE = 2, 2
+#: Lines that the rolling hash sees, which is also the least number of lines that are removed.
+ROLLED_LINES = 2
 #: Stands for a missing id.
 NO_ID = -(2**63)
 
-_CHUNK = pa.struct([("hash", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_ROLLED = pa.struct([("hash", pa.int64()), *_SPAN])
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_chunks(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends (in bytes, with the last newline) of the chunks of several lines."""
+def rolled_lines(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rolling hash at each line that others follow, and the bytes [start, end) that it covers."""
     text = text or b""
     closed = text if text.endswith(b"\n") else text + b"\n"
-    ends = np.flatnonzero(np.frombuffer(closed, np.uint8) == 10) + 1
+    codes = np.frombuffer(closed, np.uint8)
+    ends = np.flatnonzero(codes == 10) + 1
     starts = np.concatenate(([0], ends[:-1]))
-    hasher = SpanHasher(closed)
-    rolled = hasher.spans(starts[: len(starts) - ROLLED_LINES + 1], ends[ROLLED_LINES - 1 :])
-    ends_chunk = rolled % np.uint64(CUT_MULTIPLE) == 0
-    ends_chunk[1:] &= ~ends_chunk[:-1]
-    cuts = np.flatnonzero(ends_chunk) + ROLLED_LINES
-    bounds = np.unique(np.concatenate(([0], cuts, [len(starts)])))
-    pairs = [
-        (starts[a], ends[b - 1])
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-        if b - a > 1 and not closed[starts[a] : ends[b - 1]].isspace()
-    ]
-    first, last = np.array(pairs, np.int64).reshape(-1, 2).T
-    return hasher.spans(first, last).view(np.int64), first, np.minimum(last, len(text))
+    printed = np.concatenate(([0], np.cumsum((codes != 32) & ((codes < 9) | (codes > 13)))))
+    filled = printed[ends] > printed[starts]
+    starts, ends = starts[filled], ends[filled]
+    n = max(0, len(starts) - ROLLED_LINES + 1)
+    lines, rolled = SpanHasher(closed).spans(starts, ends), np.zeros(n, np.uint64)
+    for k in range(ROLLED_LINES):
+        rolled = rolled * _FACTOR + lines[k : k + n]
+    return mix(rolled).view(np.int64), starts[:n], np.minimum(ends[len(ends) - n :], len(text))
 
 
 def _identified(documents: DataFrame, *columns: Column | str) -> DataFrame:
@@ -59,31 +58,40 @@ def _identified(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select(key, F.xxhash64(F.col("text").cast("string")).alias("text_hash"), *columns)
 
 
+def _chunks(spans: list[dict]) -> list[dict]:
+    return [{"start": start, "end": end} for start, end in merged([(s["start"], s["end"]) for s in spans])]
+
+
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Chunks that an earlier document or an earlier place in the same document has, too.
+    """Chunks whose lines an earlier document or an earlier place in the same document has, too.
 
-    Columns: id, text_hash, removed (array of start and end in bytes).
+    Columns: id, text_hash, removed (array of start and end in bytes, disjoint and in order).
     """
-    found = _identified(documents, F.explode(rows_function(line_chunks, _CHUNK)(utf8())).alias("chunk"))
-    found = stored(found.select("id", "text_hash", "chunk.*"), "line-chunks")
+    found = _identified(documents, F.explode(rows_function(rolled_lines, _ROLLED)(utf8())).alias("rolled"))
+    found = stored(found.select("id", "text_hash", "rolled.*"), "rolled-lines")
     several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = (
-        found.join(several, "hash").groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("chunks"))
+        found.join(several, "hash").groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    cut = F.col("text").substr(F.col("chunk.start").cast("int") + 1, (F.col("chunk.end") - F.col("chunk.start")).cast("int"))
+
+    def with_lines(span: Column) -> Column:
+        cut = F.col("text").substr(span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int"))
+        return F.struct(span.alias("span"), F.rtrim(cut.cast("string"), F.lit("\n")).alias("lines"))
+
     pieces = (
         _identified(documents, utf8().alias("text"))
         .join(wanted, ["id", "text_hash"])
-        .select("id", "text_hash", "text", F.explode("chunks").alias("chunk"))
-        .select("id", "text_hash", "chunk", F.rtrim(cut.cast("string"), F.lit("\n")).alias("lines"))
+        .select("id", "text_hash", F.explode(F.transform("spans", with_lines)).alias("piece"))
+        .select("id", "text_hash", "piece.*")
     )
     pieces = stored(pieces, "line-pieces")
-    firsts = pieces.groupBy("lines").agg(F.min(F.struct("id", "chunk.start")).alias("first"))
+    firsts = pieces.groupBy("lines").agg(F.min(F.struct("id", "span.start")).alias("first"))
     return (
         pieces.join(firsts, "lines")
-        .where(F.struct("id", "chunk.start") != F.col("first"))
+        .where(F.struct("id", "span.start") != F.col("first"))
         .groupBy("id", "text_hash")
-        .agg(F.array_sort(F.collect_set("chunk")).alias("removed"))
+        .agg(F.collect_set("span").alias("spans"))
+        .select("id", "text_hash", row_function(_chunks, pa.list_(_SPAN))("spans").alias("removed"))
     )
 
 

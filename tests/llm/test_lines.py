@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 from marquee.llm import lines
@@ -6,18 +7,18 @@ from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
 def brute(texts):
-    """Texts without the chunks that came before."""
+    """Texts without the lines that are, with the next or last filled line, in an earlier place."""
     seen, out = set(), []
     for text in texts:
-        data = (text or "").encode()
-        kept, at = [], 0
-        for _, start, end in zip(*(x.tolist() for x in lines.line_chunks(data)), strict=True):
-            chunk = data[start:end].rstrip(b"\n")
-            if chunk in seen:
-                kept.append(data[at:start])
-                at = end
-            seen.add(chunk)
-        out.append(None if text is None else b"".join([*kept, data[at:]]).decode())
+        found = re.findall(r"[^\n]*\n|[^\n]+$", text or "")
+        filled = [i for i, line in enumerate(found) if line.strip(" \t\n\r\v\f")]
+        gone = set()
+        for a, b in zip(filled, filled[1:]):
+            pair = "".join(found[a : b + 1]).rstrip("\n")
+            if pair in seen:
+                gone.update(range(a, b + 1))
+            seen.add(pair)
+        out.append(None if text is None else "".join(x for i, x in enumerate(found) if i not in gone))
     return out
 
 
@@ -29,7 +30,8 @@ def corpus():
         own = [prose(9000 + 50 * k + i, 6) for i in range(picked.randrange(12))]
         at = picked.randrange(len(own) + 1)
         texts.append("\n".join(own[:at] + picked.choice(shared) + own[at:]) + picked.choice(["", "\n"]))
-    return texts + ODD_TEXTS + ODD_TEXTS + texts[:3]
+    spaced = ["a b\n\nc d\n \ne", "x\na b\n\nc d\n\ny", "a b\nc d", "c d\n\ny\n\n", "r\nr\nr\nr\ns", "\x1c\nq\n\x1c\nq"]
+    return texts + ODD_TEXTS + ODD_TEXTS + texts[:3] + spaced
 
 
 def test_matches_one_pass_in_order(spark):
@@ -44,13 +46,14 @@ def test_matches_one_pass_in_order(spark):
         assert (found[i].source, found[i].lines) == (f"s{i % 3}", 3)
 
 
-def test_long_shared_passages_mostly_go_wherever_they_stand(spark):
-    passage = [prose(i, 8) for i in range(40)]
+def test_shared_passages_go_wherever_they_stand(spark):
+    passage = [prose(i, 8) for i in range(3)]
     texts = ["\n".join([prose(500 + k, 4)] * (k % 3) + passage + [prose(600 + k, 4)]) for k in range(20)]
     rows = {r.doc_id: r.text for r in lines.line_report(documents(spark, texts)).collect()}
     left = Counter(line for text in rows.values() for line in text.split("\n"))
     assert rows[0] == texts[0]
-    assert sum(left[p] == 1 for p in passage) > 30
+    assert all(left[p] == 1 for p in passage)
+    assert all(left[prose(600 + k, 4)] == 1 for k in range(20))
 
 
 def test_missing_and_repeated_ids_and_empty_table(spark):
