@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Two fixed rules reject very short and very repetitive texts. Further rules
-compare one measure of a text with a cutoff. The cutoffs are chosen per
-language from labelled documents: a cutoff is only eligible if the exact
-binomial test shows, at the stated confidence shared among all cutoffs of all
-languages and rules, that it rejects at most a small part of the good
-documents. Where too few labels exist for that, a rule rejects nothing.
+compare one measure of a text with a cutoff. Their cutoffs are chosen per
+language on one half of the labelled documents, the most useful rule first. The
+other half certifies them: rules join one at a time, as long as the exact
+binomial test shows that all of them together reject at most a small part of
+the language's good documents. Since the first failure ends the sequence, only
+the number of languages divides the allowed error. Where too few labels exist
+for the test, no rule but the fixed ones rejects anything.
 
 Words are maximal runs without ASCII white space. Null and empty texts have no
 words and fail the fixed rules. Documents without a language form a stratum of
@@ -19,7 +21,7 @@ from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import row_function, stored, utf8
@@ -30,8 +32,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 #: Words per window in which repetition is counted.
 REPEAT_WINDOW = 5
 #: Largest part of a language's good documents that all certified rules together may reject, and the
-#: probability that any certified cutoff breaks its share of it.
-FALSE_REJECTIONS, ERROR_PROBABILITY = 0.02, 0.05
+#: probability that this is broken in any language.
+FALSE_REJECTIONS, ERROR_PROBABILITY = 0.05, 0.05
 #: Candidate cutoffs of each measure; a document is rejected if its measure is above the cutoff.
 CUTOFFS = {
     "symbols_per_word": (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 1.0, 1.5, 2.0),
@@ -102,41 +104,64 @@ def rate_is_below(rejected: int, total: int, rate: float, error: float) -> bool:
     return sum(exp(choose(k) + k * log(rate) + (total - k) * log1p(-rate)) for k in range(rejected + 1)) <= error
 
 
+def _chosen_rules(labelled: DataFrame) -> DataFrame:
+    """For each stratum its useful rules, the most useful first: stratum and rules (structs of loss, measure, cutoff)."""
+    tests = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff")) for m, cs in CUTOFFS.items() for c in cs]
+    above = F.col("value") > F.col("test.cutoff")
+    counted = (
+        labelled.withColumn("test", F.explode(F.array(*tests)))
+        .withColumn("value", F.col("measures")[F.col("test.measure")])
+        .groupBy("stratum", "test")
+        .agg(
+            (F.count_if(~F.col("good") & above) / F.greatest(F.count_if(~F.col("good")), F.lit(1))).alias("caught"),
+            (F.count_if(F.col("good") & above) / F.greatest(F.count_if("good"), F.lit(1))).alias("lost"),
+        )
+        .withColumn("gain", F.col("caught") - LOSS_WEIGHT * F.col("lost"))
+    )
+    best = (
+        counted.where("gain > 0")
+        .groupBy("stratum", "test.measure")
+        .agg(F.max(F.struct("gain", "test.cutoff")).alias("best"))
+    )
+    rule = F.struct((-F.col("best.gain")).alias("loss"), "measure", "best.cutoff")
+    return best.groupBy("stratum").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
+
+
 def certified_cutoffs(
     labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR_PROBABILITY
 ) -> DataFrame:
     """The certified cutoff of each rule in each stratum.
 
-    `labelled` has stratum, statistics (see statistics_of) and good (boolean).
-    Returns stratum and cutoffs, a map from measure to cutoff; measures without
-    a certified and useful cutoff are absent.
+    `labelled` has doc_id, stratum, statistics (see statistics_of) and good
+    (boolean). Returns stratum and cutoffs, a map from measure to cutoff;
+    measures without a certified and useful cutoff are absent.
     """
-    tests = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff")) for m, cs in CUTOFFS.items() for c in cs]
-    measure = _measures(F.col("statistics"))
-    value = F.coalesce(*(F.when(F.col("test.measure") == m, v) for m, v in measure.items()))
-    counted = (
-        labelled.where(~_base_failed(F.col("statistics")))
-        .withColumn("test", F.explode(F.array(*tests)))
-        .groupBy("stratum", "test")
-        .agg(
-            F.count_if("good").alias("good"),
-            F.count_if(~F.col("good")).alias("bad"),
-            F.count_if(F.col("good") & (value > F.col("test.cutoff"))).alias("lost"),
-            F.count_if(~F.col("good") & (value > F.col("test.cutoff"))).alias("caught"),
-        )
-        .withColumn("strata", F.size(F.collect_set(F.struct("stratum")).over(Window.partitionBy("test"))))
+    measures = F.create_map(*(x for m, v in _measures(F.col("statistics")).items() for x in (F.lit(m), v)))
+    halves = labelled.where(~_base_failed(F.col("statistics"))).select(
+        "stratum", "good", measures.alias("measures"), F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")
     )
-    share, tried = false_rejections / len(CUTOFFS), len(tests)
+    chosen = stored(_chosen_rules(halves.where("half = 0")), "quality-rules")
+    rejects = F.transform("rules", lambda r: F.col("measures")[r["measure"]] > r["cutoff"])
     certified = row_function(
-        lambda lost, good, strata: rate_is_below(lost, good, share, error / (tried * strata)), pa.bool_()
+        lambda lost, good, strata: rate_is_below(lost, good, false_rejections, error / strata), pa.bool_()
     )
-    gain = F.col("caught") / F.greatest("bad", F.lit(1)) - LOSS_WEIGHT * F.col("lost") / F.greatest("good", F.lit(1))
+    joined = (
+        halves.where("half = 1 and good")
+        .join(chosen, "stratum")
+        .withColumn("first", F.array_position(rejects, True))
+        .withColumn("n_rules", F.explode(F.sequence(F.lit(1), F.size("rules"))))
+        .groupBy("stratum", "rules", "n_rules")
+        .agg(F.count_if(F.col("first").between(1, F.col("n_rules"))).alias("lost"), F.count(F.lit(1)).alias("good"))
+        .withColumn("strata", F.lit(chosen.count()))
+        .withColumn("failed", ~certified("lost", "good", "strata"))
+    )
+    n_certified = F.coalesce(F.min(F.when(F.col("failed"), F.col("n_rules"))) - 1, F.max("n_rules"))
+    kept = F.transform(F.slice("rules", 1, F.col("n")), lambda r: F.struct(r["measure"], r["cutoff"]))
     return (
-        counted.where(certified("lost", "good", "strata") & (gain > 0))
-        .groupBy("stratum", "test.measure")
-        .agg(F.max_by("test.cutoff", F.struct(gain, "test.cutoff")).alias("cutoff"))
-        .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+        joined.groupBy("stratum", "rules")
+        .agg(n_certified.alias("n"))
+        .where("n > 0")
+        .select("stratum", F.map_from_entries(kept).alias("cutoffs"))
     )
 
 
@@ -145,7 +170,7 @@ def _judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     stratum = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     measured = documents.select("doc_id", stratum.alias("stratum"), statistics_of(utf8()).alias("statistics"))
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    cutoffs = stored(certified_cutoffs(measured.join(good, "doc_id")), "quality-cutoffs")
+    cutoffs = stored(certified_cutoffs(stored(measured.join(good, "doc_id"), "labelled")), "quality-cutoffs")
     judged = documents.select(
         F.struct("*").alias("document"), stratum.alias("stratum"), statistics_of(utf8()).alias("statistics")
     ).join(cutoffs, "stratum", "left")

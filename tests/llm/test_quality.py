@@ -48,6 +48,16 @@ def test_certified_rules_reject_bad_documents_and_keep_good_ones(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(3000))
 
 
+def test_rules_that_reject_many_good_documents_are_not_certified(spark):
+    stats = "named_struct('n_words', 100L, 'word_chars', {}, 'n_symbols', {}, 'n_dup_lines', 0L, 'n_repeat_words', 0L, 'n_lines', 9L)"
+    wordy = stats.format("if(good and id % 5 > 0, 500L, 1600L)", "if(good, 0L, 90L)")
+    labelled = spark.range(4000).selectExpr("id", "id as doc_id", "id % 2 as stratum", "id % 8 > 1 as good")
+    rows = quality.certified_cutoffs(labelled.selectExpr("*", f"{wordy} as statistics")).collect()
+    assert {r.stratum: r.cutoffs for r in rows} == {s: {"symbols_per_word": 0.7} for s in (0, 1)}
+    few = labelled.where("id < 100").selectExpr("*", f"{wordy} as statistics")
+    assert quality.certified_cutoffs(few).count() == 0
+
+
 def test_few_labels_certify_nothing(spark):
     frame = documents(spark, ["## " * 3 + prose(1, 30), prose(2, 30)], lang=None)
     labels = spark.createDataFrame([(0, 0, 0), (1, 1, 0)], LABEL)
