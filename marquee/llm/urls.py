@@ -7,8 +7,9 @@ paths are read segment by segment. A segment that is a number or identifier, or
 one of many rare siblings, becomes a wildcard; so does a segment whose share of
 blocked addresses does not differ significantly from that of its siblings. A
 template is blocked if the share of blocked addresses among its labelled ones,
-smoothed by the same template's share on all hosts, is high enough. Labels are
-the verdicts of the rules.
+smoothed by the same template's share on all hosts, is high enough. What is
+known of other hosts never blocks alone: a template without blocked addresses on
+its own host is allowed. Labels are the verdicts of the rules.
 
 A null address, or one without "://", has an empty host and path and is judged
 like others. Repeated rows are each judged; they count as often as they occur.
@@ -115,13 +116,14 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
         "host",
         "template",
         ((F.col("blocked") + PRIOR_WEIGHT * F.col("prior")) / (F.col("labelled") + PRIOR_WEIGHT)).alias("blocked_share"),
+        (F.col("blocked") > 0).alias("supported"),
     )
     return templates.join(shares, ["host", "template"]).select(
         "host",
         "path",
         "template",
         "blocked_share",
-        F.when(F.col("blocked_share") >= BLOCKED_SHARE, "block").otherwise("allow").alias("learned"),
+        F.when(F.col("supported") & (F.col("blocked_share") >= BLOCKED_SHARE), "block").otherwise("allow").alias("learned"),
     )
 
 

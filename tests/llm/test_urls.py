@@ -34,10 +34,23 @@ def test_templates_learn_from_the_rules(spark):
     found = {(r.host, r.path.split("/")[1]): (r.template, r.verdict) for r in urls.url_verdicts(pages, rules).collect()}
     assert found["shop.net", "es"] == ("/es/*", "block")
     assert found["shop.net", "de"] == ("/de/*", "allow")
-    assert found["other.org", "es"] == ("/es/*", "block")
+    assert found["other.org", "es"] == ("/es/*", "allow")
     assert found["other.org", "de"] == ("/de/*", "allow")
 
 
+def test_other_hosts_alone_block_nothing(spark):
+    listed = [f"http://{host}/en/{i}" for i in range(60) for host in ("example.com", "clean.org", "clean.net")]
+    listed += [f"http://shop.net/{kind}/{i}{end}" for i in range(40) for kind, end in (("a", "/x"), ("b", "/x"), ("a", "/y"))]
+    rules = (("example.com", "/en/", "block"), *(("shop.net", f"/{k}/{i}/x", "block") for k in "ab" for i in range(20)))
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(listed)], PAGE)
+    rows = urls.url_verdicts(pages, rules).collect()
+    assert {(r.host, r.verdict) for r in rows if "/en/" in r.path} == {
+        ("example.com", "block"), ("clean.org", "allow"), ("clean.net", "allow")
+    }
+    unruled = {r.path.rsplit("/", 1)[1]: r.verdict for r in rows if r.host == "shop.net" and r.rule is None}
+    assert unruled == {"x": "block", "y": "allow"}
+
+
 def test_many_rare_siblings_become_a_wildcard(spark):
     listed = [f"http://a.org/user/{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(100)]
     rows = urls.url_verdicts(spark.createDataFrame([(i, u, None) for i, u in enumerate(listed)], PAGE)).collect()
