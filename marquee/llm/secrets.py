@@ -2,9 +2,10 @@
 
 Three fixed patterns come first: assignments to well-known names, access keys
 and long hexadecimal strings. Then source and configuration syntax is read as
-pairs of a name and a literal; constants carry their literal to the names they
-are assigned to, and a literal is reported when it reaches a name that sounds
-secret and looks like a credential.
+pairs of a name and a literal, also where a type stands between them or the name
+is a quoted subscript; constants carry their literal to the names they are
+assigned to, and a literal is reported when it reaches a name that sounds secret
+and looks like a credential.
 
 All positions are code points, with exclusive ends. A null text counts as
 empty. Repeated rows are each scanned.
@@ -31,7 +32,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_OPERATOR = re.compile(r"""["']?[ \t]*(?::=|=>|[=:])[ \t]*(?=[^\s=:>])""")
+#: An operator, with the quoted subscript before it, if there is one.
+_OPERATOR = re.compile(
+    r"""(?:\[[ \t]*[A-Za-z]{0,2}(?:"([^"\n]+)"|'([^'\n]+)')[ \t]*\]|["'])?[ \t]*(?::=|=>|[=:])[ \t]*(?=[^\s=:>])"""
+)
+_TYPE_NAME = r"""["'&*?]*(?:\w+[ ])?[A-Za-z_][\w.:]*[?!]?"""
+_TYPE = re.compile(rf"{_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME})*[ \t]*")
 _VALUE = re.compile(r"""[A-Za-z_]{0,2}"((?:[^"\\\n]|\\.)*)"|[A-Za-z_]{0,2}'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+)""")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -79,12 +85,31 @@ def _name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
+def _is_type(text: str) -> bool:
+    """Whether a text reads as a type, whatever stands in its brackets."""
+    outer, depth = [], 0
+    for c in text:
+        depth += c in "[<"
+        if not depth:
+            outer.append(c)
+        depth -= c in "]>"
+    return depth == 0 and _TYPE.fullmatch("".join(outer)) is not None
+
+
 def secret_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a name that sounds secret, directly or through constants."""
     values: dict[str, tuple[int, int]] = {}
     found = set()
+    declared, type_start = "", 0
     for operator in _OPERATOR.finditer(text) if "=" in text or ":" in text else ():
-        name = _name_before(text, operator.start())
+        nearest = operator[1] or operator[2] or _name_before(text, operator.start())
+        name = nearest
+        if operator[0].rstrip(" \t").endswith(":"):
+            declared, type_start = (nearest, operator.end()) if nearest else (declared, type_start)
+        elif declared:
+            if _is_type(text[type_start : operator.start()]):
+                name = declared
+            declared = ""
         value = _VALUE.match(text, operator.end())
         if not name or not value:
             continue
@@ -95,7 +120,7 @@ def secret_literals(text: str) -> list[tuple[int, int]]:
         elif group == 3 and not re.search("[0-9]", literal):
             continue  # a bare word is a reference or prose, not a literal
         values[name] = span
-        if name_score(name) * value_score(text[slice(*span)]) >= LEAST_SCORE:
+        if max(name_score(name), name_score(nearest)) * value_score(text[slice(*span)]) >= LEAST_SCORE:
             found.add(span)
     return sorted(found)
 

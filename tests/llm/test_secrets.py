@@ -52,5 +52,20 @@ def test_constants_carry_their_literal():
     assert literals('DEFAULT = "Zk9#fQ2!bb"\nlabel = DEFAULT') == []
 
 
+def test_types_between_name_and_literal():
+    for kind in ("str", "str | None", "Optional[dict[str, str]]", "&'static str", "std::string", "Map<string, string>", '"Text"', "string?"):
+        assert literals(f'password: {kind} = "hunter2Abcd99"') == ["hunter2Abcd99"], kind
+        assert literals(f'color: {kind} = "hunter2Abcd99"\ndef f(password: {kind}): ...') == [], kind
+    assert literals('note: passphrase = "hunter2Abcd99"') == ["hunter2Abcd99"]
+    assert literals('DEFAULT: str = "hunter2Abcd99"\npassphrase: str = DEFAULT') == ["hunter2Abcd99"]
+
+
+def test_subscripts_are_names():
+    assert literals('os.environ["SECRET_KEY"] = "hunter2Abcd99"') == ["hunter2Abcd99"]
+    assert literals("config['db'][ 'password' ]='hunter2Abcd99'") == ["hunter2Abcd99"]
+    assert literals('config["password"]: str = "hunter2Abcd99"') == ["hunter2Abcd99"]
+    assert literals('config["color"] = "hunter2Abcd99"') == []
+
+
 def test_empty_table(spark):
     assert secrets.secret_report(documents(spark, [])).count() == 0
