@@ -26,8 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marquee.llm.columns import row_function
-
 
 @dataclass(frozen=True)
 class Markup:
@@ -130,6 +128,19 @@ class _Conversation:
 
 #: Characters of formatted text after which a batch of output is handed on.
 _BATCH_CHARS = 8_000_000
+#: Rows after which it is.
+_BATCH_ROWS = 10_000
+
+
+def _in_order(turns: DataFrame) -> DataFrame:
+    """Id, role and text of the turns; a conversation's turns lie in one partition, sorted."""
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    return (
+        turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", text("role"), text("text"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
+        .select("conv_id", "role", "text")
+    )
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
@@ -137,15 +148,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
     loss_spans are the code point ranges of `formatted` that are learned;
     broken_at is the place (from 0) of the first turn out of order, or null.
-    Turns reach their task sorted, and one conversation is held at a time.
+    One conversation is held at a time and must fit in one string; segments of
+    conversations of any length come from conversation_segments().
     """
-    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-    ordered = (
-        turns.select("conv_id", "turn", text("role"), text("text"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select("conv_id", "role", "text")
-    )
     schema = pa.schema([("conv_id", pa.int64()), *_CONVERSATION])
 
     def written(done: list[_Conversation]) -> pa.RecordBatch:
@@ -169,40 +174,126 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         if done:
             yield written(done)
 
-    return ordered.withColumn("conv_id", F.col("conv_id").cast("bigint")).mapInArrow(run, from_arrow_schema(schema))
-
-
-def _digest(formatted: str, loss_spans: list[dict]) -> tuple:
-    turns, n_turns = hashlib.sha256(), 0
-    for role, text in read_turns(formatted):
-        turns.update(f"{role}\n{text}\n".encode())
-        n_turns += 1
-    learned = [unescape(formatted[s["start"] : s["end"]]) for s in loss_spans]
-    loss = hashlib.sha256("".join(learned).encode()).hexdigest()
-    return n_turns, turns.hexdigest(), sum(map(len, learned)), loss, len(formatted)
+    return _in_order(turns).mapInArrow(run, from_arrow_schema(schema))
 
 
-_DIGEST = pa.struct(
+_SEGMENT = pa.schema(
     [
+        ("conv_id", pa.int64()),
+        ("turn", pa.int64()),
+        ("place", pa.int64()),
+        ("segment", pa.large_string()),
+        ("learned", pa.bool_()),
+        ("in_order", pa.bool_()),
+    ]
+)
+_DIGEST = pa.schema(
+    [
+        ("conv_id", pa.int64()),
         ("n_turns", pa.int64()),
         ("turns_sha256", pa.string()),
         ("loss_chars", pa.int64()),
         ("loss_sha256", pa.string()),
         ("formatted_chars", pa.int64()),
+        ("broken_at", pa.int64()),
     ]
 )
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(zip(*rows, strict=True), schema, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in columns], schema=schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+
+def segments_of_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments of sorted turns (conv_id, role, text); no more than a batch is held."""
+    rows, chars = [], 0
+    current, turn, place, state = None, -1, 0, "start"
+    for key, role, said in _rows(batches):
+        if turn < 0 or key != current:
+            current, turn, place, state = key, -1, 0, "start"
+        turn += 1
+        following = TURN_ORDER.get((state, role))
+        state = following or state
+        for piece, learned in segments(role, said):
+            rows.append((key, turn, place, piece, learned, following is not None))
+            place += 1
+            chars += len(piece)
+        if chars >= _BATCH_CHARS or len(rows) >= _BATCH_ROWS:
+            yield _batch(rows, _SEGMENT)
+            rows, chars = [], 0
+    if rows:
+        yield _batch(rows, _SEGMENT)
+
+
+class _Digest:
+    """Running digests of one conversation, which hold its latest turn only."""
+
+    def __init__(self, key: int | None):
+        self.key, self.n_turns, self.loss_chars, self.chars, self.broken_at = key, 0, 0, 0, None
+        self.turns, self.loss, self.pieces = hashlib.sha256(), hashlib.sha256(), []
+
+    def add(self, turn: int, piece: str, learned: bool, in_order: bool) -> None:
+        if turn == self.n_turns:
+            self.read()
+            self.n_turns += 1
+            if not in_order and self.broken_at is None:
+                self.broken_at = turn
+        self.pieces.append(piece)
+        self.chars += len(piece)
+        if learned:
+            text = unescape(piece)
+            self.loss_chars += len(text)
+            self.loss.update(text.encode())
+
+    def read(self) -> None:
+        for role, text in read_turns("".join(self.pieces)):
+            self.turns.update(f"{role}\n{text}\n".encode())
+        self.pieces = []
+
+    def row(self) -> tuple:
+        self.read()
+        digests = self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest()
+        return self.key, self.n_turns, *digests, self.chars, self.broken_at
+
+
+def digests_of_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of conversations whose segments arrive in order."""
+    rows: list[tuple] = []
+    current: _Digest | None = None
+    for key, turn, place, *segment in _rows(batches):
+        if place == 0:
+            if current is not None:
+                rows.append(current.row())
+            current = _Digest(key)
+            if len(rows) >= _BATCH_ROWS:
+                yield _batch(rows, _DIGEST)
+                rows = []
+        current.add(turn, *segment)
+    if current is not None:
+        yield _batch([*rows, current.row()], _DIGEST)
+
+
+def conversation_segments(turns: DataFrame) -> DataFrame:
+    """The formatted conversations, one row per segment.
+
+    Columns: conv_id, turn and place (of the turn and the segment in their
+    conversation, from 0), segment, learned, in_order (whether the turn keeps the
+    order of roles). The segments of a conversation, joined by place, are its text.
+    """
+    return _in_order(turns).mapInArrow(segments_of_turns, from_arrow_schema(_SEGMENT))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats conversations, reads them back and returns digests of what was read.
+    """Formats conversations, reads them back turn by turn and returns digests of what was read.
 
     Columns: conv_id, n_turns, turns_sha256 (of role, newline, text and newline of
     each turn), loss_chars and loss_sha256 (the learned texts, unescaped),
     formatted_chars, broken_at.
     """
-    read = row_function(_digest, _DIGEST)("formatted", "loss_spans")
-    return (
-        formatted_conversations(turns)
-        .select("conv_id", read.alias("read"), "broken_at")
-        .select("conv_id", "read.*", "broken_at")
-    )
+    return conversation_segments(turns).mapInArrow(digests_of_segments, from_arrow_schema(_DIGEST))

@@ -2,6 +2,9 @@
 
 import hashlib
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from marquee.llm import chat
 
@@ -44,3 +47,25 @@ def test_nulls_ties_and_empty_table(spark):
     turns = {r.conv_id: list(chat.read_turns(r.formatted)) for r in found}
     assert turns == {None: [("", "")], 1: [("user", "a"), ("user", "a"), ("user", "b")]}
     assert chat.conversation_digests(spark.createDataFrame([], TURN)).count() == 0
+
+
+def test_long_conversation_is_never_held_whole():
+    said, n = "word " * 200_000, 60
+    turn = lambda i: pa.record_batch([[None], [("user", "assistant")[i % 2]], [said]], names=["conv_id", "role", "text"])
+    tracemalloc.start()
+    (batch,) = chat.digests_of_segments(chat.segments_of_turns(turn(i) for i in range(n)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    (row,) = batch.to_pylist()
+    assert (row["n_turns"], row["loss_chars"], row["broken_at"]) == (n, n // 2 * len(said), None)
+    assert peak < n * len(said) / 2
+
+
+def test_segments_make_up_the_formatted_text(spark):
+    rows = [(c, i, role, f"{c}</s>{i}") for c in (None, 1, 2) for i, role in enumerate(("user", "assistant", "tool"))]
+    turns = spark.createDataFrame(rows, TURN)
+    found = sorted(chat.conversation_segments(turns).collect(), key=lambda r: r.place)
+    for whole in chat.formatted_conversations(turns).collect():
+        own = [r for r in found if r.conv_id == whole.conv_id]
+        assert "".join(r.segment for r in own) == whole.formatted
+        assert [r.segment for r in own if r.learned] == [whole.formatted[s.start : s.end] for s in whole.loss_spans]
