@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from marquee.llm import decontamination, lines, mixing, near_duplicates, quality
 from marquee.llm.columns import stored
 
+#: Words per shingle by which documents of the mix are near duplicates.
+SHINGLE_WORDS = 5
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that a quality rule rejects."""
@@ -30,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, SHINGLE_WORDS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

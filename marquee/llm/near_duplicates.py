@@ -1,6 +1,7 @@
 """Groups documents whose word shingles are nearly the same, by min-max hashing.
 
-A document is the set of its runs of four words. Each of a number of random
+A document is the set of its runs of a few words, four if nothing else is asked
+for. Each of a number of random
 permutations of all shingles gives two signature values, the smallest and the
 largest shingle of the set, so that half as many permutations do. Bands of
 smallest values and bands of largest values put similar sets into the same
@@ -33,7 +34,7 @@ from marquee.llm.columns import row_function, stored, utf8
 from marquee.llm.components import connected_components
 from marquee.llm.hashing import mix, shingles
 
-#: Words per shingle, and least similarity (intersection by union) in percent.
+#: Usual words per shingle, and least similarity (intersection by union) in percent.
 SHINGLE_WORDS, LEAST_PERCENT = 4, 80
 #: Permutations, and signature values per band; each permutation serves one band of minima and one of maxima.
 PERMUTATIONS, BAND_VALUES = 120, 6
@@ -65,8 +66,8 @@ def band_keys(members: np.ndarray) -> np.ndarray:
     return mix((values * _PLACES).sum(axis=1) + np.arange(len(values), dtype=np.uint64))
 
 
-def _sketch(text: bytes | None) -> tuple:
-    members = shingle_set(text)
+def _sketch(text: bytes | None, width: int) -> tuple:
+    members = shingle_set(text, width)
     if not len(members):
         return 0, None, None
     return len(members), hashlib.blake2b(members.tobytes(), digest_size=16).digest(), band_keys(members).view(np.int64)
@@ -154,13 +155,13 @@ def _neighbourhoods(contents: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """The group of each document.
+def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+    """The group of each document, by shingles of `width` words.
 
     Columns: doc_id, n_shingles (size of its set), component_id (smallest doc_id
     of its group), kept (whether it is that document).
     """
-    sketch = row_function(_sketch, _SKETCH)(utf8())
+    sketch = row_function(lambda text: _sketch(text, width), _SKETCH)(utf8())
     key = F.col("doc_id").cast("bigint").alias("doc_id")
     sketches = stored(documents.select(key, sketch.alias("s")).select("doc_id", "s.*"), "sketches")
     contents = (
@@ -169,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
     near = stored(_neighbourhoods(contents), "neighbourhoods")
-    members = row_function(lambda text: shingle_set(text).tobytes(), pa.binary())(utf8())
+    members = row_function(lambda text: shingle_set(text, width).tobytes(), pa.binary())(utf8())
     sets = documents.select(key, "text").join(near.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     compared = (
         near.join(sets.select(F.col("doc_id").alias("node"), members.alias("members")), "node")
@@ -188,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group, with all its columns; documents in no group stay."""
-    dropped = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(documents, width).where("not kept").select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
