@@ -5,10 +5,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import (
     decontamination,
+    filter_audit,
     licenses,
     lines,
     mixing,
@@ -16,6 +19,7 @@ from marquee.llm import (
     quality,
     repeated_text,
     secrets,
+    tokens,
     urls,
 )
 
@@ -69,3 +73,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination_report(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's tokens; the vocabulary lies in the folder TOKENIZER_DIR."""
+    vocabulary = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return tokens.token_report(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from every language, in every order."""
+    return filter_audit.filter_audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
