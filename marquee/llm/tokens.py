@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Widths, in bytes, of the matrices that pieces are put into; longer pieces are merged from a heap.
 WIDTHS = (4, 8, 16, 32, 64, 128)
-#: Rows of one matrix, at most.
-MATRIX_ROWS = 50_000
+#: Cells of one matrix, at most.
+MATRIX_CELLS = 400_000
 #: Pieces, and tokens of pieces, that a task remembers between batches.
-REMEMBERED_PIECES, REMEMBERED_TOKENS = 500_000, 4_000_000
+REMEMBERED_PIECES, REMEMBERED_TOKENS = 200_000, 1_000_000
 
 _NO_RANK = np.int32(2**31 - 1)
 _FREE = np.int64(-1)
@@ -110,8 +110,9 @@ class Vocabulary:
         narrower = 0
         for width in WIDTHS:
             places = np.flatnonzero((sizes > narrower) & (sizes <= width))
-            for start in range(0, len(places), MATRIX_ROWS):
-                self._merge_rows(pieces, places[start : start + MATRIX_ROWS], width, out)
+            rows = MATRIX_CELLS // width
+            for start in range(0, len(places), rows):
+                self._merge_rows(pieces, places[start : start + rows], width, out)
             narrower = width
         for place in np.flatnonzero(sizes > narrower):
             out[place] = self._merge_long(pieces[place])
@@ -211,12 +212,14 @@ class Encoder:
         """The token ids of each text."""
         if len(self._sizes) > REMEMBERED_PIECES or len(self._ids) > REMEMBERED_TOKENS:
             self._forget()
-        found = [self._split(text or "") for text in texts]
-        numbers = [np.fromiter(map(self._pieces.__getitem__, pieces), np.int64, len(pieces)) for pieces in found]
+        numbers = [self._numbered(self._split(text or "")) for text in texts]
         if len(self._pieces) > len(self._sizes):
             self._learn(list(islice(self._pieces, len(self._sizes), None)))
         return [self._joined(n) for n in numbers]
 
+    def _numbered(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._pieces.__getitem__, pieces), np.int32, len(pieces))
+
     def _joined(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self._sizes[numbers]
         first = np.cumsum(sizes) - sizes
