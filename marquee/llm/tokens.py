@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterable
 from itertools import islice
 
 import numpy as np
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WIDTHS = (4, 8, 16, 32, 64, 128)
 #: Cells of one matrix, at most.
 MATRIX_CELLS = 400_000
+#: Texts whose pieces are encoded together.
+GROUP_TEXTS = 1000
 #: Pieces, and tokens of pieces, that a task remembers between batches.
 REMEMBERED_PIECES, REMEMBERED_TOKENS = 200_000, 1_000_000
 
@@ -234,7 +237,12 @@ class Encoder:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the tokens stand for."""
-        return b"".join(map(self.vocabulary.by_rank.__getitem__, ids))
+        return joined_bytes(self.vocabulary.by_rank, ids)
+
+
+def joined_bytes(by_rank: list[bytes], ids: Iterable[int]) -> bytes:
+    """The bytes of tokens, which `by_rank` lists by id."""
+    return b"".join(map(by_rank.__getitem__, ids))
 
 
 def read_vocabulary(path: str) -> Encoder:
@@ -247,7 +255,9 @@ def encoded(text: Column, encoder: Encoder) -> Column:
     """The token ids of a text column, as an array of integers."""
 
     def batch(texts: pa.Array) -> pa.Array:
-        found = encoder.encode(texts.to_pylist())
+        found = []
+        for start in range(0, len(texts), GROUP_TEXTS):
+            found += encoder.encode(texts.slice(start, GROUP_TEXTS).to_pylist())
         offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate((np.zeros(0, np.int32), *found))))
 
@@ -257,9 +267,10 @@ def encoded(text: Column, encoder: Encoder) -> Column:
 
 def decoded(ids: Column, encoder: Encoder) -> Column:
     """The bytes of a column of token ids; null for null."""
+    by_rank = encoder.vocabulary.by_rank
 
     def batch(rows: pa.Array) -> pa.Array:
-        return pa.array([encoder.decode(r.values.to_pylist()) if r.is_valid else None for r in rows], pa.binary())
+        return pa.array([joined_bytes(by_rank, r.values.to_pylist()) if r.is_valid else None for r in rows], pa.binary())
 
     return F.arrow_udf(batch, "binary")(ids)
 
