@@ -55,10 +55,12 @@ def quarantine_chart_responses(lake: Lake, envelopes: DataFrame, table: str) ->
 
 
 def publish_with_earlier(lake: Lake, qualified: str, rejected: DataFrame) -> None:
-    """Publish rejects together with those of earlier runs; the same reject is listed once."""
+    """Add rejects to those of earlier runs; the same reject is listed once."""
     if lake.exists(qualified):
-        rejected = lake.read(qualified).unionByName(rejected)
-    lake.publish(qualified, rejected.distinct())
+        earlier = lake.read(qualified)
+        lake.append(qualified, rejected.select(*earlier.columns).subtract(earlier))
+    else:
+        lake.publish(qualified, rejected.distinct())
 
 
 def store_envelopes(lake: Lake, responses: DataFrame, name: str) -> DataFrame:

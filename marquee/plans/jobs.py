@@ -33,7 +33,7 @@ from marquee.operators import envelope as env
 from marquee.operators import keys as key_ops
 from marquee.operators.latest import latest_per_key as _latest_per_key
 from marquee.operators.latest import latest_response
-from marquee.plans import ingest, layers, models, refresh, reports
+from marquee.plans import backfill, ingest, layers, models, refresh, reports
 from marquee.plans.incremental import append_after_watermark
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
@@ -50,6 +50,7 @@ CHART_CALENDAR = (_dt.date(2016, 1, 1), _dt.date(2025, 12, 31))
 DAILY_FACT_CUTOFF = _dt.date(2021, 12, 31)
 WEEKLY_FACT_CUTOFF = "202152"
 LATEST_RUNS = 3
+VERSION_DATES = tuple(_dt.date(year, 12, 31) for year in range(2021, 2026))
 SEOUL = "Asia/Seoul"
 CHART_JOBS = ("daily_chart_extract", "daily_chart_load", "weekly_chart_extract_load")
 
@@ -114,14 +115,24 @@ def fact_weekly_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- publishing layers -------------------------------------------------------
-def _load_shared_raw(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
-    names = ["daily_boxoffice", "weekly_boxoffice", "movie_details"]
-    return layers.raw_table_scan(lake, *[_read(spark, base_dir, n) for n in names])
+def _load_chart(spark: SparkSession, base_dir: str, lake: Lake, table: str) -> str:
+    """Let a raw chart table hold the delivered rows; a delivery that was loaded before is not loaded again."""
+    shared = Lake.shared(spark)
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    return lake.copy_table(shared.load_delivery(table, path, _read(spark, base_dir, table)), table, shared)
+
+
+def _load_shared_raw(spark: SparkSession, base_dir: str, lake: Lake) -> None:
+    for table in ("daily_boxoffice", "weekly_boxoffice"):
+        _load_chart(spark, base_dir, lake, table)
+    ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))
 
 
 def raw_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create raw_data tables if absent, load the delivered rows, report counts by name."""
-    return _load_shared_raw(spark, base_dir, Lake.shared(spark))
+    lake = Lake.shared(spark)
+    _load_shared_raw(spark, base_dir, lake)
+    return layers.raw_table_counts(lake)
 
 
 def build_staging_layer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -461,7 +472,7 @@ def staged_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _raw_daily_lake(spark: SparkSession, base_dir: str, name: str) -> tuple[Lake, str]:
     lake = Lake.scratch(spark, name)
-    return lake, ingest.load_raw_daily(lake, _read(spark, base_dir, "daily_boxoffice"))
+    return lake, _load_chart(spark, base_dir, lake, "daily_boxoffice")
 
 
 def replace_load_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -487,6 +498,32 @@ def clear_load_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read(table)
 
 
+def parallel_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload the raw daily table from stored responses, all years at the same time; rows by year."""
+    lake, table = _raw_daily_lake(spark, base_dir, "parallel_backfill")
+    return backfill.backfill_by_year(lake, table, _read(spark, base_dir, "chart_responses"))
+
+
+def catch_up_missed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the charts of every day without a successful run; what was loaded by job and day."""
+    lake, _ = _raw_daily_lake(spark, base_dir, "catch_up_missed_runs")
+    _load_chart(spark, base_dir, lake, "weekly_boxoffice")
+    return backfill.catch_up(lake, _dated_runs(spark, base_dir), _read(spark, base_dir, "chart_responses"))
+
+
+def keep_mart_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the daily fact as of several dates; totals of the versions that are still readable."""
+    lake = Lake.scratch(spark, "keep_mart_versions")
+    lake.publish_mart("dim_movie", _dim(spark, base_dir))
+    daily = _read(spark, base_dir, "daily_boxoffice")
+    loaded = F.expr(load_date_sql("`load_dt`"))
+    for as_of in VERSION_DATES:
+        staged = models.stg_daily_boxoffice(daily.where(loaded.isNull() | (loaded <= F.lit(as_of))))
+        fact = models.fact_daily_movie_stats(staged, lake.published(lake.mart("dim_movie")))
+        lake.publish(lake.mart("fact_daily_movie_stats"), fact, as_of.isoformat())
+    return layers.version_totals(lake, "fact_daily_movie_stats")
+
+
 def _daily_chain_lake(spark: SparkSession, base_dir: str, name: str) -> Lake:
     lake, _ = _raw_daily_lake(spark, base_dir, name)
     ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))

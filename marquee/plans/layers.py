@@ -8,11 +8,13 @@ back for both facts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.plans import models
-from marquee.plans.ingest import load_raw_daily, load_raw_details, load_raw_weekly
 from marquee.sources.tables import Lake
 
 LAYER_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -26,11 +28,10 @@ RAW_SCAN_SCHEMA = T.StructType(
 )
 
 
-def raw_table_scan(lake: Lake, daily: DataFrame, weekly: DataFrame, details: DataFrame) -> DataFrame:
-    """Create the typed raw tables if absent, load the delivered rows, report what is readable by name."""
-    loaded = [load_raw_daily(lake, daily), load_raw_weekly(lake, weekly), load_raw_details(lake, details)]
+def raw_table_counts(lake: Lake) -> DataFrame:
+    """Create the typed raw tables if absent; report their rows and columns, read by name."""
     rows = []
-    for qualified in loaded:
+    for qualified in lake.ensure_raw_tables():
         table = lake.read(qualified)
         rows.append(Row(table_name=qualified.split(".", 1)[1], row_count=table.count(), column_count=len(table.columns)))
     return lake.spark.createDataFrame(rows, RAW_SCAN_SCHEMA)
@@ -82,3 +83,17 @@ def build_mart_layer(lake: Lake) -> DataFrame:
     weekly = models.fact_weekly_movie_stats(spark.table(lake.raw("stg_weekly_boxoffice")), dim)
     counts.append(Row(table_name="fact_weekly_movie_stats", row_count=lake.publish_mart("fact_weekly_movie_stats", weekly)))
     return spark.createDataFrame(counts, MART_SCHEMA)
+
+
+def version_totals(lake: Lake, fact: str) -> DataFrame:
+    """Rows, sales and admissions of every readable version of a fact that is labelled with its date."""
+    totals = [
+        lake.read_version(version).agg(
+            F.lit(version.label).cast("date").alias("as_of"),
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.sum("sales_amt").alias("sales_amt"),
+            F.sum("audi_cnt").alias("audi_cnt"),
+        )
+        for version in lake.versions(lake.mart(fact))
+    ]
+    return reduce(DataFrame.unionByName, totals)

@@ -1,16 +1,16 @@
 """The lake: raw tables, staged batches and published marts.
 
-Raw chart tables are Parquet tables partitioned by ``load_dt`` (a date), so a
-load date is the unit of replacement: a re-run overwrites exactly the dates it
-carries (dynamic partition overwrite) and never touches the others. Marts are
-written to a fresh versioned folder first and only then swapped in, so a
-failed rebuild leaves the previous version readable.
+Raw chart tables are kept by ``load_dt`` (a date), the unit of replacement: a
+re-run writes exactly the dates it carries and never touches the others (see
+:mod:`marquee.sources.dated`). Marts are written to a fresh versioned folder first
+and only then swapped in, so a failed rebuild leaves the previous version readable.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from marquee import schemas
 from marquee.functions import load_date_sql
-from marquee.session import new_run_dir, scoped_conf
-from marquee.sources.storage import remove_own_folder
+from marquee.session import new_run_dir
+from marquee.sources.dated import DatedTable, locks, new_version, own_folders
+from marquee.sources.storage import fingerprint, remove_own_folder
 
 RAW_TABLES: dict[str, tuple[StructType, bool]] = {
     "daily_boxoffice": (schemas.RAW_DAILY, True),
@@ -46,19 +47,18 @@ def size_partition_listing(spark: SparkSession) -> None:
         spark.conf.set(LISTING_PARALLELISM, str(wanted))
 
 
-def spread_by_date(rows: DataFrame, column: str = "load_dt") -> DataFrame:
-    """Range-partition rows on the date (then chart keys) before a partitioned write.
+#: Versions of a published table that stay readable.
+KEPT_VERSIONS = 3
+#: Table property that lists the kept versions of a published table.
+VERSION_LOG = "marquee.versions"
 
-    Each task then holds a contiguous run of dates and writes one file per
-    date it holds, instead of every input task writing a file for every date.
-    Range bounds come from a sample, so a date holding a large share of the
-    rows is split across several tasks by its chart keys, and the explicit
-    partition count keeps adaptive execution from folding all dates into one
-    writer task.
-    """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [c for c in (column, "showRange", "movieCd") if c in rows.columns]
-    return rows.repartitionByRange(n, *keys)
+
+@dataclass(frozen=True)
+class PublishedVersion:
+    """One version of a published table: where its files lie, and what its publisher called it."""
+
+    folder: str
+    label: str
 
 
 class Lake:
@@ -108,15 +108,17 @@ class Lake:
         schema, partitioned = RAW_TABLES[table]
         qualified = self.raw(name or table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.raw_db}")
-        if not self.exists(qualified):
-            part = "PARTITIONED BY (load_dt)" if partitioned else ""
-            location = self.path(self.raw_db, name or table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {qualified} ({schemas.ddl(schema)}) USING parquet {part} "
-                f"LOCATION '{location}'"
-            )
+        if partitioned:
+            self.dated(qualified).create(schema)
+        elif not self.exists(qualified):
+            location = self.path(self.raw_db, name or table, new_version())
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({schemas.ddl(schema)}) USING parquet LOCATION '{location}'")
         return qualified
 
+    def dated(self, qualified: str) -> DatedTable:
+        """A raw table by load date."""
+        return DatedTable(self.spark, qualified, self.path(*qualified.split(".", 1)))
+
     def ensure_raw_tables(self) -> list[str]:
         return [self.ensure_raw_table(t) for t in RAW_TABLES]
 
@@ -124,85 +126,90 @@ class Lake:
         return self.spark.table(qualified)
 
     def replace_load_dates(self, qualified: str, rows: DataFrame) -> None:
-        """Overwrite exactly the load dates present in ``rows``; other dates stay.
-
-        Dynamic partition overwrite writes the new files first and swaps each
-        touched partition only after the job commits, so a failed write keeps
-        the old rows. Empty ``rows`` change nothing.
-        """
-        target = self.spark.table(qualified)
-        out = rows.select(*target.columns)
-        if "load_dt" in out.columns:
-            out = spread_by_date(out)
-        with scoped_conf(self.spark, DYNAMIC):
-            out.write.insertInto(qualified, overwrite=True)
+        """Replace exactly the load dates present in ``rows``; other dates stay, and so does all if the load fails."""
+        self.dated(qualified).replace_dates(rows)
 
     def overwrite(self, qualified: str, rows: DataFrame) -> None:
-        """Replace the whole content of a table.
-
-        The rows are staged first: what fails while they are computed leaves
-        the table as it is.
-        """
+        """Replace the whole content of a raw table in one step; what fails before leaves it as it is."""
         target = self.spark.table(qualified)
-        staged = self.path("_staged", uuid.uuid4().hex[:12])
-        rows.select(*target.columns).write.parquet(staged)
-        out = self.spark.read.schema(target.schema).parquet(staged)
-        if "load_dt" in out.columns and self._partitioned(qualified):
-            out = spread_by_date(out)
-        with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            out.write.insertInto(qualified, overwrite=True)
-        remove_own_folder(self.spark, staged)
+        if "load_dt" in target.columns:
+            self.dated(qualified).replace_all(rows)
+        else:
+            self.publish(qualified, rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in target.schema)))
 
     def append(self, qualified: str, rows: DataFrame) -> None:
-        target = self.spark.table(qualified)
-        out = rows.select(*target.columns)
-        if "load_dt" in out.columns and self._partitioned(qualified):
-            out = spread_by_date(out)
-        out.write.insertInto(qualified, overwrite=False)
-
-    def _partitioned(self, qualified: str) -> bool:
-        return any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
+        columns = self.spark.table(qualified).columns
+        if "load_dt" in columns:
+            self.dated(qualified).add(rows)
+        else:
+            rows.select(*columns).write.insertInto(qualified, overwrite=False)
 
     def drop_load_dates(self, qualified: str, dates: Iterable[str]) -> None:
-        """Remove every row of the named load dates (``yyyy-MM-dd``); absent dates are fine.
+        """Remove every row of the named load dates (``yyyy-MM-dd``); absent dates are fine."""
+        self.dated(qualified).drop_dates(dates)
+
+    def load_delivery(self, table: str, path: str, rows: DataFrame) -> str:
+        """A raw table by load date with the rows delivered at ``path``; return its name.
 
-        Each partition is overwritten with no rows before it is dropped: the
-        table is external, so dropping alone would keep the files, and a later
-        append to the date would bring their rows back.
+        Each delivery is loaded once: as long as its files stay the same, later
+        calls return the table that is there.
         """
-        present = {row[0].removeprefix("load_dt=") for row in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-        fields = [f for f in self.spark.table(qualified).schema if f.name != "load_dt"]
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
-        for day in sorted(present & set(dates)):
-            part = f"PARTITION (load_dt = DATE'{day}')"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {qualified} {part} SELECT {nothing} WHERE false")
-            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {part}")
+        qualified = self.raw(f"{table}_delivery_{fingerprint(self.spark, path)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.raw_db}")
+        self.dated(qualified).create(RAW_TABLES[table][0], as_date_column(rows))
+        return qualified
+
+    def copy_table(self, source: str, table: str, lake: "Lake") -> str:
+        """Make raw table ``table`` hold the rows of ``source`` (of ``lake``) without copying them; return its name."""
+        qualified = self.ensure_raw_table(table)
+        self.dated(qualified).copy_from(lake.dated(source))
+        return qualified
 
     # -- published tables ------------------------------------------------
-    def publish(self, qualified: str, rows: DataFrame) -> int:
+    def publish(self, qualified: str, rows: DataFrame, label: str = "") -> int:
         """Write ``rows`` as a new version of ``qualified`` and swap it in; return the row count.
 
         The new version is written to its own folder. Only after that write
         succeeds does the table point at it, so readers see either the old or
-        the new version, never a partial one.
+        the new version, never a partial one. The latest versions stay readable
+        (see :meth:`versions`); files of older ones that this process wrote are removed.
         """
         db, table = qualified.split(".", 1)
-        version = self.path(db, table, f"v-{uuid.uuid4().hex[:12]}")
+        version = self.path(db, table, new_version())
         rows.write.mode("errorifexists").parquet(version)
+        own_folders.add(version)
         written = self.spark.read.schema(rows.schema).parquet(version)
         self._versions[qualified] = (version, rows.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.exists(qualified) and schemas.ddl(self.spark.table(qualified).schema) == schemas.ddl(rows.schema):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
-            self.spark.catalog.refreshTable(qualified)
-        else:
-            if self.exists(qualified):
-                self.spark.sql(f"DROP TABLE {qualified}")
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({schemas.ddl(rows.schema)}) USING parquet LOCATION '{version}'"
-            )
+        with locks[qualified]:
+            earlier = self.versions(qualified)
+            kept = [*earlier, PublishedVersion(version, label)][-KEPT_VERSIONS:]
+            log = json.dumps([asdict(v) for v in kept], ensure_ascii=False).replace("\\", "\\\\").replace("'", "\\'")
+            if self.exists(qualified) and schemas.ddl(self.spark.table(qualified).schema) == schemas.ddl(rows.schema):
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
+                self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{VERSION_LOG}' = '{log}')")
+                self.spark.catalog.refreshTable(qualified)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                self.spark.sql(
+                    f"CREATE TABLE {qualified} ({schemas.ddl(rows.schema)}) USING parquet LOCATION '{version}' "
+                    f"TBLPROPERTIES ('{VERSION_LOG}' = '{log}')"
+                )
+        for old in {v.folder for v in earlier}.difference(v.folder for v in kept) & own_folders:
+            remove_own_folder(self.spark, old)
+            own_folders.discard(old)
         return written.count()
 
+    def versions(self, qualified: str) -> list[PublishedVersion]:
+        """The versions of a published table that are still readable, oldest first."""
+        if not self.exists(qualified):
+            return []
+        properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+        return [PublishedVersion(**v) for v in json.loads(properties.get(VERSION_LOG, "[]"))]
+
+    def read_version(self, version: PublishedVersion) -> DataFrame:
+        return self.spark.read.parquet(version.folder)
+
     def publish_mart(self, table: str, rows: DataFrame) -> int:
         return self.publish(self.mart(table), rows)
 
