@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from marquee.operators import envelope as env
 from marquee.operators import keys as key_ops
 from marquee.operators.latest import latest_per_key as _latest_per_key
 from marquee.operators.latest import latest_response
-from marquee.plans import backfill, ingest, layers, models, refresh, reports
+from marquee.plans import backfill, current_chart, ingest, layers, models, refresh, reports
 from marquee.plans.incremental import append_after_watermark
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
@@ -50,6 +51,7 @@ CHART_CALENDAR = (_dt.date(2016, 1, 1), _dt.date(2025, 12, 31))
 DAILY_FACT_CUTOFF = _dt.date(2021, 12, 31)
 WEEKLY_FACT_CUTOFF = "202152"
 LATEST_RUNS = 3
+FEED_RUNS = (_dt.date(2022, 1, 1), _dt.date(2024, 1, 1))
 VERSION_DATES = tuple(_dt.date(year, 12, 31) for year in range(2021, 2026))
 SEOUL = "Asia/Seoul"
 CHART_JOBS = ("daily_chart_extract", "daily_chart_load", "weekly_chart_extract_load")
@@ -524,6 +526,16 @@ def keep_mart_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.version_totals(lake, "fact_daily_movie_stats")
 
 
+def daily_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each delivery added to the current daily chart or corrected in it, delivered over several runs."""
+    lake = Lake.scratch(spark, "daily_change_feed")
+    rows = as_date_column(_read(spark, base_dir, "daily_boxoffice"))
+    chart = current_chart.open_chart(lake)
+    run = F.size(F.filter(F.array(*map(F.lit, FEED_RUNS)), lambda start: start <= F.col("load_dt")))
+    runs = [rows.where(F.coalesce(run, F.lit(0)) == n) for n in range(len(FEED_RUNS) + 1)]
+    return reduce(DataFrame.unionByName, [current_chart.apply_deliveries(lake, chart, r) for r in runs])
+
+
 def _daily_chain_lake(spark: SparkSession, base_dir: str, name: str) -> Lake:
     lake, _ = _raw_daily_lake(spark, base_dir, name)
     ingest.load_raw_details(lake, _read(spark, base_dir, "movie_details"))

@@ -33,7 +33,7 @@ KEPT_VERSIONS = 10
 #: Partitions registered by one statement.
 PARTITIONS_PER_STATEMENT = 1000
 
-NO_DATE = "load_dt=__HIVE_DEFAULT_PARTITION__"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 #: Folders that this process wrote and that no other table points to.
@@ -63,10 +63,10 @@ def spread_by_date(rows: DataFrame, column: str = "load_dt") -> DataFrame:
 
 
 class DatedTable:
-    """One table by load date; ``root`` is the folder that its loads are written under."""
+    """One table by load date, or by another date column ``by``; its loads are written under ``root``."""
 
-    def __init__(self, spark: SparkSession, qualified: str, root: str):
-        self.spark, self.qualified, self.root = spark, qualified, root
+    def __init__(self, spark: SparkSession, qualified: str, root: str, by: str = "load_dt"):
+        self.spark, self.qualified, self.root, self.by = spark, qualified, root, by
 
     def create(self, schema: StructType, rows: DataFrame | None = None) -> None:
         """Create the table, with these rows or empty, unless it exists; it never exists without its rows."""
@@ -83,7 +83,7 @@ class DatedTable:
         """Write rows to a new folder, without changing the table; return their partitions."""
         folder = f"{self.root}/{new_version()}"
         out = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
-        spread_by_date(out).write.mode("errorifexists").partitionBy("load_dt").parquet(folder)
+        spread_by_date(out, self.by).write.mode("errorifexists").partitionBy(self.by).parquet(folder)
         own_folders.add(folder)
         return {name: f"{folder}/{name}" for name in list_folders(self.spark, folder)}
 
@@ -98,7 +98,7 @@ class DatedTable:
                 self._switch(partitions, schemas.ddl(self.spark.table(self.qualified).schema), history)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the load dates that occur in ``rows``; all others keep their files."""
+        """Replace the dates that occur in ``rows``; all others keep their files."""
         written = self._write(rows, self.spark.table(self.qualified).schema)
         if written:
             self.change(lambda partitions: partitions | written)
@@ -108,15 +108,18 @@ class DatedTable:
         self.change(lambda _: written)
 
     def add(self, rows: DataFrame) -> None:
-        """Add rows to their load dates, whose files are written anew."""
-        dates = rows.select(F.col("load_dt").alias("added_dt")).distinct()
-        stored = self.spark.table(self.qualified)
-        there = stored.join(dates, F.col("load_dt").eqNullSafe(F.col("added_dt")), "left_semi")
-        self.replace_dates(there.unionByName(rows.select(*stored.columns)))
+        """Add rows to their dates, whose files are written anew."""
+        there = self.rows_of_dates(rows)
+        self.replace_dates(there.unionByName(rows.select(*there.columns)))
+
+    def rows_of_dates(self, rows: DataFrame) -> DataFrame:
+        """The table's rows of all dates that occur in ``rows``."""
+        dates = rows.select(F.col(self.by).alias("wanted_dt")).distinct()
+        return self.spark.table(self.qualified).join(dates, F.col(self.by).eqNullSafe(F.col("wanted_dt")), "left_semi")
 
     def drop_dates(self, dates: Iterable[str]) -> None:
-        """Drop the partitions of these load dates (``yyyy-MM-dd``); absent ones are fine."""
-        gone = {f"load_dt={d}" for d in dates}
+        """Drop the partitions of these dates (``yyyy-MM-dd``); absent ones are fine."""
+        gone = {f"{self.by}={d}" for d in dates}
         self.change(lambda partitions: {name: folder for name, folder in partitions.items() if name not in gone})
 
     def copy_from(self, source: "DatedTable") -> None:
@@ -134,9 +137,10 @@ class DatedTable:
         table, folder = f"{self.qualified}_{version}", f"{self.root}/{version}"
         listing = f"{folder}/_partitions"
         write_text(self.spark, listing, "".join(f"{name}\t{place}\n" for name, place in sorted(partitions.items())))
-        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY (load_dt) LOCATION '{folder}'")
+        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({self.by}) LOCATION '{folder}'")
+        values = {name: name.removeprefix(f"{self.by}=") for name in partitions}
         named = [
-            f"PARTITION (load_dt = {'NULL' if name == NO_DATE else repr(name.removeprefix('load_dt='))}) LOCATION '{place}'"
+            f"PARTITION ({self.by} = {'NULL' if values[name] == NO_DATE else repr(values[name])}) LOCATION '{place}'"
             for name, place in partitions.items()
         ]
         for start in range(0, len(named), PARTITIONS_PER_STATEMENT):

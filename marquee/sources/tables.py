@@ -115,9 +115,9 @@ class Lake:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({schemas.ddl(schema)}) USING parquet LOCATION '{location}'")
         return qualified
 
-    def dated(self, qualified: str) -> DatedTable:
-        """A raw table by load date."""
-        return DatedTable(self.spark, qualified, self.path(*qualified.split(".", 1)))
+    def dated(self, qualified: str, by: str = "load_dt") -> DatedTable:
+        """A table by load date, or by another date column."""
+        return DatedTable(self.spark, qualified, self.path(*qualified.split(".", 1)), by)
 
     def ensure_raw_tables(self) -> list[str]:
         return [self.ensure_raw_table(t) for t in RAW_TABLES]
