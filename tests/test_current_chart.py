@@ -62,7 +62,7 @@ def test_deliveries_write_only_the_days_they_name(spark, lake, odd):
     chart = current_chart.open_chart(lake)
     current_chart.apply_deliveries(lake, chart, rows)
     before = chart.partitions()
-    correction = rows.where("movieCd <> ''").orderBy("showRange").limit(1)
+    correction = lake.read(chart.qualified).where("movieCd <> ''").orderBy("showRange", "movieCd").limit(1).drop("chart_dt")
     correction = correction.withColumns({"load_dt": F.lit("2030-01-01").cast("date"), "salesAmt": F.lit(5).cast("bigint")})
     change = current_chart.apply_deliveries(lake, chart, correction).first()
     assert (change.change, change.changed_columns, change.sales_amt_after) == ("corrected", ["salesAmt"], 5)
