@@ -20,7 +20,7 @@ from marquee.operators.detail import detail_lookup, fit_widths, project_detail
 from marquee.operators.envelope import chart_rows, chart_rows_from_envelopes, parse_envelopes
 from marquee.operators.keys import candidate_codes, new_keys
 from marquee.operators.latest import latest_response
-from marquee.sources.landing import read_chart_csv, write_chart_csv
+from marquee.sources.landing import read_chart_csv, store_json_documents, write_chart_csv
 from marquee.sources.storage import remove_own_folder
 from marquee.sources.documents import load_manifest, write_documents
 from marquee.sources.http import fetch_to_table
@@ -443,6 +443,12 @@ def refresh_stored_details(lake: Lake, responses: DataFrame, table: str = "movie
     return lake.published(qualified)
 
 
+def store_documents(lake: Lake, responses: DataFrame, folder: str) -> None:
+    """Replace the stored documents of all movies that have an accepted response; errors remove nothing."""
+    documents = project_detail(detail_lookup(responses).where("accepted"))
+    store_json_documents(documents, folder, lake.path("_staging", f"documents-{uuid.uuid4().hex[:12]}"))
+
+
 def store_rows(lake: Lake, rows: DataFrame, name: str) -> DataFrame:
     """Write rows once in the lake and read them back, so that later steps don't compute them anew."""
     path = lake.path("_stored", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -39,7 +39,7 @@ from marquee.plans.incremental import append_after_watermark
 from marquee.sources import landed_files
 from marquee.sources.delivered import read_delivered
 from marquee.sources.storage import is_folder
-from marquee.sources.landing import read_chart_csv, read_json_runs, write_chart_csv, write_json_run
+from marquee.sources.landing import read_chart_csv, read_json_documents, store_json_documents, write_chart_csv
 from marquee.sources.tables import Lake, as_date_column
 from marquee.streaming.ingest import stream_chart_responses, stream_landed_files
 from marquee.streaming.ingest import stream_detail_enrichment as run_detail_stream
@@ -613,8 +613,21 @@ def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the detail rows as JSON Lines and read the write back."""
     lake = Lake.scratch(spark, "json_sink")
     folder = lake.path("details", "json")
-    write_json_run(_read(spark, base_dir, "movie_details"), folder)
-    return read_json_runs(spark, folder)
+    store_json_documents(_read(spark, base_dir, "movie_details"), folder, lake.path("_staging", "details"))
+    return read_json_documents(spark, folder)
+
+
+def store_detail_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep one JSON document per movie over several runs of detail responses; what the store holds at the end."""
+    lake = Lake.scratch(spark, "store_detail_documents")
+    folder = lake.path("details", "current")
+    responses = _read(spark, base_dir, "detail_responses")
+    thirds = F.percentile_approx(F.unix_micros("fetched_at"), [1 / 3, 2 / 3])
+    starts = responses.select(thirds).first()[0] or []
+    run = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<bigint>"), lambda start: start < F.unix_micros("fetched_at")))
+    for n in range(len(starts) + 1):
+        ingest.store_documents(lake, responses.where(run == n), folder)
+    return read_json_documents(spark, folder)
 
 
 def land_and_load_details(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,12 +50,6 @@ def write_documents(rows: DataFrame, folder: str, manifest: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest)
 
 
-def manifest_entries(spark: SparkSession, manifest: str) -> list[tuple[str, bool]]:
-    """The (url, mandatory) entries of a manifest; file names are metadata, so they are listed on the driver."""
-    rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()
-    return [(r["url"], bool(r["mandatory"])) for r in rows]
-
-
 def load_json_ignorecase(lines: DataFrame, schema: StructType = schemas.RAW_DETAIL, column: str = "value") -> JsonLoad:
     """Parse JSON records (one per row of ``column``) matching top-level keys to ``schema`` in any case.
 
@@ -85,13 +79,20 @@ def load_manifest(spark: SparkSession, manifest: str, schema: StructType = schem
     """Load exactly the files a manifest lists; ``None`` when it lists none.
 
     Every mandatory entry must exist, otherwise :class:`ManifestError` is raised
-    before anything is read.
+    before anything is read. The folders of the listed files are listed once, in
+    the cluster, and compared with the manifest there.
     """
-    entries = manifest_entries(spark, manifest)
-    if not entries:
+    entries = spark.read.schema(MANIFEST_SCHEMA).json(manifest).groupBy("url").agg(F.bool_or("mandatory").alias("mandatory"))
+    folders = [r[0] for r in entries.select(F.regexp_extract("url", "^(.*)/[^/]*$", 1)).distinct().collect()]
+    if not folders:
         return None
-    missing = [u for u, mandatory in entries if mandatory and not path_exists(spark, u)]
-    if missing:
-        raise ManifestError(f"{len(missing)} mandatory manifest entries are missing, e.g. {missing[0]}")
-    present = [u for u, _ in entries if path_exists(spark, u)]
-    return load_json_ignorecase(spark.read.text(present), schema)
+    present = [f for f in folders if path_exists(spark, f)]
+    files = spark.createDataFrame([], "url string")
+    if present:
+        files = spark.read.format("binaryFile").load(present).select(F.col("_metadata.file_path").alias("url"))
+    missing = entries.where("mandatory").join(files, "url", "left_anti")
+    first = missing.agg(F.count(F.lit(1)), F.min("url")).first()
+    if first[0]:
+        raise ManifestError(f"{first[0]} mandatory manifest entries are missing, e.g. {first[1]}")
+    lines = spark.read.text(present).select("value", F.col("_metadata.file_path").alias("url"))
+    return load_json_ignorecase(lines.join(entries, "url", "left_semi").select("value"), schema)

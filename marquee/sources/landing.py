@@ -7,14 +7,12 @@ nulls and non-ASCII text. Readers always take the declared schema.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from marquee import schemas
+from marquee.sources.storage import path_exists
 
 BOM = "\ufeff"
 LANDING_DATE = "landing_dt"
@@ -77,28 +75,39 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
     rows.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(folder)
 
 
-def write_json_run(rows: DataFrame, folder: str) -> str:
-    """Write one run's records as JSON Lines under ``folder/run=<sortable id>``; return that path.
-
-    Runs never overwrite each other's files; :func:`read_json_runs` resolves
-    repeated keys so a later run's record replaces an earlier one.
-    """
-    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
-    path = f"{folder.rstrip('/')}/run={run}"
-    write_json_lines(rows, path)
-    return path
+#: Folders that a document store spreads its keys over. It stays the same for the life of a store.
+BUCKETS = 64
+BUCKET = "bucket"
 
 
-def read_json_runs(spark: SparkSession, folder: str, key: str = "movieCd",
-                   schema: StructType = schemas.RAW_DETAIL) -> DataFrame:
-    """Records of all runs under ``folder``: per ``key``, every record of the latest run holding it.
+def store_json_documents(rows: DataFrame, folder: str, staging: str, key: str = "movieCd", buckets: int = BUCKETS) -> None:
+    """Write records as JSON Lines to a store that holds one run's records per key.
 
-    One run keeps all of its rows, duplicates included; a later run's records
-    for a key replace the earlier runs' records for that key.
+    All rows of this run stay, repeated ones too, and replace the records that
+    earlier runs wrote for their keys. Records lie in folders by a hash of the key;
+    only folders with keys of this run are written anew, first to ``staging`` (a new
+    folder outside the store) and then over the old ones, so a run that fails while
+    records are computed changes nothing.
     """
-    runs = spark.read.schema(schema).option("mode", "FAILFAST").json(folder).withColumn(
-        "__run", F.regexp_extract(F.col("_metadata.file_path"), "/run=([^/]+)/", 1)
-    )
-    latest = runs.groupBy(F.col(key).alias("__key")).agg(F.max("__run").alias("__latest"))
-    is_latest = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__run") == F.col("__latest"))
-    return runs.join(latest, is_latest, "left_semi").select(*schema.fieldNames())
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias(BUCKET)
+    fresh = rows.select("*", bucket)
+    fresh.write.mode("errorifexists").parquet(f"{staging}/fresh")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{staging}/fresh")
+    merged = fresh
+    if path_exists(spark, folder):
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        stored = read_json_documents(spark, folder, rows.schema, keep_bucket=True).where(F.col(BUCKET).isin(touched))
+        replaced = fresh.select(F.col(key).alias("new_key")).distinct()
+        merged = stored.join(replaced, F.col(key).eqNullSafe(F.col("new_key")), "left_anti").unionByName(fresh)
+    merged.write.mode("errorifexists").parquet(f"{staging}/merged")
+    merged = spark.read.schema(merged.schema).parquet(f"{staging}/merged").repartition(F.col(BUCKET))
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+    writer.option("ignoreNullFields", "false").option("encoding", "UTF-8").json(folder)
+
+
+def read_json_documents(spark: SparkSession, folder: str, schema: StructType = schemas.RAW_DETAIL,
+                        keep_bucket: bool = False) -> DataFrame:
+    """All records of a document store; any JSON reader finds the same ones."""
+    stored = spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
+    return stored if keep_bucket else stored.select(*schema.fieldNames())

@@ -12,12 +12,12 @@ from marquee import schemas
 from marquee.operators import detail as D
 from marquee.operators import envelope as E
 from marquee.operators import keys as K
-from marquee.plans import ingest, models
+from marquee.plans import ingest, jobs, models
 from marquee.plans.incremental import rows_after_watermark
 from marquee.session import shared_dir
 from marquee.sources import landed_files
 from marquee.sources.documents import ManifestError, load_json_ignorecase, load_manifest, write_documents
-from marquee.sources.landing import read_chart_csv, write_chart_csv
+from marquee.sources.landing import read_chart_csv, read_json_documents, store_json_documents, write_chart_csv
 from marquee.sources.tables import Lake
 
 T0 = dt.datetime(2025, 10, 1, 12, 0, 0)
@@ -286,25 +286,37 @@ def test_clear_load_dates_drops_named_partitions_only(spark, lake):
     assert sorted(r.movieCd for r in lake.read(table).collect()) == ["B", "C", "D"]
 
 
-def test_json_runs_keep_nulls_and_later_runs_replace_keys(spark, tmp_path):
-    from marquee.sources.landing import read_json_runs, write_json_run
+def test_stored_documents_keep_nulls_and_later_runs_replace_keys(spark, tmp_path):
+    def rows(*named):
+        return spark.createDataFrame([(c, n, None, "", None, "2020", None, None, None, [], None, [], []) for c, n in named], schemas.RAW_DETAIL)
 
-    first = spark.createDataFrame([
-        ("A", "가", None, "", None, "2020", None, None, None, [], None, [], []),
-        ("A", "가2", None, "", None, "2020", None, None, None, [], None, [], []),
-        ("B", "나", None, "", None, "2021", None, None, None, [{"nationNm": None}], [], [], []),
-    ], schemas.RAW_DETAIL)
     folder = str(tmp_path / "docs")
-    path = write_json_run(first, folder)
-    text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "docs").glob("run=*/*.json"))
+    first = rows(("A", "가"), ("A", "가2"), ("B/=%", "나"), *((f"K{i}", "old") for i in range(200)))
+    store_json_documents(first, folder, str(tmp_path / "s1"))
+    text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "docs").rglob("*.json"))
     assert '"movieNmEn":null' in text and "가" in text
-    back = read_json_runs(spark, folder)
-    assert back.count() == 3 and back.where("movieCd = 'B'").first().genres == []
-    assert back.where("movieCd = 'A'").first().genres is None
-    second = spark.createDataFrame([("A", "다", None, "", None, "2020", None, None, None, [], [], [], [])], schemas.RAW_DETAIL)
-    write_json_run(second, folder)
-    after = {r.movieCd: r.movieNm for r in read_json_runs(spark, folder).collect()}
-    assert after == {"A": "다", "B": "나"} and path
+    back = read_json_documents(spark, folder)
+    assert sorted(map(str, back.collect())) == sorted(map(str, first.collect()))
+    store_json_documents(rows(("A", "다"), ("C", "라")), folder, str(tmp_path / "s2"))
+    plain = spark.read.json(folder)
+    assert {r.movieCd: r.movieNm for r in plain.where("movieCd NOT LIKE 'K%'").collect()} == {"A": "다", "B/=%": "나", "C": "라"}
+    assert plain.count() == 203
+    broken = rows(("A", "마")).withColumn("movieNm", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up"):
+        store_json_documents(broken, folder, str(tmp_path / "s3"))
+    assert spark.read.json(folder).count() == 203
+
+
+def test_documents_dont_depend_on_how_responses_are_split(spark, lake, odd):
+    responses = spark.read.parquet(f"{odd}/detail_responses.parquet")
+    once, expected = lake.path("once"), lambda frame: sorted(map(str, frame.collect()))
+    ingest.store_documents(lake, responses, once)
+    stored = expected(read_json_documents(spark, once))
+    assert expected(jobs.store_detail_documents(spark, odd)) == stored
+    ingest.store_documents(lake, responses, once)
+    assert expected(read_json_documents(spark, once)) == stored
+    latest = D.project_detail(D.detail_lookup(responses).where("accepted"))
+    assert expected(latest) == stored
 
 
 def test_detail_run_appends_an_audit_row(spark, lake):

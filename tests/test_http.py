@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from marquee.sources.chart_api import register
 from marquee.sources.http import fetch, fetch_to_table
 
 
@@ -30,8 +33,6 @@ def test_key_is_filled_on_executors_and_not_stored(spark, tmp_path):
 
 
 def test_chart_api_source_partitions_dates_and_reports_failures(spark, tmp_path):
-    from marquee.sources.chart_api import register
-
     folder = tmp_path / "charts"
     folder.mkdir()
     for d in ("20251001", "20251003"):
@@ -50,6 +51,46 @@ def test_chart_api_source_partitions_dates_and_reports_failures(spark, tmp_path)
     assert got == {"20251001": (200, True), "20251002": (None, False), "20251003": (200, True), "20251004": (None, False)}
 
 
+@pytest.mark.parametrize(
+    "condition, wanted",
+    [
+        ("target_dt = '20251003'", [3]),
+        ("target_dt IN ('20251002', '20251009', '20251101')", [2, 9]),
+        ("target_dt >= '20251004' AND target_dt < '20251007' AND status = 200", [4, 5, 6]),
+        ("target_dt > '20251028' AND target_dt <= '20251030'", [29, 30]),
+        ("target_dt LIKE '2025102%'", list(range(20, 30))),
+        ("target_dt = '20240101'", []),
+    ],
+)
+def test_filters_limit_the_requested_dates(spark, condition, wanted):
+    register(spark)
+    source = spark.read.format("boxoffice_charts").options(start="20251001", end="20251031", dates_per_partition="1")
+    rows = source.option("url_template", "data:,{target_dt}").load().where(condition)
+    assert rows.rdd.getNumPartitions() == max(1, len(wanted))
+    assert sorted(r.body for r in rows.collect()) == [f"202510{d:02}" for d in wanted]
+
+
+def test_restarted_stream_requests_no_date_twice(spark, tmp_path):
+    register(spark)
+    requested = []
+
+    def run(end: str) -> None:
+        source = spark.readStream.format("boxoffice_charts").options(start="20251001", end=end, dates_per_partition="2")
+        query = (
+            source.option("url_template", "data:,{target_dt}")
+            .load()
+            .writeStream.foreachBatch(lambda batch, _: requested.extend(r.body for r in batch.collect()))
+            .option("checkpointLocation", str(tmp_path / "progress"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    for end in ("20251003", "20251003", "20251005"):
+        run(end)
+    assert sorted(requested) == [f"2025100{d}" for d in range(1, 6)]
+
+
 def test_live_daily_chain_loads_fetched_charts(spark, tmp_path, lake):
     import datetime as dt
     import json
