@@ -33,8 +33,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: An operator, with the quoted subscript before it, if there is one.
+#: White space before it is read from its start only, so that long runs of it are read once.
 _OPERATOR = re.compile(
-    r"""(?:\[[ \t]*[A-Za-z]{0,2}(?:"([^"\n]+)"|'([^'\n]+)')[ \t]*\]|["'])?[ \t]*(?::=|=>|[=:])[ \t]*(?=[^\s=:>])"""
+    r"""(?:\[[ \t]*[A-Za-z]{0,2}(?:"([^"\n]+)"|'([^'\n]+)')[ \t]*\]|["']|(?<![ \t]))[ \t]*+(?::=|=>|[=:])[ \t]*+(?=[^\s=:>])"""
 )
 _TYPE_NAME = r"""["'&*?]*(?:\w+[ ])?[A-Za-z_][\w.:]*[?!]?"""
 _TYPE = re.compile(rf"{_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME})*[ \t]*")

@@ -1,6 +1,7 @@
 """All credentials in this file are made up for the tests."""
 
 import re
+import time
 
 from marquee.llm import secrets
 from tests.llm.rows import ODD_TEXTS, documents
@@ -69,3 +70,10 @@ def test_subscripts_are_names():
 
 def test_empty_table(spark):
     assert secrets.secret_report(documents(spark, [])).count() == 0
+
+
+def test_long_runs_of_white_space_are_read_once():
+    for text in (" " * 10**6, "\t" * 10**6, "name" + " " * 10**6 + ": x", "x =" + " \t" * 10**6 + "\n", "= " * 10**5):
+        started = time.perf_counter()
+        assert secrets.find_secrets(text) == ([], [])
+        assert time.perf_counter() - started < 5
