@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -251,15 +251,21 @@ def read_vocabulary(path: str) -> Encoder:
         return Encoder(Vocabulary(file.read()))
 
 
+def _grouped(texts: pa.Array, encoder: Encoder) -> Iterator[np.ndarray]:
+    for start in range(0, len(texts), GROUP_TEXTS):
+        yield from encoder.encode(texts.slice(start, GROUP_TEXTS).to_pylist())
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate((np.zeros(0, np.int32), *rows))))
+
+
 def encoded(text: Column, encoder: Encoder) -> Column:
     """The token ids of a text column, as an array of integers."""
 
     def batch(texts: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(texts), GROUP_TEXTS):
-            found += encoder.encode(texts.slice(start, GROUP_TEXTS).to_pylist())
-        offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate((np.zeros(0, np.int32), *found))))
+        return _lists(list(_grouped(texts, encoder)))
 
     # Deterministic functions are run again for each use of their result.
     return F.arrow_udf(batch, "array<int>").asNondeterministic()(text.cast("string"))
@@ -275,15 +281,27 @@ def decoded(ids: Column, encoder: Encoder) -> Column:
     return F.arrow_udf(batch, "binary")(ids)
 
 
+def round_trip(text: Column, encoder: Encoder) -> Column:
+    """A struct of a text's token ids and of the bytes that these decode to, made by one Python worker."""
+
+    def batch(texts: pa.Array) -> pa.Array:
+        ids, data = [], []
+        for row in _grouped(texts, encoder):
+            ids.append(row)
+            data.append(encoder.decode(row))
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(data, pa.binary())], ["ids", "bytes"])
+
+    return F.arrow_udf(batch, "ids array<int>, bytes binary").asNondeterministic()(text.cast("string"))
+
+
 def token_report(documents: DataFrame, encoder: Encoder) -> DataFrame:
     """Encodes every document, decodes the ids again, and returns digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces),
     decoded_sha256 (of the decoded bytes).
     """
-    ids = documents.select("doc_id", encoded(F.col("text"), encoder).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(F.col("ids"), encoder).alias("bytes"))
-    return both.select(
+    both = documents.select("doc_id", round_trip(F.col("text"), encoder).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -51,3 +51,12 @@ def test_report_is_a_round_trip(spark, path, library):
         assert found[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert tokens.token_report(documents(spark, []), tokens.read_vocabulary(path)).count() == 0
+
+
+def test_columns_of_ids_decode_to_their_texts(spark, path, library):
+    encoder = tokens.read_vocabulary(path)
+    texts = documents(spark, ODD_TEXTS)
+    ids = texts.select("doc_id", tokens.encoded(texts["text"], encoder).alias("ids"))
+    found = ids.select("doc_id", "ids", tokens.decoded(ids["ids"], encoder).alias("bytes")).collect()
+    assert {r.doc_id: r.ids for r in found} == {i: library.encode_ordinary(t or "") for i, t in enumerate(ODD_TEXTS)}
+    assert {r.doc_id: bytes(r.bytes) for r in found} == {i: (t or "").encode() for i, t in enumerate(ODD_TEXTS)}
