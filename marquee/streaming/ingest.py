@@ -168,10 +168,11 @@ def stream_detail_enrichment(lake: Lake, source: str, responses: DataFrame, char
     spark = lake.spark
     qualified = lake.ensure_raw_table("movie_details")
     run = StreamRun(lake, "detail_enrichment", source, max_files_per_trigger, file_glob)
-    lookup = detail_lookup(responses)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_keys(candidate_codes(batch, "movieCd"), lake.read(qualified))
+        # Only the responses of new codes are parsed.
+        lookup = detail_lookup(responses.join(fresh.select("movie_cd"), "movie_cd", "left_semi"))
         accepted = fresh.join(lookup.where("accepted"), "movie_cd")
         rows = fit_widths(project_detail(accepted))
         staged = lake.path("_appended", f"details-batch{batch_id}-{uuid.uuid4().hex[:8]}")
