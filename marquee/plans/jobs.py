@@ -585,28 +585,22 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_chart_csv(spark, folder)
 
 
-def _landed(spark: SparkSession, base_dir: str):
-    files = _read(spark, base_dir, "landed_csv")
-    records = landed_files.landed_records(files)
-    return files, records
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landed_files.landed_records(_read(spark, base_dir, "landed_csv"))
 
 
 def csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of every landed CSV file without a bad record, with their file_id."""
-    files, records = _landed(spark, base_dir)
-    status = landed_files.file_status(records, files)
-    rows = landed_files.good_file_rows(records, status)
+    rows = landed_files.rows_of_sound_files(_landed(spark, base_dir))
     return rows.select("file_id", *schemas.column_names(schemas.RAW_DAILY))
 
 
 def load_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, records = _landed(spark, base_dir)
-    return landed_files.load_error_report(records)
+    return landed_files.load_error_report(_landed(spark, base_dir))
 
 
 def error_sample_limit(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, records = _landed(spark, base_dir)
-    return landed_files.error_sample(landed_files.load_error_report(records), 100)
+    return landed_files.error_sample(load_error_report(spark, base_dir), 100)
 
 
 def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:

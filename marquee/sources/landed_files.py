@@ -13,7 +13,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, DateType
 
@@ -129,11 +129,25 @@ def file_status(records: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def good_file_rows(records: DataFrame, status: DataFrame) -> DataFrame:
-    """Records of files with no bad record, as raw daily rows plus file_id and written_at."""
-    good = status.where("good").select("file_id")
+def _raw_rows(records: DataFrame) -> DataFrame:
+    """Records as raw daily rows plus file_id, written_at and the file's load date."""
     cols = [F.col(f"c_{n}").alias(n) for n in schemas.column_names(schemas.RAW_DAILY)]
-    return records.join(good, "file_id", "left_semi").select("file_id", "written_at", F.col("load_dt").alias("file_load_dt"), *cols)
+    return records.select("file_id", "written_at", F.col("load_dt").alias("file_load_dt"), *cols)
+
+
+def good_file_rows(records: DataFrame, status: DataFrame) -> DataFrame:
+    """Raw daily rows of files that ``status`` calls good; for records that are kept, as they are read twice."""
+    return _raw_rows(records.join(status.where("good").select("file_id"), "file_id", "left_semi"))
+
+
+def rows_of_sound_files(records: DataFrame) -> DataFrame:
+    """Raw daily rows of files with no bad record, in one pass over the files.
+
+    A window per file carries its verdict to its records, so files are
+    tokenized once; a file's records were in one task before and spill here.
+    """
+    broken = F.max("bad").over(Window.partitionBy("file_id"))
+    return _raw_rows(records.withColumn("broken", broken).where("NOT broken"))
 
 
 def load_error_report(records: DataFrame) -> DataFrame:

@@ -49,3 +49,7 @@ def test_dimension_and_facts_stay_on_the_jvm(spark, small):
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan
     assert "LeftOuter" in _plan(daily)
+
+
+def test_landed_files_are_tokenized_once(spark, small):
+    assert jobs.csv_load(spark, small)._jdf.queryExecution().sparkPlan().toString().count("MapInPandas") == 1
