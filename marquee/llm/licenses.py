@@ -4,18 +4,22 @@ The known notices are texts of a few words up to some paragraphs. An inverted
 index holds their winnowed fingerprints: of every few consecutive word triples,
 the one with the smallest hash. A document's own fingerprints that are in the
 index name a notice and a diagonal, the distance between the places in both
-texts. Along each such diagonal a banded alignment of the words tells how much
-of the notice is there, and from where to where.
+texts. Along each diagonal with enough of them, a banded alignment of the words
+tells how much of the notice is there, and from where to where. The words that
+tell related licenses apart, such as versions, "Affero" or "ShareAlike", must be
+the same in both.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z as a-z.
 Positions are code points with exclusive ends. Null and empty texts hold no
 notice. Repeated documents are each scanned. If findings overlap, the one with
-more words in common stays, on ties the one that starts first.
+more words in common stays, on ties the one of which more is there, then the one
+that starts first.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import insort
 from collections import defaultdict
 
 import numpy as np
@@ -26,50 +30,40 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import row_function, utf8
 from marquee.llm.decontamination import words_of
 from marquee.llm.hashing import shingles
-from marquee.llm.spans import merged, touches
-
-#: Notices by license identifier: usual one-line notices, then the openings of the full texts.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so",
-    ),
-    (
-        "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    (
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-)
+from marquee.llm.notices import NOTICES
+from marquee.llm.spans import touches
+
 #: Words per fingerprint, and fingerprints of which the smallest is kept.
 GRAM_WORDS, WINNOWED = 3, 2
 #: Words by which an alignment may leave its diagonal, and the least part of a notice that counts as found.
 BAND, LEAST_COVERAGE = 6, 0.8
+#: Words of a notice for each fingerprint that a text must share with it. Where one word in five differs, twice as
+#: many are shared.
+WORDS_PER_SHARED = 20
+#: Words that tell related licenses apart, by what they stand for.
+TELLING = {
+    b"affero": "affero",
+    b"lesser": "lesser",
+    b"library": "library",
+    b"later": "later",
+    b"sa": "share alike",
+    b"sharealike": "share alike",
+    b"alike": "share alike",
+    b"nc": "non-commercial",
+    b"noncommercial": "non-commercial",
+    b"commercial": "non-commercial",
+    b"nd": "no derivatives",
+    b"noderivatives": "no derivatives",
+    b"noderivs": "no derivatives",
+    b"derivatives": "no derivatives",
+    b"derivs": "no derivatives",
+    b"january": "date of a title",
+    b"february": "date of a title",
+    b"june": "date of a title",
+    b"november": "date of a title",
+}
+#: Words before a version number, besides those of the Creative Commons names.
+BEFORE_VERSION = {b"version", b"v", b"by", b"attribution", b"cc0"}
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -105,11 +99,26 @@ def align(notice: tuple[bytes, ...], words: tuple[bytes, ...], diagonal: int) ->
     return best[1], best[2], best[3]
 
 
+def telling_words(words: tuple[bytes, ...]) -> list[str]:
+    """What tells related licenses apart, in order: names of variants, and version numbers without zeros."""
+    found, version_next = [], False
+    for word in words:
+        if version_next and word.isdigit():
+            if word.strip(b"0"):
+                found.append(word.decode())
+            continue
+        if word in TELLING:
+            found.append(TELLING[word])
+        version_next = word in BEFORE_VERSION or word in TELLING
+    return found
+
+
 class NoticeIndex:
     """Inverted index from fingerprints to the notices and places that have them."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...]):
         self.notices = [(license, words_of(text.encode())) for license, text in notices]
+        self.telling = [telling_words(words) for _, words in self.notices]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, words) in enumerate(self.notices):
             for value, place in zip(*(x.tolist() for x in fingerprints(words)), strict=True):
@@ -117,16 +126,21 @@ class NoticeIndex:
         self.known = np.array(sorted(self.places), np.uint64)
 
     def candidates(self, words: tuple[bytes, ...]) -> list[tuple[int, int]]:
-        """Notices and diagonals on which the words share a fingerprint with them; near diagonals once."""
+        """Notices and diagonals near which the words share enough fingerprints with them; near diagonals once."""
         values, places = fingerprints(words)
-        shared = np.flatnonzero(np.isin(values, self.known))
-        found = {
-            (n, int(places[k]) - place) for k in shared.tolist() for n, place in self.places[int(values[k])]
-        }
+        diagonals: dict[int, list[int]] = defaultdict(list)
+        for k in np.flatnonzero(np.isin(values, self.known)).tolist():
+            for n, place in self.places[int(values[k])]:
+                diagonals[n].append(int(places[k]) - place)
         out: list[tuple[int, int]] = []
-        for n, diagonal in sorted(found):
-            if not out or out[-1][0] != n or diagonal - out[-1][1] > BAND // 2:
-                out.append((n, diagonal))
+        for n, found in sorted(diagonals.items()):
+            ordered = np.sort(found)
+            shared = np.searchsorted(ordered, ordered + BAND, "right") - np.searchsorted(ordered, ordered - BAND)
+            last = None
+            for diagonal in ordered[shared >= len(self.notices[n][1]) // WORDS_PER_SHARED].tolist():
+                if last is None or diagonal - last > BAND // 2:
+                    out.append((n, diagonal))
+                    last = diagonal
         return out
 
     def find(self, text: bytes | None) -> list[dict]:
@@ -136,17 +150,17 @@ class NoticeIndex:
         for n, diagonal in self.candidates(words) if words else ():
             license, notice = self.notices[n]
             common, start, end = align(notice, words, diagonal)
-            if common >= LEAST_COVERAGE * len(notice):
-                found.append((-common, start, end, license, common / len(notice)))
+            if common >= LEAST_COVERAGE * len(notice) and telling_words(words[start:end]) == self.telling[n]:
+                found.append((-common, -common / len(notice), start, end, license))
         if not found:
             return []
         bounds = [m.span() for m in _WORD.finditer(text.decode("utf-8", "replace"))]
         taken: list[tuple[int, int]] = []
         kept = []
-        for _, start, end, license, coverage in sorted(found):
+        for _, negated, start, end, license in sorted(found):
             if not touches(taken, start, end):
-                taken = merged([*taken, (start, end)])
-                kept.append({"license": license, "coverage": coverage, "start": bounds[start][0], "end": bounds[end - 1][1]})
+                insort(taken, (start, end))
+                kept.append({"license": license, "coverage": -negated, "start": bounds[start][0], "end": bounds[end - 1][1]})
         return sorted(kept, key=lambda f: f["start"])
 
 
