@@ -9,7 +9,11 @@ blocked addresses does not differ significantly from that of its siblings. A
 template is blocked if the share of blocked addresses among its labelled ones,
 smoothed by the same template's share on all hosts, is high enough. What is
 known of other hosts never blocks alone: a template without blocked addresses on
-its own host is allowed. Labels are the verdicts of the rules.
+its own host is allowed. An address's label is the verdict of its rule; where no
+rule fits, it is what the page itself shows: pages with hardly any words, or with
+few different ones for their length, count as blocked. Pages without content have
+no label. Paths are read to their end; a path that shares its template with no
+other one is finished in one step, so long paths cost no extra rounds.
 
 A null address, or one without "://", has an empty host and path and is judged
 like others. Repeated rows are each judged; they count as often as they occur.
@@ -30,8 +34,8 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-#: Segments of a path that are told apart; what follows them is one wildcard.
-DEPTH = 4
+#: A page with fewer words is poor, and so is one with fewer different words than this times the root of their number.
+LEAST_WORDS, DISTINCT_BY_ROOT = 10, 2.0
 #: A segment is rare if it has a smaller share of its parent's addresses; siblings are many above this number.
 RARE_SHARE, MANY_SIBLINGS = 0.05, 20
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -66,6 +70,13 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]
     return F.coalesce(*fits)
 
 
+def poor_page(html: Column) -> Column:
+    """Whether a page outside its tags has hardly any words or mostly repeats them; null for null."""
+    words = F.array_remove(F.split(F.regexp_replace(html, "<[^<>]*>", " "), r"[\x20\x09-\x0D]+"), "")
+    distinct = F.size(F.array_distinct(words))
+    return (F.size(words) < LEAST_WORDS) | (distinct < DISTINCT_BY_ROOT * F.sqrt(F.size(words)))
+
+
 def _totals() -> list[Column]:
     return [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
 
@@ -87,22 +98,32 @@ def path_templates(paths: DataFrame) -> DataFrame:
     addresses, one row per host and path; the column template is added.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    grown = stored(paths.withColumn("segments", segments).withColumn("template", F.lit("")), "path-templates")
-    for level in range(DEPTH):
-        here = grown.withColumn("segment", F.get("segments", F.lit(level)))
-        children = here.where("segment is not null").groupBy("host", "template", "segment").agg(*_totals())
+    named = paths.withColumn("segments", segments).withColumn("template", F.lit(""))
+    grown = stored(named.withColumn("growing", F.size("segments") > 0), "path-templates")
+    finished, level = grown.where("not growing"), 0
+    while not (growing := grown.where("growing")).isEmpty():
+        here = growing.withColumn("segment", F.get("segments", F.lit(level)))
+        children = here.groupBy("host", "template", "segment").agg(*_totals(), F.count(F.lit(1)).alias("paths"))
         parents = children.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("siblings"), *(F.sum(c).alias(f"p_{c}") for c in ("n", "labelled", "blocked"))
+            F.count(F.lit(1)).alias("siblings"),
+            (F.sum("paths") == 1).alias("alone"),
+            *(F.sum(c).alias(f"p_{c}") for c in ("n", "labelled", "blocked")),
         )
-        names = children.join(parents, ["host", "template"]).select(
-            "host", "template", "segment", F.when(_general(F.col("segment")), "*").otherwise(F.col("segment")).alias("name")
+        name = F.when(_general(F.col("segment")), "*").otherwise(F.col("segment"))
+        names = children.join(parents, ["host", "template"]).select("host", "template", "segment", "alone", name.alias("name"))
+        rest = F.transform(
+            F.slice("segments", level + 1, F.size("segments")), lambda s: F.when(s.rlike(_IDENTIFIER), "*").otherwise(s)
         )
-        grown = here.join(names, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit("")))
+        longer = F.when(F.col("alone"), F.array_join(rest, "/")).otherwise(F.col("name"))
+        grown = here.join(names, ["host", "template", "segment"]).select(
+            *paths.columns,
+            "segments",
+            F.concat("template", F.lit("/"), longer).alias("template"),
+            (~F.col("alone") & (F.size("segments") > level + 1)).alias("growing"),
         )
-        grown = stored(grown.drop("segment", "name"), "path-templates")
-    rest = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return grown.withColumn("template", F.concat("template", rest)).drop("segments")
+        grown = stored(grown, "path-templates")
+        finished, level = finished.unionByName(grown.where("not growing")), level + 1
+    return finished.drop("segments", "growing")
 
 
 def template_verdicts(paths: DataFrame) -> DataFrame:
@@ -132,14 +153,16 @@ def url_verdicts(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RUL
 
     Columns: page_id, host, path, rule (the one that decided, or null), verdict
     (allow or block), template and blocked_share (of the learned templates).
+    `pages` has page_id, url and html, the page's content.
     """
     url = F.col("url").cast("string")
-    read = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    read = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), F.col("html").cast("string"))
     ruled = read.withColumn("decided", rule_for(F.col("host"), F.col("path"), rules))
-    paths = ruled.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("decided").alias("labelled"),
-        F.count_if(F.col("decided.verdict") == "block").alias("blocked"),
+    label = F.coalesce(F.col("decided.verdict") == "block", poor_page(F.col("html")))
+    paths = (
+        ruled.select("host", "path", label.alias("label"))
+        .groupBy("host", "path")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("label").alias("labelled"), F.count_if("label").alias("blocked"))
     )
     return ruled.join(template_verdicts(paths), ["host", "path"]).select(
         "page_id",

@@ -57,5 +57,28 @@ def test_many_rare_siblings_become_a_wildcard(spark):
     assert {r.template for r in rows} == {"/user/*"}
 
 
+def test_poor_pages_block_their_branch_on_a_host_without_rules(spark):
+    clean = "<p>" + " ".join(f"word{i}" for i in range(60)) + "</p>"
+    poor = ("<p>" + "buy " * 200 + "</p>", "<p>soon</p>")
+    listed = [(f"http://a.org/tags/{i}", poor[i % 2]) for i in range(30)]
+    listed += [(f"http://a.org/{kind}/{i}", clean) for kind in ("news", "help") for i in range(30)]
+    listed += [(f"http://b.org/tags/{i}", clean) for i in range(30)]
+    deep = "http://c.org/1/b/c/d/e"
+    listed += [(f"{deep}/{kind}/{i}", page) for kind, page in (("old", poor[0]), ("new", clean)) for i in range(30)]
+    pages = spark.createDataFrame([(i, *p) for i, p in enumerate(listed)], PAGE)
+    found = {(r.host, r.path.rsplit("/", 2)[1], r.verdict) for r in urls.url_verdicts(pages).collect()}
+    assert found == {
+        ("a.org", "tags", "block"), ("a.org", "news", "allow"), ("a.org", "help", "allow"),
+        ("b.org", "tags", "allow"), ("c.org", "old", "block"), ("c.org", "new", "allow"),
+    }
+
+
+def test_long_paths_take_no_further_rounds(spark):
+    long = "/".join(["a", "123", "b"] * 700)
+    pages = spark.createDataFrame([(1, f"http://a.org/{long}", None), (2, "http://a.org/c/d", None)], PAGE)
+    templates = {r.page_id: r.template for r in urls.url_verdicts(pages).collect()}
+    assert templates == {1: "/" + "/".join(["a", "*", "b"] * 700), 2: "/c/d"}
+
+
 def test_empty_table(spark):
     assert urls.url_verdicts(spark.createDataFrame([], PAGE)).count() == 0
