@@ -165,20 +165,22 @@ def certified_cutoffs(
     )
 
 
-def _judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Columns document (all columns as a struct), statistics, base_failed and kept."""
+def _measured(documents: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns with each document's doc_id, stratum and statistics."""
     stratum = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    measured = documents.select("doc_id", stratum.alias("stratum"), statistics_of(utf8()).alias("statistics"))
+    return documents.select(*columns, "doc_id", stratum.alias("stratum"), statistics_of(utf8()).alias("statistics"))
+
+
+def _judged(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """The measured documents with base_failed and kept."""
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    cutoffs = stored(certified_cutoffs(stored(measured.join(good, "doc_id"), "labelled")), "quality-cutoffs")
-    judged = documents.select(
-        F.struct("*").alias("document"), stratum.alias("stratum"), statistics_of(utf8()).alias("statistics")
-    ).join(cutoffs, "stratum", "left")
+    labelled = measured.select("doc_id", "stratum", "statistics").join(good, "doc_id")
+    cutoffs = stored(certified_cutoffs(stored(labelled, "labelled")), "quality-cutoffs")
     s = F.col("statistics")
     above = [F.coalesce(v > F.col("cutoffs")[m], F.lit(False)) for m, v in _measures(s).items()]
     rejected = F.array_contains(F.array(*above), True)
-    return judged.select(
-        "document", "statistics", _base_failed(s).alias("base_failed"), (~_base_failed(s) & ~rejected).alias("kept")
+    return measured.join(cutoffs, "stratum", "left").select(
+        *measured.columns, _base_failed(s).alias("base_failed"), (~_base_failed(s) & ~rejected).alias("kept")
     )
 
 
@@ -189,10 +191,10 @@ def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     base_failed (a fixed rule rejects it), kept.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = _judged(documents.select("doc_id", "text", "lang"), labels)
-    return judged.select("document.doc_id", *(f"statistics.{n}" for n in names), "base_failed", "kept")
+    judged = _judged(stored(_measured(documents), "text-statistics"), labels)
+    return judged.select("doc_id", *(f"statistics.{n}" for n in names), "base_failed", "kept")
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with all their columns."""
-    return _judged(documents, labels).where("kept").select("document.*")
+    return _judged(_measured(documents, F.struct("*").alias("document")), labels).where("kept").select("document.*")
