@@ -24,8 +24,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes runs of lines that earlier documents have, and counts the characters anew."""
-    shorter = lines.without_repeated_lines(docs)
+    """Removes runs of lines that earlier documents have, and counts the characters anew.
+
+    Documents of which no word is left go.
+    """
+    shorter = lines.without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" not in docs.columns:
         return shorter
     return shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
