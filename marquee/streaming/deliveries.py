@@ -33,8 +33,8 @@ def current_log(lake: Lake, log_table: str) -> DataFrame:
 def newer_deliveries(lake: Lake, log_table: str, candidates: DataFrame) -> DataFrame:
     """Per load date, the batch's best candidate when it beats the loaded delivery.
 
-    ``candidates`` has ``load_dt``, ``source_id`` and ``delivered_at``; the
-    result has the same columns, one row per date to reload.
+    ``candidates`` has ``load_dt``, ``source_id``, ``delivered_at`` and any others;
+    the result has the same columns, one row per date to reload.
     """
     best = latest_per_key(candidates, ["load_dt"], ["delivered_at", "source_id"])
     log = current_log(lake, log_table).select(
@@ -42,7 +42,7 @@ def newer_deliveries(lake: Lake, log_table: str, candidates: DataFrame) -> DataF
     )
     joined = best.join(log, "load_dt", "left")
     newer = F.col("__cur_id").isNull() | (F.struct("delivered_at", "source_id") > F.struct("__cur_at", "__cur_id"))
-    return joined.where(newer).select("load_dt", "source_id", "delivered_at")
+    return joined.where(newer).select(*candidates.columns)
 
 
 def record_deliveries(lake: Lake, log_table: str, winners: DataFrame) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from marquee import schemas
 from marquee.operators.envelope import chart_rows
 from marquee.sources.delivered import read_delivered
 from marquee.sources.tables import Lake
+from marquee.streaming import ingest
 from marquee.streaming.ingest import stream_chart_responses, stream_landed_files
 
 
@@ -65,15 +67,52 @@ def test_landed_file_stream_restart_and_redelivery(spark, odd, tmp_path):
     assert before == expected and after == expected
 
 
-def test_redelivered_file_replaces_its_date(spark, tmp_path):
+def _content(code):
     header = "﻿" + ",".join(schemas.column_names(schemas.RAW_DAILY))
+    return header + f"\n일별,20251001~20251001,1,1,0,OLD,{code},t,,1,1,1,1,1,1,1,1,1,1,1,2025-10-01\n"
+
+
+def _land_one_by_one(spark, folder, contents):
+    """Land made-up files of one date, an hour apart, each as an arriving file of its own."""
+    for i, content in enumerate(contents, 1):
+        row = (i, f"{i}.csv", "20251001", dt.datetime(2025, 10, 1, i), content)
+        spark.createDataFrame([row], schemas.LANDED_FILES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_run_writes_a_date_once_however_many_batches_deliver_it(spark, lake, tmp_path, monkeypatch):
+    folder = str(tmp_path / "many")
+    _land_one_by_one(spark, folder, [_content("A"), "no records", _content("B"), "a\nbad record", _content("C")])
+    loads = []
+    load = Lake.replace_load_dates
+    monkeypatch.setattr(Lake, "replace_load_dates", lambda *args: (loads.append(args[1]), load(*args)))
+    table = stream_landed_files(lake, folder, max_files_per_trigger=1)
+    assert [r.movieCd for r in lake.read(table).collect()] == ["C"]
+    assert loads == [table]
+    # The rejects of every micro-batch are reported, not only the last one's.
+    assert sorted(r.file_id for r in lake.read(lake.raw("landed_file_rejects")).collect()) == [2, 4]
 
-    def content(code):
-        return header + f"\n일별,20251001~20251001,1,1,0,OLD,{code},t,,1,1,1,1,1,1,1,1,1,1,1,2025-10-01\n"
 
+def test_files_parsed_before_a_stop_are_loaded_by_the_next_run(spark, lake, tmp_path, monkeypatch):
+    folder = str(tmp_path / "stopped")
+    _land_one_by_one(spark, folder, [_content("A"), _content("B")])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "stage_and_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            stream_landed_files(lake, folder, max_files_per_trigger=1)
+    assert lake.read(lake.raw("daily_boxoffice")).isEmpty()
+    for _ in range(2):
+        table = stream_landed_files(lake, folder, max_files_per_trigger=1)
+        assert [r.movieCd for r in lake.read(table).collect()] == ["B"]
+
+
+def test_redelivered_file_replaces_its_date(spark, tmp_path):
     t0 = dt.datetime(2025, 10, 1, 9)
-    first = spark.createDataFrame([(1, "a.csv", "20251001", t0, content("A"))], schemas.LANDED_FILES)
-    again = spark.createDataFrame([(2, "b.csv", "20251001", t0 + dt.timedelta(hours=1), content("B"))], schemas.LANDED_FILES)
+    first = spark.createDataFrame([(1, "a.csv", "20251001", t0, _content("A"))], schemas.LANDED_FILES)
+    again = spark.createDataFrame([(2, "b.csv", "20251001", t0 + dt.timedelta(hours=1), _content("B"))], schemas.LANDED_FILES)
     folder = str(tmp_path / "redelivery")
     first.write.parquet(folder)
     lake = Lake.scratch(spark, "t_redelivery")
